@@ -36,6 +36,7 @@ def tiled_pairs(members: DataFrame, group: str, item: Column) -> DataFrame:
         .where(F.col("partner") != F.col("tile"))
         .groupBy(group, F.least("tile", "partner"), F.greatest("tile", "partner"))
         .agg(F.collect_list("items").alias("both"))
+        .where(F.size("both") == 2)
         .select(F.col("both")[0].alias("items"), F.col("both")[1].alias("others"))
     )
     partners = F.coalesce("others", F.slice("items", 1, F.col("position")))
