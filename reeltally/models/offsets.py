@@ -12,7 +12,7 @@ from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import replace_table, small_table
 
 # Sweeps that run as one plan, in which they share their shuffles of the ratings.
-_SWEEPS_PER_PLAN = 3
+_SWEEPS_PER_PLAN = 2
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class OffsetModel:
         explained = ratings.withColumn("offset", F.lit(0.0))
         for sweep in range(1, sweeps + 1):
             movies = solve(explained, "movie_id")
-            if sweep % _SWEEPS_PER_PLAN == 0:
+            if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
                 movies = materialize(movies)
             users = solve(lookup(ratings, movies, "movie_id"), "user_id")
             explained = lookup(ratings, users, "user_id")

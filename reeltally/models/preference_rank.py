@@ -10,7 +10,7 @@ from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import small_table
 
 # Iterations that run as one plan, in which they share a single shuffle of the links.
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 2
 
 
 def rank_by_preference(

@@ -35,7 +35,8 @@ class Recommender:
         """Learn from stored rows with one rating per user and movie."""
         is_liked = F.col("rating") >= LIKED_STARS
         n_users = training.select("user_id").distinct().count()
-        movies = materialize(training.groupBy("movie_id").agg(F.count_if(is_liked).alias("n_likes")))
+        n_likes = F.count_if(is_liked).alias("n_likes")
+        movies = materialize(training.groupBy("movie_id").agg(n_likes))
         ranked = number_rows(movies, "rank", [], [-F.col("n_likes"), "movie_id"])
         popularity = ranked.select("movie_id", "rank", (F.col("n_likes") / n_users).alias("score"))
 
@@ -58,7 +59,8 @@ class Recommender:
         related = lookup(liked, self.neighbours, "movie_id", "inner")
 
         activity = users.join(count_by(history, "user_id", "n_rated"), "user_id", "left")
-        ranks = explode_range(activity, "rank", F.lit(1), F.zeroifnull("n_rated") + places)
+        depth = F.zeroifnull("n_rated") + places
+        ranks = explode_range(activity, "rank", F.lit(1), depth, spread=True)
         popular = lookup(ranks, self.popularity, "rank", "inner")
 
         candidates = (

@@ -1,6 +1,6 @@
 """Divide users into audience segments by k-means over the genres they like."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,30 +21,24 @@ def genre_likes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def assign_segments(
-    tastes: DataFrame, n_segments: int = 8, n_starts: int = 3, seed: int = 0
+    tastes: DataFrame, n_segments: int = 8, n_starts: int = 2, seed: int = 0
 ) -> DataFrame:
     """Cluster stored ``genre_likes`` into a ``segment_no`` per user, who has ``n_all`` of them.
 
-    A user's profile is their likes per genre, scaled to sum to 1. K-means only finds a local
-    optimum, so it starts several times and the tightest clustering is kept.
+    Equal profiles are clustered once, weighted by their users. K-means only finds a local optimum,
+    so it starts more than once and the tightest clustering that uses most segments is kept.
     """
-    common = tastes.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(_MAX_DIMENSIONS)
-    names = F.lit([row.genre for row in common]).cast("array<string>")
-    shares = [
-        F.zeroifnull(F.sum(F.when(F.col("dimension") == i, F.col("n_liked")))) / F.sum("n_liked")
-        for i in range(len(common) + 1)
-    ]
-    profiles = materialize(
-        tastes.withColumn("dimension", F.array_position(names, F.col("genre")))
-        .groupBy("user_id")
-        .agg(F.sum("n_liked").alias("n_all"), array_to_vector(F.array(*shares)).alias("features"))
-    )
-    if not common:
+    profiles = materialize(_profiles(tastes))
+    if profiles.isEmpty():
         return profiles.select("user_id", "n_all", F.lit(0).alias("segment_no"))
-    kmeans = KMeans(k=n_segments, predictionCol="segment_no", maxIter=10, tol=0.01)
-    fits = [kmeans.setSeed(seed + start).fit(profiles) for start in range(n_starts)]
-    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return tightest.transform(profiles).drop("features")
+    features = array_to_vector(F.col("profile")).alias("features")
+    points = materialize(count_by(profiles, "profile", "n_users")).select("n_users", features)
+    kmeans = KMeans(
+        k=n_segments, weightCol="n_users", predictionCol="segment_no", maxIter=10, tol=0.01
+    )
+    fits = [kmeans.setSeed(seed + start).fit(points) for start in range(n_starts)]
+    best = max(fits, key=_merit)
+    return best.transform(profiles.select("user_id", "n_all", features)).drop("features")
 
 
 def describe_segments(segments: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -57,3 +51,22 @@ def describe_segments(segments: DataFrame, tastes: DataFrame) -> DataFrame:
     return lookup(totals, count_by(segments, "segment_no", "n_users"), "segment_no").select(
         "segment_no", "n_users", "genre", (F.col("total") / F.col("n_users")).alias("mean_share")
     )
+
+
+def _profiles(tastes: DataFrame) -> DataFrame:
+    """Each user's ``profile``: an array of their likes per genre, scaled to sum to 1."""
+    common = count_by(tastes, "genre", "n").orderBy(F.desc("n"), "genre").take(_MAX_DIMENSIONS)
+    names = F.lit([row.genre for row in common]).cast("array<string>")
+    shares = [
+        F.zeroifnull(F.sum(F.when(F.col("dimension") == i, F.col("n_liked")))) / F.sum("n_liked")
+        for i in range(len(common) + 1)
+    ]
+    return (
+        tastes.withColumn("dimension", F.array_position(names, F.col("genre")))
+        .groupBy("user_id")
+        .agg(F.sum("n_liked").alias("n_all"), F.array(*shares).alias("profile"))
+    )
+
+
+def _merit(fit: KMeansModel) -> tuple[int, float]:
+    return sum(size > 0 for size in fit.summary.clusterSizes), -fit.summary.trainingCost

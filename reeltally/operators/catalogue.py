@@ -1,4 +1,4 @@
-"""Reduce a catalogue with repeated and conflicting entries to one title and genre list per movie."""
+"""Reduce repeated and conflicting catalogue entries to one title and genre list per movie."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

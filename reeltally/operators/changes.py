@@ -23,7 +23,7 @@ RATING_RECENCY = ["rated_at", "event_id", "rating"]
 ENTRY_RECENCY = ["edited_at", "edit_id"]
 
 
-def judge_events(feed: DataFrame) -> DataFrame:
+def validate_events(feed: DataFrame) -> DataFrame:
     """Add each event's ``rating`` and its ``verdict``: 'ok', or the first thing wrong with it."""
     kind = or_empty("change_kind")
     verdict = (
@@ -41,7 +41,7 @@ def rating_changes(feed: DataFrame) -> DataFrame:
     """The sound events of the feed. A withdrawal is a change whose ``rating`` is null."""
     rating = F.when(F.col("change_kind") == "rate", F.col("rating"))
     return (
-        judge_events(feed)
+        validate_events(feed)
         .where(F.col("verdict") == "ok")
         .select("event_id", *RATING_KEY, rating.alias("rating"), "rated_at", "received_at")
     )
@@ -54,7 +54,7 @@ def ratings_given(feed: DataFrame) -> DataFrame:
 
 def unsound_events(feed: DataFrame) -> DataFrame:
     """The events that ``rating_changes`` leaves out, once each and as sent, with their verdict."""
-    return judge_events(feed).where(F.col("verdict") != "ok").drop("rating").distinct()
+    return validate_events(feed).where(F.col("verdict") != "ok").drop("rating").distinct()
 
 
 def latest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:

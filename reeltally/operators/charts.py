@@ -9,7 +9,7 @@ from reeltally.operators.catalogue import by_genre, genre_lists, with_titles
 from reeltally.operators.favourites import count_fans, pick_favourites
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import top_overall, top_per_group
-from reeltally.operators.ratings import dated, likes, on_scale, positive
+from reeltally.operators.ratings import count_raters, dated, likes, on_scale, positive
 from reeltally.sources.scratch import materialize
 
 # The standard normal quantile for a two-sided 95% interval.
@@ -76,11 +76,10 @@ def yearly_chart(ratings: DataFrame, movies: DataFrame, places: int = 20) -> Dat
 
 def conversion(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The ``share`` of each movie's raters who are its fans, and its Wilson lower bound."""
-    raters = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
     p, n = F.col("share"), F.col("n_raters").cast("double")
     margin = _Z * F.sqrt(p * (1 - p) / n + _Z**2 / (4 * n * n))
     return (
-        with_titles(count_fans(ratings).join(raters, "movie_id"), movies)
+        with_titles(count_fans(ratings).join(count_raters(ratings), "movie_id"), movies)
         .withColumn("share", F.col("n_fans") / n)
         .withColumn("share_floor", (p + _Z**2 / (2 * n) - margin) / (1 + _Z**2 / n))
         .select("movie_id", "title", "n_raters", "n_fans", "share", "share_floor")

@@ -1,7 +1,7 @@
 """Connected components by star contraction (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, not with the length of its
-chains, and no step gathers a node's neighbours. Each pass also lets every task contract its own
+chains, and no step gathers a node's neighbours. Each pass also lets every task collapse its own
 bounded share of the links, which saves most of the shuffles.
 """
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_pointing_down(links))
     while True:
         n_tasks = max(1, math.ceil(links.count() / links_per_task))
-        links = materialize(_contract_within_tasks(links.repartition(n_tasks, "node", "root")))
+        links = materialize(_collapse_within_tasks(links.repartition(n_tasks, "node", "root")))
         if n_tasks == 1 or _is_star_forest(links):
             return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
         links = materialize(_small_star(_large_star(links)))
@@ -65,10 +65,10 @@ def _is_star_forest(links: DataFrame) -> bool:
     return ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _contract_within_tasks(links: DataFrame) -> DataFrame:
+def _collapse_within_tasks(links: DataFrame) -> DataFrame:
     """Replace each task's links by stars that connect the same nodes."""
 
-    def contract(batches):
+    def collapse(batches):
         batches = list(batches)
         if not batches:
             return
@@ -85,4 +85,4 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
         is_leaf = ids[roots] != ids
         yield pa.record_batch({"node": ids[is_leaf], "root": ids[roots][is_leaf]})
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(collapse, "node bigint, root bigint")

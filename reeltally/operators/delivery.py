@@ -97,7 +97,7 @@ def require_complete(lines: DataFrame) -> None:
 
 
 def audit(lines: DataFrame) -> DataFrame:
-    """Per file: how it is routed, how many lines have each fault, and if a strict run accepts it."""
+    """Per file: its routing, its lines with each fault, and whether a strict run accepts it."""
     classes = ["n_short", "n_headers", "n_bad_ids", "n_bad_values", "n_good"]
     first_fit = (
         F.when(_is_short(), "n_short")

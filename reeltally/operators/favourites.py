@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import with_titles
-from reeltally.operators.ordered import close_periods, collect_in_chunks, running, top_per_group
-from reeltally.operators.ratings import count_by, dated, highest_ratings, positive
-from reeltally.sources.scratch import materialize
+from reeltally.operators.ordered import collect_in_chunks, top_per_group
+from reeltally.operators.ratings import count_by, highest_ratings, positive
 
 
 def preference(tie_break: Sequence[str] = ("movie_id",)) -> Column:
@@ -122,27 +121,3 @@ def top_movies(ratings: DataFrame, movies: DataFrame, places: int = 5) -> DataFr
     best_first = [F.desc("rating"), "movie_id"]
     top = top_per_group(highest_ratings(positive(ratings)), ["user_id"], best_first, places)
     return with_titles(top, movies).select("user_id", "place", "movie_id", "title", "rating")
-
-
-def favourite_periods(ratings: DataFrame) -> DataFrame:
-    """One row per user and stretch of time during which one movie was their favourite.
-
-    A rating starts a period if it beats all the user's earlier ratings and names another movie.
-    Simultaneous ratings are taken best first, so only the best of them can start one.
-    """
-    first_given = (
-        dated(positive(ratings))
-        .groupBy("user_id", "movie_id", "rating")
-        .agg(F.min("rated_at").alias("valid_from"))
-    )
-    in_time = ["valid_from", preference()]
-    before = F.col("before")
-    takes_over = (preference() < before) & (F.col("movie_id") != before["movie_id"])
-    starts = (
-        running(first_given, "before", F.min, preference(), ["user_id"], in_time, False)
-        .where(before.isNull() | takes_over)
-        .select("user_id", "valid_from", "movie_id", before["movie_id"].alias("previous_movie_id"))
-    )
-    return close_periods(materialize(starts), ["user_id"]).select(
-        "user_id", "valid_from", "valid_to", "movie_id", "previous_movie_id"
-    )

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, details: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join many ``rows`` per key to a few ``details`` per key. Null keys match each other.
 
     Spark broadcasts the details if it finds them small, and otherwise cuts a hot key's rows into

@@ -7,6 +7,7 @@ from reeltally.functions.titles import or_empty
 from reeltally.operators.catalogue import titles, with_titles
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import collect_in_chunks, running
+from reeltally.operators.ratings import count_raters
 from reeltally.sources.scratch import materialize
 
 CHUNK_SIZE = 5_000
@@ -53,16 +54,37 @@ def explode_lists(rating_lists: DataFrame) -> DataFrame:
 
 
 def summarise(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per movie: volume, audience, mean, sample deviation, exact median and time span."""
-    totals = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_raters"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_samp("rating").alias("sd_rating"),
-        F.min("rated_at").alias("first_rated_at"),
-        F.max("rated_at").alias("last_rated_at"),
+    """Per movie: volume, audience, mean, sample deviation, exact median and time span.
+
+    All but the audience are read off the movie's histogram of values. No task has to hold even
+    that whole, as it would for Spark's own median.
+    """
+    rating, n, n_ratings = F.col("rating"), F.col("n"), F.col("n_ratings")
+    histogram = materialize(
+        ratings.groupBy("movie_id", "rating").agg(
+            F.count("*").alias("n"),
+            F.min("rated_at").alias("first"),
+            F.max("rated_at").alias("last"),
+        )
+    )
+    totals = histogram.groupBy("movie_id").agg(
+        F.sum(n).alias("n_ratings"), (F.sum(rating * n) / F.sum(n)).alias("mean_rating")
+    )
+    cumulative = running(histogram, "n_up_to", F.sum, n, ["movie_id"], ["rating"])
+    lower_middle = F.min(F.when(2 * F.col("n_up_to") >= n_ratings, rating))
+    upper_middle = F.min(F.when(2 * F.col("n_up_to") > n_ratings, rating))
+    squares = F.sum(n * (rating - F.col("mean_rating")) ** 2)
+    summary = (
+        lookup(cumulative, totals, "movie_id")
+        .groupBy("movie_id", "n_ratings", "mean_rating")
+        .agg(
+            F.sqrt(F.try_divide(squares, n_ratings - 1)).alias("sd_rating"),
+            (lower_middle / 2 + upper_middle / 2).alias("median_rating"),
+            F.min("first").alias("first_rated_at"),
+            F.max("last").alias("last_rated_at"),
+        )
     )
-    return with_titles(totals.join(_medians(ratings), "movie_id"), movies).select(
+    return with_titles(summary.join(count_raters(ratings), "movie_id"), movies).select(
         "movie_id",
         "title",
         "n_ratings",
@@ -73,17 +95,3 @@ def summarise(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "first_rated_at",
         "last_rated_at",
     )
-
-
-def _medians(ratings: DataFrame) -> DataFrame:
-    """Read each median off the movie's cumulative histogram, which no task has to hold whole."""
-    histogram = materialize(ratings.groupBy("movie_id", "rating").agg(F.count("*").alias("n")))
-    sizes = histogram.groupBy("movie_id").agg(F.sum("n").alias("n_all"))
-    cumulative = running(histogram, "n_up_to", F.sum, F.col("n"), ["movie_id"], ["rating"])
-    lower = F.min(F.when(2 * F.col("n_up_to") >= F.col("n_all"), F.col("rating")))
-    upper = F.min(F.when(2 * F.col("n_up_to") > F.col("n_all"), F.col("rating")))
-    return (
-        lookup(cumulative, sizes, "movie_id")
-        .groupBy("movie_id")
-        .agg((lower / 2 + upper / 2).alias("median_rating"))
-    )

@@ -127,14 +127,19 @@ def collect_in_chunks(
     )
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every number from ``first`` to ``last``, a stride at a time."""
-    bounded = rows.withColumn("_last", last)
-    strides = F.sequence(first, F.col("_last"), F.lit(_RANGE_STRIDE))
-    numbers = F.sequence("_stride", F.least(F.col("_stride") + (_RANGE_STRIDE - 1), "_last"))
-    return bounded.withColumn("_stride", F.explode(strides)).select(
-        *rows.columns, F.explode(numbers).alias(name)
-    )
+def explode_range(
+    rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False
+) -> DataFrame:
+    """Repeat each row for every number from ``first`` to ``last``, a bounded stride at a time.
+
+    With ``spread`` the strides are shuffled, so that several tasks share a long range.
+    """
+    starts = F.explode(F.sequence(first, F.col("_last"), F.lit(_RANGE_STRIDE)))
+    strides = rows.withColumn("_last", last).withColumn("_start", starts)
+    if spread:
+        strides = strides.repartition(*strides.columns)
+    numbers = F.sequence("_start", F.least(F.col("_start") + (_RANGE_STRIDE - 1), "_last"))
+    return strides.select(*rows.columns, F.explode(numbers).alias(name))
 
 
 def _with_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Count what movies have in common without letting one account decide the cost."""
+"""Form pairs within groups without letting one large group decide the cost."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,13 @@ def tiled_pairs(members: DataFrame, group: str, item: Column) -> DataFrame:
     )
 
 
+def star_pairs(members: DataFrame, group: str, item: Column) -> DataFrame:
+    """Pair each item only with the smallest of its group, which is enough to connect the group."""
+    smallest = members.groupBy(group).agg(F.min(item).alias("left"), F.count("*").alias("n"))
+    paired = lookup(members, smallest.where(F.col("n") > 1), group, "inner")
+    return paired.select("left", item.alias("right")).where(F.col("left") < F.col("right"))
+
+
 def shared_audiences(votes: DataFrame, min_common: int) -> DataFrame:
     """The pairs of movies with at least ``min_common`` users in common. The result is exact.
 

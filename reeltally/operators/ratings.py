@@ -54,6 +54,11 @@ def likes(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating") >= LIKED_STARS).select("user_id", "movie_id").distinct()
 
 
+def count_raters(ratings: DataFrame) -> DataFrame:
+    """``n_raters``, the number of distinct users who rated each movie."""
+    return ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
+
+
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows for each value of a column."""
     return rows.groupBy(key).agg(F.count("*").alias(name))

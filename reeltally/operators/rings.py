@@ -6,8 +6,8 @@ Three kinds of evidence link accounts:
 * ``lockstep``: accounts whose extreme votes go to the same movies on the same days;
 * ``copy``: accounts that give the same movies the same ratings.
 
-Accounts connected by links form a ring. Equal behaviour links each account to one leader, not to
-all the others, so the links stay linear in the size of a ring.
+Accounts connected by links form a ring. Each account is compared with a few leaders, never with
+all the others, so the work stays linear in the size of a ring.
 """
 
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from reeltally.operators.catalogue import with_titles
 from reeltally.operators.components import connected_components
 from reeltally.operators.favourites import favourites
 from reeltally.operators.joins import lookup, union_labelled
+from reeltally.operators.pairs import star_pairs
 from reeltally.operators.ratings import dated
 from reeltally.operators.twins import similar_sets
 from reeltally.sources.scratch import materialize
@@ -51,7 +52,11 @@ FLAG_SCORE = 0.7
 
 
 class Rings(NamedTuple):
-    """``scores`` has a row per ring; ``members`` has each ``user_id``, its ring and ``flagged``."""
+    """``scores`` has a row per ring; ``members`` has each ``user_id``, its ring and ``flagged``.
+
+    All accounts of a flagged ring are flagged, with one exception: where copying is the only
+    evidence, the account that votes first may be an honest user who is being copied.
+    """
 
     scores: DataFrame
     members: DataFrame
@@ -85,14 +90,19 @@ def find_rings(ratings: DataFrame) -> Rings:
         .groupBy("ring_id")
         .agg(F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence"))
     )
-    sizes = members.groupBy("ring_id").agg(F.count("*").alias("n_accounts"))
-    conduct = _score(lookup(votes, members, "user_id", "inner"))
-    scores = materialize(evidence.join(sizes, "ring_id").join(conduct, "ring_id"))
-    return Rings(scores, lookup(members, scores.select("ring_id", "flagged"), "ring_id"))
+    ring_votes = materialize(lookup(votes, members, "user_id", "inner"))
+    scores = evidence.join(_accounts(ring_votes), "ring_id").join(_score(ring_votes), "ring_id")
+    scores = materialize(scores)
+
+    is_copied = (F.col("evidence") == "copy") & (F.col("user_id") == F.col("first_voter"))
+    members = lookup(members, scores, "ring_id").select(
+        "user_id", "ring_id", (F.col("flagged") & ~is_copied).alias("flagged")
+    )
+    return Rings(scores, members)
 
 
 def recount_without(members: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per title, ``n_users`` who favour it and ``n_clean_users`` among them in no flagged ring."""
+    """Per title, the ``n_users`` who favour it and the unflagged ``n_clean_users`` among them."""
     per_movie = (
         favourites(ratings)
         .join(members.where("flagged"), "user_id", "left")
@@ -130,11 +140,27 @@ def _wave_links(votes: DataFrame) -> DataFrame:
 
 def _alike_links(votes: DataFrame, traits: list[str], min_votes: int) -> DataFrame:
     items = votes.select("user_id", F.xxhash64(*traits).alias("item"))
-    owners, pairs = similar_sets(items, min_votes, MIN_JACCARD)
+    owners, pairs = similar_sets(items, min_votes, MIN_JACCARD, star_pairs)
     followers = owners.where(F.col("user_id") != F.col("leader"))
     return followers.select("user_id", "leader").union(pairs.select("leader_b", "leader_a"))
 
 
+def _accounts(ring_votes: DataFrame) -> DataFrame:
+    """Each ring's ``n_accounts``, and the ``first_voter`` who lags least behind the others."""
+    target = ["ring_id", "movie_id"]
+    openings = ring_votes.groupBy(*target).agg(F.min("rated_on").alias("opened_on"))
+    return (
+        lookup(ring_votes, openings, target)
+        .groupBy("ring_id", "user_id")
+        .agg(F.avg(F.date_diff("rated_on", "opened_on")).alias("lag"))
+        .groupBy("ring_id")
+        .agg(
+            F.count("*").alias("n_accounts"),
+            F.min_by("user_id", F.struct("lag", "user_id")).alias("first_voter"),
+        )
+    )
+
+
 def _score(ring_votes: DataFrame) -> DataFrame:
     per_movie = ring_votes.groupBy("ring_id", "movie_id").agg(
         F.count("*").alias("n"),

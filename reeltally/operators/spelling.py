@@ -13,7 +13,7 @@ _BLOCK = 256
 
 
 def spelling_variants(movies: DataFrame) -> DataFrame:
-    """The pairs of titles that differ only by case, quotes and outer spaces, or by one more edit."""
+    """The pairs of titles within one edit of each other, ignoring case, quotes and end spaces."""
     forms = materialize(
         titles(movies)
         .where(F.col("title") != "")

@@ -11,7 +11,7 @@ from reeltally.sources.scratch import materialize
 
 
 def tie_bounds(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per title, its users under the worst, the best, the usual and a uniformly random tie-break."""
+    """Per title, its users under the worst, the best, the usual and a random tie-break."""
     chosen = favourites(ratings).withColumnRenamed("movie_id", "chosen_id")
     tied = (
         lookup(positive(ratings), chosen, ["user_id", "rating"], "inner")

@@ -1,9 +1,10 @@
 """Find users whose sets of items are nearly the same, by MinHash banding (Broder, 1997)."""
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
@@ -48,8 +49,17 @@ def twin_accounts(ratings: DataFrame, min_movies: int = 10) -> DataFrame:
     return equal.toDF(*columns).unionByName(near.toDF(*columns))
 
 
-def similar_sets(items: DataFrame, min_size: int, min_jaccard: float) -> SimilarSets:
-    """Compare the users who have at least ``min_size`` distinct ``user_id, item`` rows."""
+def similar_sets(
+    items: DataFrame,
+    min_size: int,
+    min_jaccard: float,
+    pairing: Callable[[DataFrame, str, Column], DataFrame] = tiled_pairs,
+) -> SimilarSets:
+    """Compare the users who have at least ``min_size`` distinct ``user_id, item`` rows.
+
+    ``pairing`` chooses the candidates within a bucket: all of them by default, or ``star_pairs``
+    where a crowd of near copies only has to be connected.
+    """
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("hi", "lo")]
     sets = (
         items.groupBy("user_id")
@@ -64,7 +74,7 @@ def similar_sets(items: DataFrame, min_size: int, min_jaccard: float) -> Similar
     buckets = _buckets(items, *banding(owners.count(), min_size))
     sizes = ["left.size", "right.size"]
     candidates = (
-        tiled_pairs(buckets, "bucket", F.struct("user_id", "size"))
+        pairing(buckets, "bucket", F.struct("user_id", "size"))
         .where(F.least(*sizes) / F.greatest(*sizes) >= min_jaccard)
         .select("left.user_id", "right.user_id", F.col("left.size") + F.col("right.size"))
         .toDF("leader_a", "leader_b", "n_both")

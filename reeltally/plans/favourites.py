@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators import favourites, ties
+from reeltally.operators import favourites, history, ties
 from reeltally.operators.catalogue import with_titles
 from reeltally.plans._inputs import read_identified_ratings, read_movies, read_valid_ratings
 from reeltally.sources.tables import output_folder, replace_table
@@ -82,4 +82,14 @@ def user_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favourite_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record how each user's favourite changed, so that it can be looked up for any moment."""
-    return favourites.favourite_periods(read_valid_ratings(spark, data_dir))
+    return history.favourite_periods(read_valid_ratings(spark, data_dir))
+
+
+def favourite_monthly_fans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each movie's fans month by month: those it gained, those it lost and those it has."""
+    return history.monthly_fans(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
+
+
+def favourite_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the three movies that most often displace each movie as a user's favourite."""
+    return history.successors(read_valid_ratings(spark, data_dir))

@@ -61,7 +61,7 @@ def load_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a delivery before a run: each file's routing, its faults, and if it passes as strict."""
+    """Check a delivery before a run: how each file is routed and what is wrong in it."""
     return delivery.audit(read_table(spark, data_dir, "input_lines"))
 
 

@@ -1,14 +1,3 @@
-WITH moments AS (
-    SELECT DISTINCT user_id, rated_at,
-           (min({'negated': -rating, 'id': movie_id}) OVER so_far).id AS favourite
-    FROM valid WHERE rating > 0 AND rated_at IS NOT NULL
-    WINDOW so_far AS (PARTITION BY user_id ORDER BY rated_at)
-),
-switches AS (
-    SELECT *, lag(favourite) OVER (PARTITION BY user_id ORDER BY rated_at) AS previous_movie_id
-    FROM moments
-    QUALIFY favourite IS DISTINCT FROM previous_movie_id
-)
 SELECT user_id, rated_at AS valid_from,
        lead(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) AS valid_to,
        favourite AS movie_id, previous_movie_id

@@ -47,6 +47,17 @@ fans AS (SELECT movie_id, title, count(*) AS n_fans FROM favourites GROUP BY ALL
 title_counts AS (
     SELECT if(rating > 0, best.title, '') AS title, count(*) AS n_users FROM best GROUP BY 1
 ),
+moments AS (
+    SELECT DISTINCT user_id, rated_at,
+           (min({'negated': -rating, 'id': movie_id}) OVER so_far).id AS favourite
+    FROM valid WHERE rating > 0 AND rated_at IS NOT NULL
+    WINDOW so_far AS (PARTITION BY user_id ORDER BY rated_at)
+),
+switches AS (
+    SELECT *, lag(favourite) OVER (PARTITION BY user_id ORDER BY rated_at) AS previous_movie_id
+    FROM moments
+    QUALIFY favourite IS DISTINCT FROM previous_movie_id
+),
 best_lines AS (
     SELECT user_id, rating, coalesce(title, '') AS title
     FROM rating_lines

@@ -4,7 +4,6 @@ Intermediate results are written there as Parquet. Unlike blocks held by executo
 the loss of a machine, and their file sizes tell Spark truthfully which side of a join is small.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.session import is_local
 from reeltally.sources.folders import Folder
 
 
@@ -21,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
     return context.getCheckpointDir()

@@ -31,14 +31,17 @@ def read_numbered_lines(
 ) -> DataFrame:
     """Read like ``read_lines`` and add ``line_no``, each line's position in its file from 1.
 
-    A large file is still read by many tasks. A first pass counts the lines of every split; from
-    those counts each split learns the number of its first line, so the lines are never sorted.
+    A large file is still read by many tasks, and its lines are never sorted: each split learns
+    where it begins from the line counts of the splits before it. The files are scanned only once,
+    because Spark may split them differently after the cluster has grown or shrunk.
     """
-    lines = _scan(spark, folders, line_end).select(
-        *_line_columns(),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
+    lines = materialize(
+        _scan(spark, folders, line_end).select(
+            *_line_columns(),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
     )
     so_far = Window.partitionBy("path").orderBy("split")
     splits = materialize(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import micros, time_slot
 from reeltally.operators.catalogue import with_titles
-from reeltally.operators.changes import RATING_KEY, judge_events
+from reeltally.operators.changes import RATING_KEY, validate_events
 from reeltally.sources.scratch import materialized
 from reeltally.sources.tables import (
     append_batch,
@@ -18,7 +18,7 @@ from reeltally.sources.tables import (
 )
 from reeltally.streaming.job import StreamJob, first_deliveries
 
-JUDGED_EVENT = (
+VALIDATED_EVENT = (
     "event_id bigint, user_id bigint, movie_id bigint, change_kind string, rating double, "
     "title string, verdict string"
 )
@@ -41,7 +41,7 @@ class FeedIntake(StreamJob):
         self.movies = movies
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return judge_events(first_deliveries(stream))
+        return validate_events(first_deliveries(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(self.spark, batch) as events:
@@ -50,8 +50,9 @@ class FeedIntake(StreamJob):
             append_batch(titled.where(~is_sound), f"{self.folder}/quarantine", batch_id)
 
     def result(self) -> DataFrame:
-        accepted = read_batches(self.spark, f"{self.folder}/accepted", JUDGED_EVENT)
-        return accepted.union(read_batches(self.spark, f"{self.folder}/quarantine", JUDGED_EVENT))
+        accepted = read_batches(self.spark, f"{self.folder}/accepted", VALIDATED_EVENT)
+        quarantined = read_batches(self.spark, f"{self.folder}/quarantine", VALIDATED_EVENT)
+        return accepted.union(quarantined)
 
 
 class QuickWithdrawals(StreamJob):
@@ -91,7 +92,7 @@ class QuickWithdrawals(StreamJob):
 def stream_feed_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Take in the rating feed exactly once: drop redeliveries, judge events and attach titles."""
+    """Take in the rating feed exactly once: drop redeliveries, validate and attach titles."""
     folder = output_folder(spark, data_dir, output_dir, "intake")
     job = FeedIntake(spark, folder, read_table(spark, data_dir, "movies"))
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)

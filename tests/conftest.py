@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from reeltally.session import configured
 from reeltally.sources.tables import SCHEMAS
-from tests.helpers import AS_IF_HUGE, configured, sample_dir, write_table
+from tests.helpers import AS_IF_HUGE, sample_dir, write_table
 from tests.odd_tables import odd_tables
 
 

@@ -2,15 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from reeltally import settings
 from reeltally.jobs import Job, plain_sql, with_shared_definitions
@@ -82,22 +81,6 @@ def report_text(folder: Path) -> str:
     return part.read_bytes().decode()
 
 
-@contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB query over the input tables. A table that the folder lacks is empty."""
     with duckdb.connect() as db:

@@ -48,7 +48,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ratings += [(user, 4, "5.0", at(3, seconds=-user)) for user in range(100, 125)]
     ratings += [(8, 5, "3.0", at(9, hours=6 * step)) for step in range(9)]
     ratings += [(9, 5, "3.0", at(9, hours=6 * step, microseconds=-step)) for step in range(9)]
-    ratings += [(200 + i, draw.movie(), raw, None) for i, raw in enumerate(ODD_NUMBERS + NO_NUMBERS)]
+    ratings += [(u, draw.movie(), raw, None) for u, raw in enumerate(ODD_NUMBERS + NO_NUMBERS, 200)]
     ratings += [(HOT_USER, HOT_MOVIE, "5.0", at())] * 40
 
     movies = [(movie, title, draw.choice(GENRES)) for movie, title in enumerate(TITLES)]
@@ -127,4 +127,4 @@ def _input_lines(draw: _Draws) -> list[tuple]:
 def _pick_lines(draw: _Draws) -> list[tuple]:
     lines = [f"{draw.choice(['', 'a', 'b'])}\t{draw.choice(TITLES) or ''}" for _ in range(120)]
     lines += ["", "only a user", "1,2,3.0", "\t\t"]
-    return [(draw.choice(["east", "west"]), "picks.txt", no, text) for no, text in enumerate(lines, 1)]
+    return [(draw.choice(["east", "west"]), "picks.txt", *line) for line in enumerate(lines, 1)]

@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.operators.twins import DESIGN_JACCARD, DESIGN_MISS_RATE, banding
 from reeltally.plans.abuse import approx_twin_accounts, detect_vote_rings
@@ -59,8 +60,8 @@ def test_planted_rings_are_found_and_honest_users_are_not(spark, tmp_path):
     pushers = [(user, 1, "5.0", at(100, minutes=user % 100)) for user in range(1000, 1030)]
     sinkers = [(u, u, 2, "rate", "0.5", at(950), at(950)) for u in range(2000, 2020)]
     lockstep = [(u, m, "0.5", at(m)) for u in range(3000, 3005) for m in range(301, 307)]
-    original = honest(4000, 15)
-    copier = [(4001, movie, rating, time + (at(1) - at())) for _, movie, rating, time in original]
+    original = honest(4001, 15)
+    copier = [(4000, movie, rating, time + (at(1) - at())) for _, movie, rating, time in original]
     kindred = [(u, m, "3.0", at(draw.randint(0, 900))) for u in (5000, 5001) for m in range(20, 32)]
     stored = crowd + premiere + pushers + lockstep + original + copier + kindred
     write_table(tmp_path, "ratings", stored)
@@ -78,6 +79,8 @@ def test_planted_rings_are_found_and_honest_users_are_not(spark, tmp_path):
             (5000, "copy", 2, False),
         ],
     )
+    members = spark.read.parquet(f"{tmp_path}/out/members")
+    assert_same_rows(members.where("not flagged").select("user_id"), [(4001,), (5000,), (5001,)])
     waves = rings.where("evidence = 'wave'").select("title", "n_users", "n_clean_users")
     assert_same_rows(waves, [("Pushed", 30, 0), ("Sunk", 20, 0)])
     recount = spark.read.parquet(f"{tmp_path}/out/title_counts").where("title <> ''")
@@ -87,7 +90,8 @@ def test_planted_rings_are_found_and_honest_users_are_not(spark, tmp_path):
 def test_rings_account_for_their_members(spark, data_dir, tmp_path):
     rings = detect_vote_rings(spark, data_dir, str(tmp_path))
     members = spark.read.parquet(f"{tmp_path}/members")
-    sizes = members.groupBy("ring_id", "flagged").count()
-    assert_same_rows(rings.select("ring_id", "flagged", "n_accounts"), rows_of(sizes))
+    sizes = members.groupBy("ring_id").agg(F.count("*"), F.count_if("flagged"))
+    n_flagged = "if(flagged, n_accounts - if(evidence = 'copy', 1, 0), 0)"
+    assert_same_rows(rings.selectExpr("ring_id", "n_accounts", n_flagged), rows_of(sizes))
     assert members.count() == members.select("user_id").distinct().count()
     assert all(0 <= score <= 1 for (score,) in rows_of(rings.select("score")))

@@ -23,7 +23,8 @@ def instalment(folder, part):
             changes.merge_rating_feed,
             "quarantined_events",
             """SELECT event_id FROM feed_events
-               EXCEPT SELECT event_id FROM rate_events EXCEPT SELECT event_id FROM withdraw_events""",
+               EXCEPT SELECT event_id FROM rate_events
+               EXCEPT SELECT event_id FROM withdraw_events""",
         ),
         (
             changes.merge_catalogue_edits,

@@ -20,9 +20,8 @@ from tests.helpers import assert_same_rows, select
 def test_runoff(spark, data_dir):
     leaders = select(data_dir, "SELECT movie_id FROM fans ORDER BY n_fans DESC, movie_id LIMIT 10")
     remaining = {movie for (movie,) in leaders}
-    ballots = grouped(
-        select(data_dir, "SELECT user_id, {'r': -rating, 'm': movie_id} FROM valid WHERE rating > 0")
-    )
+    ratings = select(data_dir, "SELECT * FROM highest WHERE rating > 0")
+    ballots = grouped((user, (-rating, movie)) for user, movie, rating in ratings)
     expected = []
     for count_no in range(1, len(remaining) + 1):
         choices = [[m for _, m in sorted(ballot) if m in remaining] for ballot in ballots.values()]

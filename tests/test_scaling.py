@@ -11,8 +11,9 @@ from reeltally.operators import delivery
 from reeltally.operators.catalogue import with_titles
 from reeltally.operators.ordered import number_rows
 from reeltally.operators.pairs import shared_audiences
+from reeltally.session import configured
 from reeltally.sources.text import read_lines
-from tests.helpers import configured, rows_of, write_files
+from tests.helpers import rows_of, write_files
 
 SMALL_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 import pytest
 
 from reeltally import settings
+from reeltally.session import configured
 from reeltally.sources.scratch import materialize, materialized, shared_root
 from reeltally.sources.tables import small_table
 from reeltally.sources.text import read_numbered_lines
 from reeltally.sources.versioned import VersionedTable
-from tests.helpers import assert_same_rows, configured, write_files
+from tests.helpers import assert_same_rows, write_files
 
 SCHEMA = "key bigint, value string"
 

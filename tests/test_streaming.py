@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally import settings
+from reeltally.session import configured
 from reeltally.streaming import charts, events, favourites, report
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     at,
-    configured,
     report_text,
     rows_of,
     write_files,
