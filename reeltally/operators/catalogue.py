@@ -35,6 +35,11 @@ def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(rows, titles(movies), "movie_id").withColumn("title", or_empty("title"))
 
 
+def titled_movies(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """Like ``with_titles``, for one row per movie: no key is hot, so the partitioning is reused."""
+    return per_movie.join(titles(movies), "movie_id", "left").withColumn("title", or_empty("title"))
+
+
 def genre_lists(movies: DataFrame) -> DataFrame:
     """One row per movie that has genres: the sorted, distinct names from all its entries."""
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import utc_year
 from reeltally.functions.titles import release_decade
-from reeltally.operators.catalogue import by_genre, genre_lists, with_titles
+from reeltally.operators.catalogue import by_genre, genre_lists, titled_movies, with_titles
 from reeltally.operators.favourites import count_fans, pick_favourites
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import top_overall, top_per_group
@@ -37,7 +37,7 @@ def genre_decade_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     overall = F.lit(None).cast("string")
     genres = F.array_append(F.coalesce("genre_list", F.array(F.lit(""))), overall)
     return (
-        with_titles(count_fans(ratings), movies)
+        titled_movies(count_fans(ratings), movies)
         .join(genre_lists(movies), "movie_id", "left")
         .withColumn("decade", F.explode(F.array(release_decade(F.col("title")), overall)))
         .withColumn("genre", F.explode(genres))
@@ -79,7 +79,7 @@ def conversion(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     p, n = F.col("share"), F.col("n_raters").cast("double")
     margin = _Z * F.sqrt(p * (1 - p) / n + _Z**2 / (4 * n * n))
     return (
-        with_titles(count_fans(ratings).join(count_raters(ratings), "movie_id"), movies)
+        titled_movies(count_fans(ratings).join(count_raters(ratings), "movie_id"), movies)
         .withColumn("share", F.col("n_fans") / n)
         .withColumn("share_floor", (p + _Z**2 / (2 * n) - margin) / (1 + _Z**2 / n))
         .select("movie_id", "title", "n_raters", "n_fans", "share", "share_floor")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.catalogue import with_titles
+from reeltally.operators.catalogue import titled_movies, with_titles
 from reeltally.operators.ordered import collect_in_chunks, top_per_group
 from reeltally.operators.ratings import count_by, highest_ratings, positive
 
@@ -61,7 +61,7 @@ def most_favoured_movies(ratings: DataFrame, n_movies: int) -> list[int]:
 
 def count_titles(picks: DataFrame, movies: DataFrame) -> DataFrame:
     """``n_users`` per title text. Movies sharing a title merge; picks without one count for ''."""
-    return sum_by_title(with_titles(count_by(picks, "movie_id", "n_users"), movies))
+    return sum_by_title(titled_movies(count_by(picks, "movie_id", "n_users"), movies))
 
 
 def sum_by_title(counts: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def report_rows(title_counts: DataFrame) -> DataFrame:
 
 def title_lists(title_counts: DataFrame, chunk_size: int = 1_000) -> DataFrame:
     """The titles that have each count, ascending, in lists of bounded length."""
-    return collect_in_chunks(title_counts, "titles", F.col("title"), ["n_users"], chunk_size)
+    return collect_in_chunks(title_counts, "titles", ["title"], ["n_users"], chunk_size)
 
 
 def leading_titles(title_counts: DataFrame) -> DataFrame:

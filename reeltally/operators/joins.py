@@ -16,7 +16,8 @@ def lookup(
     as many tasks as their size calls for. It only does the latter when both sides arrive straight
     from a shuffle and nothing downstream relies on the join's partitioning. A plain join against
     an aggregate on the same key meets neither condition and leaves the hot key in one task. A
-    null-safe comparison partitions on expressions of its own, and so meets both.
+    null-safe comparison partitions on expressions of its own, and so meets both. The session
+    needs ``session.SKEW_SETTINGS``.
     """
     aliases = {key: f"_detail_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

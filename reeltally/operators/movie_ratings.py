@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.titles import or_empty
-from reeltally.operators.catalogue import titles, with_titles
+from reeltally.operators.catalogue import titled_movies, titles, with_titles
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import collect_in_chunks, running
 from reeltally.operators.ratings import count_raters
@@ -15,8 +15,7 @@ CHUNK_SIZE = 5_000
 
 def collect_ratings(ratings: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each movie's ``pairs`` of user and rating, sorted, in as many chunks as it takes."""
-    pair = F.struct("user_id", "rating")
-    return collect_in_chunks(ratings, "pairs", pair, ["movie_id"], chunk_size)
+    return collect_in_chunks(ratings, "pairs", ["user_id", "rating"], ["movie_id"], chunk_size)
 
 
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def summarise(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             F.max("last").alias("last_rated_at"),
         )
     )
-    return with_titles(summary.join(count_raters(ratings), "movie_id"), movies).select(
+    return titled_movies(summary.join(count_raters(ratings), "movie_id"), movies).select(
         "movie_id",
         "title",
         "n_ratings",

@@ -51,8 +51,8 @@ def running(
     to reverse it, and fold repeated rows into one beforehand. Each slice of a large group is
     scanned by its own task, led by one extra row that stands for all earlier slices.
     """
-    position = F.struct(*[_column(part).alias(f"by{i}") for i, part in enumerate(order)])
-    sliced = _with_slices(rows.withColumns({"_position": position, "_value": value}), group)
+    marked = rows.withColumns({"_value": value, "_is_row": F.lit(True)})
+    sliced = _with_slices(marked, group, order)
     start = Window.unboundedPreceding
 
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(start, -1)
@@ -62,12 +62,12 @@ def running(
         .agg(aggregate("_value").alias("_value"))
         .withColumn("_value", aggregate("_value").over(earlier_slices))
     )
-    in_slice = Window.partitionBy(*group, "_slice").orderBy("_position")
+    in_slice = Window.partitionBy(*group, "_slice").orderBy("_is_row", *order)
     so_far = in_slice.rowsBetween(start, 0 if include_current else -1)
     return (
         sliced.unionByName(leaders, allowMissingColumns=True)
         .withColumn(name, aggregate("_value").over(so_far))
-        .where(F.col("_position").isNotNull())
+        .where("_is_row")
         .select(*rows.columns, name)
     )
 
@@ -106,18 +106,20 @@ def join_as_of(rows: DataFrame, periods: DataFrame, on: str, at: str, row_id: st
 
 
 def collect_in_chunks(
-    rows: DataFrame, name: str, item: Column, group: Sequence[str], size: int
+    rows: DataFrame, name: str, fields: Sequence[str], group: Sequence[str], size: int
 ) -> DataFrame:
     """Gather each group's items, sorted and with repeats, into lists of at most ``size``.
 
-    Returns the group's columns, ``chunk_no`` from 0 and the list. Repeats travel as one row with
-    a count and are only written out again inside their chunk.
+    An item is the value of a single field, or a struct of several. Returns the group's columns,
+    ``chunk_no`` from 0 and the list. Repeats travel as one row with a count and are only written
+    out again inside their chunk.
     """
-    counted = rows.groupBy(*group, item.alias("item")).agg(F.count("*").alias("copies"))
-    placed = running(counted, "end", F.sum, F.col("copies"), group, ["item"])
+    counted = rows.groupBy(*group, *fields).agg(F.count("*").alias("copies"))
+    placed = running(counted, "end", F.sum, F.col("copies"), group, fields)
     start, end, chunk = F.col("end") - F.col("copies"), F.col("end"), F.col("chunk_no")
-    copies = F.least(end, (chunk + 1) * size) - F.greatest(start, chunk * size)
-    runs = F.sort_array(F.collect_list(F.struct("item", copies.cast("int").alias("copies"))))
+    item = F.struct(*fields) if len(fields) > 1 else F.col(fields[0])
+    copies = (F.least(end, (chunk + 1) * size) - F.greatest(start, chunk * size)).cast("int")
+    runs = F.sort_array(F.collect_list(F.struct(item.alias("item"), copies.alias("copies"))))
     items = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["item"], run["copies"])))
     return (
         explode_range(placed, "chunk_no", quotient(start, size), quotient(end - 1, size))
@@ -142,13 +144,15 @@ def explode_range(
     return strides.select(*rows.columns, F.explode(numbers).alias(name))
 
 
-def _with_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which never falls as ``_position`` rises, and ``_is_cut``.
+def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_slice``, which never falls along the order, and whether the group ``_is_cut`` at all.
 
     Groups are cut at positions drawn by hash, so they get cuts in proportion to their size and a
     retried task sees the same cuts. There are at most ``_MAX_CUTS`` in all, which bounds the
-    broadcast; beyond that, slices grow evenly.
+    broadcast; beyond that, slices grow evenly. The draw only places cuts: every row is kept.
     """
+    position = F.struct(*[_column(part).alias(f"by{i}") for i, part in enumerate(order)])
+    rows = rows.withColumn("_position", position)
     draw = F.xxhash64(*group, "_position")
     cuts = (
         rows.where(F.pmod(draw, F.lit(settings.SLICE_ROWS.get(rows.sparkSession))) == 0)
@@ -170,7 +174,7 @@ def _with_slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
         passed = f"get(_cuts, _slice + {step - 1}) <= _position"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")
 
 
 def _column(column: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import utc_date
 from reeltally.operators.bursts import BASELINE_DAYS, sum_of_days_before
-from reeltally.operators.catalogue import with_titles
+from reeltally.operators.catalogue import titled_movies
 from reeltally.operators.components import connected_components
 from reeltally.operators.favourites import favourites
 from reeltally.operators.joins import lookup, union_labelled
@@ -110,7 +110,7 @@ def recount_without(members: DataFrame, ratings: DataFrame, movies: DataFrame) -
         .agg(F.count("*").alias("n_fans"), F.count("ring_id").alias("n_in_rings"))
     )
     return (
-        with_titles(per_movie, movies)
+        titled_movies(per_movie, movies)
         .groupBy("title")
         .agg(
             F.sum("n_fans").alias("n_users"),

@@ -91,9 +91,11 @@ class StoredFavourites:
         self.title_counts.replace(count_by(self.favourites.read(), "title", "n_users"), version=0)
 
     def refresh(self, feed: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-        """Pick again for just the users in the feed, and return the title counts that changed."""
+        """Pick again for just the users with new events, and return the counts that changed."""
         version = self.title_counts.next_version()
-        events = materialize(changes.rating_changes(feed).drop("received_at").distinct())
+        offered = changes.rating_changes(feed).drop("received_at").distinct()
+        applied = self.events.read(before=version)
+        events = materialize(offered.join(applied, "event_id", "left_anti"))
         self.events.upsert(events, version=version)
         users = events.select("user_id").distinct()
 

@@ -9,6 +9,7 @@ lines it quarantined and the invalid ratings it met. Spark skips names that star
 the folder still reads as the report alone.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import SCHEMAS, output_folder, read_table, replace_table
 from reeltally.sources.text import read_lines, read_numbered_lines, write_report
 
+log = logging.getLogger(__name__)
+
 PROBLEMS = "_problems"
 
 
@@ -123,7 +126,8 @@ def publish(title_counts: DataFrame, problems: DataFrame, output_dir: str) -> Da
     """
     report = materialize(report_rows(title_counts))
     write_report(report, output_dir)
-    replace_table(problems, f"{output_dir}/{PROBLEMS}")
+    if n_problems := replace_table(problems, f"{output_dir}/{PROBLEMS}").count():
+        log.warning("%d input rows need attention; see %s/%s", n_problems, output_dir, PROBLEMS)
     return report.orderBy("n_users")
 
 

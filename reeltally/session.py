@@ -6,14 +6,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What Spark needs to split the hot keys of a join. Above 2,000 shuffle partitions it averages the
+# sizes of shuffle blocks, and would miss a hot key, unless told to record the unusually large ones.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
 
-def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session, leaving everything not named here to the cluster's own configuration.
 
-    No job depends on the session's time zone. Jobs do count on adaptive query execution, which
-    Spark enables by default, to size shuffles and to split skewed joins.
-    """
-    builder = SparkSession.builder.appName("reeltally").config(map=dict(conf or {}))
+def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with ``SKEW_SETTINGS``, then ``conf``, over the cluster's own settings."""
+    builder = SparkSession.builder.appName("reeltally").config(map=SKEW_SETTINGS | dict(conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

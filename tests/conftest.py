@@ -1,9 +1,8 @@
 """The session and the input tables that the tests share."""
 
 import pytest
-from pyspark.sql import SparkSession
 
-from reeltally.session import configured
+from reeltally.session import build_session, configured
 from reeltally.sources.tables import SCHEMAS
 from tests.helpers import AS_IF_HUGE, sample_dir, write_table
 from tests.odd_tables import odd_tables
@@ -12,16 +11,17 @@ from tests.odd_tables import odd_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, so that any reliance on the session's time zone shows."""
-    return (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "ERROR")
-        .getOrCreate()
-    )
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "4g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[*]", conf)
 
 
 @pytest.fixture(scope="session")

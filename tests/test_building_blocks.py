@@ -52,7 +52,7 @@ def test_chunks_are_sorted_full_and_keep_repeats(spark):
         for group, values in groups.items()
         for start in range(0, len(values), 7)
     ]
-    assert_same_rows(ordered.collect_in_chunks(table, "vs", F.col("v"), ["g"], 7), expected)
+    assert_same_rows(ordered.collect_in_chunks(table, "vs", ["v"], ["g"], 7), expected)
 
 
 def test_a_range_spans_several_strides(spark):

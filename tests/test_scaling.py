@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally import settings
 from reeltally.jobs import all_jobs
 from reeltally.operators import delivery
-from reeltally.operators.catalogue import with_titles
+from reeltally.operators.catalogue import titles, with_titles
 from reeltally.operators.ordered import number_rows
 from reeltally.operators.pairs import shared_audiences
 from reeltally.session import configured
@@ -67,8 +67,10 @@ def test_the_catalogue_is_read_without_opening_rating_files(spark, tmp_path):
 
 
 def test_a_hot_movie_is_joined_by_many_tasks(spark, hot_ratings):
-    movies = spark.range(1000).select(F.col("id").alias("movie_id"), F.lit("x").alias("title"))
+    movies = spark.range(2000).select(F.col("id") % 1000, F.lit("x")).toDF("movie_id", "title")
     with configured(spark, SMALL_TASKS):
+        plain_join = hot_ratings.join(titles(movies), "movie_id", "left")
+        assert busiest_share(plain_join, "user_id", "title") > 0.33
         assert busiest_share(with_titles(hot_ratings, movies), "user_id", "title") < 0.1
 
 
