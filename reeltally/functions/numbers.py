@@ -1,4 +1,4 @@
-"""Read ratings, ids and times from text. Text that does not qualify gives null, never an error."""
+"""Numbers, and reading them from text. Text that does not qualify gives null, never an error."""
 
 import math
 
@@ -43,5 +43,10 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 
+def billionths(score: Column) -> Column:
+    """A score to nine decimals as a whole number, so that float noise does not decide a ranking."""
+    return F.floor(score * 1e9 + 0.5)
+
+
 def _parse_digits(text: Column, most: int) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{1,{most}}}\z"), text.try_cast("long"))

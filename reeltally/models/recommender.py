@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import LIKED_STARS
-from reeltally.operators.affinity import liked_by_same_users
+from reeltally.operators.co_ratings import both_ways, shared_likers
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import explode_range, number_rows, top_per_group
-from reeltally.operators.pairs import both_ways
 from reeltally.operators.ratings import count_by
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import replace_table
@@ -31,7 +30,7 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, n_neighbours: int = 15, min_common: int = 3) -> "Recommender":
+    def fit(cls, training: DataFrame, n_neighbours: int = 10, min_common: int = 3) -> "Recommender":
         """Learn from stored rows with one rating per user and movie."""
         is_liked = F.col("rating") >= LIKED_STARS
         n_users = training.select("user_id").distinct().count()
@@ -40,7 +39,7 @@ class Recommender:
         ranked = number_rows(movies, "rank", [], [-F.col("n_likes"), "movie_id"])
         popularity = ranked.select("movie_id", "rank", (F.col("n_likes") / n_users).alias("score"))
 
-        pairs = liked_by_same_users(training.where(is_liked).drop("rating"), min_common)
+        pairs = shared_likers(training.where(is_liked).drop("rating"), min_common)
         scored = lookup(both_ways(pairs), movies, "movie_id").withColumn(
             "score", F.col("n_common") / (F.col("n_likes") + _SHRINKAGE)
         )
@@ -60,7 +59,7 @@ class Recommender:
 
         activity = users.join(count_by(history, "user_id", "n_rated"), "user_id", "left")
         depth = F.zeroifnull("n_rated") + places
-        ranks = explode_range(activity, "rank", F.lit(1), depth, spread=True)
+        ranks = explode_range(activity, "rank", F.lit(1), depth, shuffle=True)
         popular = lookup(ranks, self.popularity, "rank", "inner")
 
         candidates = (

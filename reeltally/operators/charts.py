@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import utc_year
+from reeltally.functions.numbers import billionths
 from reeltally.functions.titles import release_decade
 from reeltally.operators.catalogue import by_genre, genre_lists, titled_movies, with_titles
 from reeltally.operators.favourites import count_fans, pick_favourites
@@ -99,7 +100,7 @@ def weighted_chart(
     )
     mean_vote = totals.agg(F.sum("total") / F.sum("n_votes")).scalar()
     score = (F.col("total") + prior_votes * mean_vote) / (F.col("n_votes") + prior_votes)
-    best_first = [F.round("score", 9).desc(), "movie_id"]
+    best_first = [billionths(F.col("score")).desc(), "movie_id"]
     chart = top_overall(totals.withColumn("score", score), best_first, places)
     return with_titles(chart, movies).select("place", "movie_id", "title", "n_votes", "score")
 

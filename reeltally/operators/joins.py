@@ -1,11 +1,13 @@
-"""Ways of combining tables."""
+"""Combine tables and distribute their rows."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.session import SHUFFLE_PARTITIONS
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | list[str], how: str = "left"
@@ -24,6 +26,14 @@ def lookup(
     return rows.join(details.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal rows that are about to multiply over all shuffle partitions.
+
+    Left to itself, Spark would go by their present size and pack them into a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *by)
+
+
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables with the same columns, naming each row's table in a ``label`` column."""
     labelled = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]

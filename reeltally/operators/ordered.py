@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally import settings
 from reeltally.functions.numbers import quotient
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, spread
 
 _SEARCH_STEPS = 14
 _MAX_CUTS = 2**_SEARCH_STEPS - 1
@@ -130,16 +130,16 @@ def collect_in_chunks(
 
 
 def explode_range(
-    rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False
+    rows: DataFrame, name: str, first: Column, last: Column, shuffle: bool = False
 ) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, a bounded stride at a time.
 
-    With ``spread`` the strides are shuffled, so that several tasks share a long range.
+    With ``shuffle`` the strides are dealt out first, so that several tasks share a long range.
     """
     starts = F.explode(F.sequence(first, F.col("_last"), F.lit(_RANGE_STRIDE)))
     strides = rows.withColumn("_last", last).withColumn("_start", starts)
-    if spread:
-        strides = strides.repartition(*strides.columns)
+    if shuffle:
+        strides = spread(strides, *strides.columns)
     numbers = F.sequence("_start", F.least(F.col("_start") + (_RANGE_STRIDE - 1), "_last"))
     return strides.select(*rows.columns, F.explode(numbers).alias(name))
 

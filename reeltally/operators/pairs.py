@@ -1,48 +1,65 @@
-"""Form pairs within groups without letting one large group decide the cost."""
+"""Bring the members of a group together without letting one large group decide the cost."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import settings
-from reeltally.operators.joins import lookup
-from reeltally.operators.ordered import top_per_group
-from reeltally.operators.ratings import count_by
-from reeltally.sources.scratch import materialize
+from reeltally.operators.joins import lookup, spread
 
-PAIR = ["movie_a", "movie_b"]
+_LOT_BITS = 31
 
 
-def tiled_pairs(members: DataFrame, group: str, item: Column) -> DataFrame:
-    """Pair the distinct items that share a group, once each, as ``left`` < ``right``.
+def lot(value: Column | str) -> Column:
+    """A hash of a value, by which ``tile_meetings`` deals members into tiles."""
+    return F.pmod(F.xxhash64(value), F.lit(2**_LOT_BITS))
+
+
+def tile_meetings(members: DataFrame, group: str, item: Column, drawn: Column) -> DataFrame:
+    """Arrange each group of two or more in bounded rows, so that every two members meet once.
 
-    A large group is dealt into tiles by hash, and every two tiles meet in a row of their own. No
-    task holds a whole group, and the group's work spreads over the cluster. The number of pairs
-    is still quadratic, so callers first narrow their groups down to pairs that they need.
+    A group is cut into tiles by ranges of the ``lot`` that each member has ``drawn``. There is a
+    row for every tile, with its sorted ``items`` and null ``others``, and a row for every two
+    tiles, in which ``others`` has the lower lots. No task holds a whole group, and the work for a
+    large one spreads over the cluster.
     """
     tile_size = settings.TILE_SIZE.get(members.sparkSession)
     layouts = (
-        count_by(members, group, "n_members")
-        .where(F.col("n_members") > 1)
-        .select(group, F.ceil(F.col("n_members") / tile_size).alias("n_tiles"))
+        members.groupBy(group)
+        .count()
+        .where(F.col("count") > 1)
+        .select(group, F.ceil(F.col("count") / tile_size).alias("n_tiles"))
     )
+    tile = F.shiftright(drawn * F.col("n_tiles"), _LOT_BITS)
+    dealt = lookup(members, layouts, group, "inner").withColumns({"tile": tile, "item": item})
     tiles = (
-        lookup(members, layouts, group, "inner")
-        .groupBy(group, "n_tiles", F.pmod(F.xxhash64(item), "n_tiles").alias("tile"))
-        .agg(F.collect_list(item).alias("items"))
+        spread(dealt, group, "tile")
+        .groupBy(group, "n_tiles", "tile")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    visits = (
+        tiles.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .where((F.col("n_tiles") > 1) & (F.col("host") != F.col("tile")))
+        .withColumn("meeting", F.sort_array(F.array("tile", "host")))
     )
     meetings = (
-        tiles.where(F.col("n_tiles") > 1)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .where(F.col("partner") != F.col("tile"))
-        .groupBy(group, F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .agg(F.collect_list("items").alias("both"))
+        spread(visits, group, "meeting")
+        .groupBy(group, "meeting")
+        .agg(F.sort_array(F.collect_list(F.struct("tile", "items")))["items"].alias("both"))
         .where(F.size("both") == 2)
-        .select(F.col("both")[0].alias("items"), F.col("both")[1].alias("others"))
+        .select(F.col("both")[1].alias("items"), F.col("both")[0].alias("others"))
     )
+    return tiles.select("items").unionByName(meetings, allowMissingColumns=True)
+
+
+def tiled_pairs(members: DataFrame, group: str, item: Column) -> DataFrame:
+    """Pair the distinct items that share a group, once each, as ``left`` < ``right``.
+
+    This is for groups of matches, such as equal sets, whose pairs are the result that was asked
+    for. To count pairs see ``co_ratings``, and to merely connect a group see ``star_pairs``.
+    """
     partners = F.coalesce("others", F.slice("items", 1, F.col("position")))
     return (
-        tiles.select("items")
-        .unionByName(meetings, allowMissingColumns=True)
+        tile_meetings(members, group, item, lot(item))
         .select("*", F.posexplode("items").alias("position", "one"))
         .select("one", F.explode(partners).alias("other"))
         .select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
@@ -54,77 +71,3 @@ def star_pairs(members: DataFrame, group: str, item: Column) -> DataFrame:
     smallest = members.groupBy(group).agg(F.min(item).alias("left"), F.count("*").alias("n"))
     paired = lookup(members, smallest.where(F.col("n") > 1), group, "inner")
     return paired.select("left", item.alias("right")).where(F.col("left") < F.col("right"))
-
-
-def shared_audiences(votes: DataFrame, min_common: int) -> DataFrame:
-    """The pairs of movies with at least ``min_common`` users in common. The result is exact.
-
-    ``votes`` has one row per ``user_id`` and ``movie_id``, with a ``weight``. Returns ``movie_a``
-    < ``movie_b``, ``n_common`` and ``product``, the sum of the common users' multiplied weights.
-
-    Two filters keep candidates from being formed at all. Movies with too few users are dropped.
-    And each movie defers its ``min_common - 1`` busiest users, where those are very busy: a pair
-    that qualifies has one more common user than that, who still finds it (the prefix filter of
-    Chaudhuri, Ganti and Kaushik, 2006). Deferred votes are then looked up for the pairs found, so
-    an account that rates the whole catalogue is counted in full and yet pairs nothing.
-    """
-    known = count_by(votes, "movie_id", "n_users").where(F.col("n_users") >= min_common)
-    votes = materialize(lookup(votes, known, "movie_id", "left_semi"))
-    deferred = materialize(_busiest_votes(votes, min_common - 1))
-    paired = votes.join(deferred, ["user_id", "movie_id"], "left_anti")
-    pairs = _add_up(
-        tiled_pairs(paired, "user_id", F.struct("movie_id", "weight")).select(
-            F.col("left.movie_id").alias("movie_a"),
-            F.col("right.movie_id").alias("movie_b"),
-            F.lit(1).alias("n_common"),
-            (F.col("left.weight") * F.col("right.weight")).alias("product"),
-        )
-    )
-    if not deferred.isEmpty():
-        pairs = materialize(pairs)
-        pairs = _add_up(pairs.unionByName(_deferred_shares(pairs, deferred, votes)))
-    return pairs.where(F.col("n_common") >= min_common)
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Two rows per pair: one for each movie as ``movie_id``, with the ``other_movie_id``."""
-    ends = [
-        F.struct(F.col(one).alias("movie_id"), F.col(other).alias("other_movie_id"))
-        for one, other in (PAIR, reversed(PAIR))
-    ]
-    return pairs.select("*", F.inline(F.array(*ends)))
-
-
-def at_both_ends(pairs: DataFrame, per_movie: DataFrame, name: str) -> DataFrame:
-    """Look a per-movie figure up for both movies of each pair, as ``<name>_a`` and ``<name>_b``."""
-    for end in "ab":
-        figures = per_movie.select("movie_id", name).toDF(f"movie_{end}", f"{name}_{end}")
-        pairs = lookup(pairs, figures, f"movie_{end}")
-    return pairs
-
-
-def _busiest_votes(votes: DataFrame, per_movie: int) -> DataFrame:
-    """For each movie, the votes of its busiest users among those who overflow a tile."""
-    tile_size = settings.TILE_SIZE.get(votes.sparkSession)
-    busy = count_by(votes, "user_id", "n_movies").where(F.col("n_movies") > tile_size)
-    busy_votes = lookup(votes, busy, "user_id", "inner")
-    busiest = top_per_group(busy_votes, ["movie_id"], [F.desc("n_movies"), "user_id"], per_movie)
-    return busiest.select("user_id", "movie_id", "weight")
-
-
-def _deferred_shares(pairs: DataFrame, deferred: DataFrame, votes: DataFrame) -> DataFrame:
-    """One row per pair and common user who was deferred by one of its movies, or by both."""
-    other_votes = votes.withColumnsRenamed({"movie_id": "other_movie_id", "weight": "other_weight"})
-    asked = lookup(both_ways(pairs.select(*PAIR)), deferred, "movie_id", "inner")
-    return (
-        lookup(asked, other_votes, ["user_id", "other_movie_id"], "inner")
-        .select(*PAIR, "user_id", (F.col("weight") * F.col("other_weight")).alias("product"))
-        .distinct()
-        .select(*PAIR, F.lit(1).alias("n_common"), "product")
-    )
-
-
-def _add_up(shares: DataFrame) -> DataFrame:
-    return shares.groupBy(*PAIR).agg(
-        F.sum("n_common").alias("n_common"), F.sum("product").alias("product")
-    )

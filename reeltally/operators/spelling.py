@@ -1,11 +1,11 @@
 """Find texts that are one typo apart, exactly and without comparing all of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.titles import plain_form
 from reeltally.operators.catalogue import titles
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, spread
 from reeltally.operators.pairs import tiled_pairs
 from reeltally.sources.scratch import materialize
 
@@ -36,35 +36,53 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     character is deleted from each, so only texts that share such a remainder are compared.
     """
     texts = texts.withColumn("id", F.xxhash64("text"))
-    candidates = tiled_pairs(_remainders(texts), "remainder", F.col("id")).distinct()
-    candidates = lookup(candidates, texts.toDF("text_a", "left"), "left")
-    candidates = lookup(candidates, texts.toDF("text_b", "right"), "right")
-    return candidates.where(F.levenshtein("text_a", "text_b", 1) == 1).select("text_a", "text_b")
+    remainders = materialize(_remainders(spread(texts, "id")))
+    candidates = tiled_pairs(remainders, "remainder", F.struct("id", "position")).select(
+        F.col("left.id").alias("id_a"),
+        F.col("right.id").alias("id_b"),
+        F.greatest("left.position", "right.position").alias("position"),
+    )
+    for end in "ab":
+        candidates = lookup(candidates, texts.toDF(f"text_{end}", f"id_{end}"), f"id_{end}")
+
+    # Knowing where the edit must be makes the check linear, which `levenshtein` is not.
+    a, b = F.col("text_a"), F.col("text_b")
+    rest_a, rest_b = _without(a, F.col("position")), _without(b, F.col("position"))
+    is_one_edit = (a != b) & ((rest_a == rest_b) | (rest_a == b) | (a == rest_b))
+    return candidates.where(is_one_edit).select(a, b).distinct()
+
+
+def _without(text: Column, position: Column) -> Column:
+    return F.overlay(text, F.lit(""), position, 1)
 
 
 def _remainders(texts: DataFrame) -> DataFrame:
-    """Hashes of each text as it is, and with each of its characters deleted in turn.
+    """Hashes of each text as it is, and without the character at each ``position`` in turn.
 
     A remainder is hashed as the block around the deletion plus digests of what lies before and
     after that block. The digests are shared by the whole block, so a long text is not hashed from
-    end to end once per character.
+    end to end once per character. Of a run of equal characters only the first is deleted.
     """
     text, window = F.col("text"), F.col("window")
     start, cut = F.col("start"), F.col("cut")
-    blocks = texts.withColumn(
-        "start", F.explode(F.sequence(F.lit(1), F.length(text) + 1, F.lit(_BLOCK)))
-    ).select(
+    starts = F.explode(F.sequence(F.lit(1), F.length(text) + 1, F.lit(_BLOCK)))
+    blocks = texts.withColumn("start", starts).select(
         "id",
+        "start",
         F.xxhash64(F.left(text, start - 1)).alias("before"),
         F.substr(text, start, F.lit(_BLOCK + 1)).alias("window"),
         F.xxhash64(F.substr(text, start + _BLOCK)).alias("after_block"),
         F.xxhash64(F.substr(text, start + _BLOCK + 1)).alias("after_window"),
     )
     intact = F.xxhash64("before", F.left(window, F.lit(_BLOCK)), "after_block")
-    shortened = F.xxhash64("before", F.overlay(window, F.lit(""), cut, 1), "after_window")
+    shortened = F.xxhash64("before", _without(window, cut), "after_window")
     repeats_last = (cut > 1) & (window.substr(cut, F.lit(1)) == window.substr(cut - 1, F.lit(1)))
     return (
         blocks.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(window))))
         .where(~repeats_last)
-        .select("id", F.when(cut == 0, intact).otherwise(shortened).alias("remainder"))
+        .select(
+            "id",
+            F.when(cut > 0, start + cut - 1).alias("position"),
+            F.when(cut > 0, shortened).otherwise(intact).alias("remainder"),
+        )
     )

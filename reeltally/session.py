@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # What Spark needs to split the hot keys of a join. Above 2,000 shuffle partitions it averages the
 # sizes of shuffle blocks, and would miss a hot key, unless told to record the unusually large ones.
 SKEW_SETTINGS = {

@@ -19,12 +19,15 @@ class Setting:
         return value
 
 
-# Rows of one group that a task scans in order before the group is cut into slices.
+# Rows of one group that a task takes on before the group is cut into slices or lanes.
 SLICE_ROWS = Setting("spark.reeltally.sliceRows", 50_000)
 
 # Members of one group that are paired at a time. Larger groups are cut into tiles of this size.
 TILE_SIZE = Setting("spark.reeltally.tileSize", 512)
 
+# One account may form this many pairs of movies for each vote in the input before it is deferred.
+PAIRS_PER_VOTE = Setting("spark.reeltally.pairsPerVote", 50)
+
 # Links that one task holds in memory while finding connected components.
 LINKS_PER_TASK = Setting("spark.reeltally.linksPerTask", 1_000_000)
 

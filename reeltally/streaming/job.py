@@ -6,9 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.session import configured, is_local
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from reeltally.session import SHUFFLE_PARTITIONS, configured, is_local
 
 
 class StreamJob(ABC):
@@ -47,7 +45,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
-        with configured(self.spark, {_PARTITIONS: _state_partitions(self.spark)}):
+        with configured(self.spark, {SHUFFLE_PARTITIONS: _state_partitions(self.spark)}):
             return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
@@ -78,5 +76,5 @@ def thin_copies(stream: DataFrame) -> DataFrame:
 
 def _state_partitions(spark: SparkSession) -> int:
     """Spark never coalesces state, and one machine gains nothing from more stores than cores."""
-    wanted = int(spark.conf.get(_PARTITIONS))
+    wanted = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted

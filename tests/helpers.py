@@ -41,8 +41,10 @@ ARROW_SCHEMAS = {
 AS_IF_HUGE = {
     settings.SLICE_ROWS.key: 5,
     settings.TILE_SIZE.key: 4,
+    settings.PAIRS_PER_VOTE.key: 1,
     settings.LINKS_PER_TASK.key: 12,
     settings.MAX_CHANGE_SETS.key: 2,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 25,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators import ordered
+from reeltally.operators.co_ratings import shared_audiences
 from reeltally.operators.components import connected_components
-from reeltally.operators.pairs import shared_audiences, tiled_pairs
+from reeltally.operators.pairs import tiled_pairs
 from reeltally.operators.spelling import one_edit_pairs
 from reeltally.sources.tables import small_table
 from tests.brute_force import components, one_edit_apart
@@ -69,11 +70,16 @@ def test_tiles_give_every_pair_once(spark):
 
 
 @pytest.mark.parametrize("min_common", [1, 2, 3, 5])
-def test_deferring_busy_users_changes_no_count(spark, min_common):
+@pytest.mark.parametrize(
+    "sizes",
+    [[80, 80, 60, 40, 40, 9, 5, *[3] * 20, 1], [18, 18, 18, 16, 16, 9, *[4] * 40, 1]],
+    ids=["with deferred accounts", "tiles and lanes only"],
+)
+def test_shared_audiences_are_exact(spark, sizes, min_common):
     draw = random.Random(min_common)
     votes = {
-        user: {movie: draw.randint(1, 5) for movie in draw.sample(range(25), size)}
-        for user, size in enumerate([25, 25, 18, 9, 9, 5, *[3] * 30, 1])
+        user: {movie: draw.randint(1, 5) for movie in [0, *draw.sample(range(1, 80), size - 1)]}
+        for user, size in enumerate(sizes)
     }
     counts, products = Counter(), defaultdict(int)
     for weights in votes.values():
@@ -98,6 +104,7 @@ def test_components_of_chains_stars_and_loops(spark):
 def test_one_edit_pairs_are_complete_at_any_length(spark):
     draw = random.Random(8)
     texts = {"".join(draw.choices("aé🎬", k=draw.randint(0, 5))) for _ in range(150)}
+    texts |= {"a" * 600, "a" * 601, "a" * 300 + "b" + "a" * 299}
     for length in (255, 256, 257, 512, 700):
         base = "".join(draw.choices("abé🎬", k=length))
         texts.add(base)

@@ -9,8 +9,9 @@ from reeltally import settings
 from reeltally.jobs import all_jobs
 from reeltally.operators import delivery
 from reeltally.operators.catalogue import titles, with_titles
+from reeltally.operators.co_ratings import shared_audiences
 from reeltally.operators.ordered import number_rows
-from reeltally.operators.pairs import shared_audiences
+from reeltally.operators.pairs import tiled_pairs
 from reeltally.session import configured
 from reeltally.sources.text import read_lines
 from tests.helpers import rows_of, write_files
@@ -80,6 +81,12 @@ def test_a_hot_movie_is_sorted_by_many_tasks(spark, hot_ratings):
         assert busiest_share(numbered, "place") < 0.1
 
 
+def test_one_large_group_is_paired_by_many_tasks(spark):
+    members = spark.range(1500).withColumn("group", F.floor(F.col("id") / 1500))
+    with configured(spark, {settings.TILE_SIZE.key: 50}):
+        assert busiest_share(tiled_pairs(members, "group", F.col("id")), "left") < 0.25
+
+
 def test_accounts_that_rate_everything_are_counted_without_being_paired(spark):
     """Pairing the movies of these two accounts would make ten billion rows."""
     scripted = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
