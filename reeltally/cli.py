@@ -33,12 +33,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         accepted = inspect.signature(all_jobs()[options["job"]]).parameters
         for option in {"seed", "every"} & (options.keys() - accepted.keys()):
             parser.error(f"{options['job']} takes no --{option}")
+        if options["tables_only"] and "output_dir" not in accepted:
+            parser.error(f"{options['job']} keeps no tables of its own")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.pop("master", None), dict(options.pop("conf", [])))
     try:
-        action(spark, **options).show(_PREVIEW_ROWS, truncate=80)
+        if (result := action(spark, **options)) is not None:
+            result.show(_PREVIEW_ROWS, truncate=80)
     except (MalformedInput, UnsafeOutput, OSError, PySparkException) as error:
         log.error("%s", error)
         return 1
@@ -52,14 +55,15 @@ def _list_jobs() -> None:
 
 
 def _run_job(
-    spark: SparkSession, job: str, data_dir: str, output_dir: str, **options: object
-) -> DataFrame:
+    spark: SparkSession, job: str, data_dir: str, output_dir: str, tables_only: bool, **options
+) -> DataFrame | None:
     """Run a job over stored tables, into OUTPUT_DIR/result and OUTPUT_DIR/tables."""
     function = all_jobs()[job]
     output_dir = output_folder(spark, data_dir, output_dir, job)
     if "output_dir" in inspect.signature(function).parameters:
         options["output_dir"] = f"{output_dir}/tables"
-    return replace_table(function(spark, data_dir, **options), f"{output_dir}/result")
+    result = function(spark, data_dir, **options)
+    return None if tables_only else replace_table(result, f"{output_dir}/result")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", metavar="DATA_DIR")
     run.add_argument("output_dir", metavar="OUTPUT_DIR")
     run.add_argument("--seed", type=int, help="seed for a job that draws at random")
+    run.add_argument("--tables-only", action="store_true", help="do not copy out the result")
     for streaming in (watch, run):
         streaming.add_argument("--every", help="keep a stream running, such as every '5 minutes'")
     return parser

@@ -56,7 +56,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of an earlier run's, and return the stored table."""
     require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
-    return _stored_like(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def append_new(rows: DataFrame, path: str, source: str) -> DataFrame:
@@ -66,33 +66,33 @@ def append_new(rows: DataFrame, path: str, source: str) -> DataFrame:
     names a column that tells deliveries apart, such as a file name or an event id: only stored
     rows from the same sources are shuffled for the comparison.
     """
-    if Folder(rows.sparkSession, path).exists():
+    spark, schema = rows.sparkSession, rows.schema
+    partitions = [name.partition("batch=")[2] for name in Folder(spark, path).names()]
+    batch_ids = [int(number) for number in partitions if number.isdigit()]
+    if batch_ids:
         sources = materialize(rows.select(source).distinct())
-        known = _stored_like(rows, path).join(sources, source, "left_semi").alias("known")
+        known = read_batches(spark, path, schema).join(sources, source, "left_semi")
         equal = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
-        rows = rows.alias("new").join(known, equal, "left_anti")
-    rows.write.mode("append").parquet(path)
-    return _stored_like(rows, path)
+        rows = rows.alias("new").join(known.alias("known"), equal, "left_anti")
+    # Appending in place could publish the unfinished files of a load that was killed.
+    append_batch(rows, path, max(batch_ids, default=-1) + 1)
+    return read_batches(spark, path, schema)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add a micro-batch as a partition of its own, which a replay of the batch replaces."""
+    """Add a batch of rows as a partition of its own, which a replay of the batch replaces."""
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read everything that ``append_batch`` has added to a table."""
     if not Folder(spark, path).exists():
         return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).drop("batch")
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A few local rows as a table. Sent as Arrow, they need no task and have a known size."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
-
-
-def _stored_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

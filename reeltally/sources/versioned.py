@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import settings
-from reeltally.sources.folders import Folder
+from reeltally.sources.folders import Folder, UnsafeOutput
 from reeltally.sources.tables import small_table
 
 _FULL_MARKER = "_FULL"
@@ -96,6 +96,8 @@ class VersionedTable:
         return untouched.unionByName(changes.where(~F.col("_removed")).drop("_removed"))
 
     def _write(self, rows: DataFrame, version: int, marker: str) -> None:
+        if version < self.next_version() - 1:
+            raise UnsafeOutput(f"{self._path} has already moved on from version {version}")
         rows.write.mode("overwrite").parquet(self._folder(version))
         Folder(self._spark, self._folder(version)).mark(marker)
 

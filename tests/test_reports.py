@@ -262,6 +262,8 @@ def test_rows_are_delivered_in_order(spark, sample, job):
 def test_any_job_can_be_run_by_name(spark, odd, tmp_path, capsys):
     assert run("jobs") == 0
     assert "rejected_ratings" in capsys.readouterr().out
+    assert run("run", "rejected_ratings", odd, tmp_path, "--tables-only") == 0
+    assert not (tmp_path / "result").exists()
     for _ in range(2):
         assert run("run", "rejected_ratings", odd, tmp_path) == 0
     for table in ("result", "tables"):

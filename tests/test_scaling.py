@@ -60,6 +60,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd, plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(all_jobs()[name](spark, odd)))
 
 
+@pytest.mark.parametrize("name", ["collect_movie_ratings", "feed_titles_as_of", "repeat_raters"])
+def test_cuts_are_searched_in_generated_code_and_so_never_copied(spark, odd, plan_of, name):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(all_jobs()[name](spark, odd))
+    searches = re.findall(r"(\S+) Project .*_cuts", plan)
+    assert searches and all(marker.startswith("*(") for marker in searches)
+
+
 def test_the_catalogue_is_read_without_opening_rating_files(spark, tmp_path):
     # Made up to be unreadable: the name promises a compressed file.
     write_files(tmp_path, {"movies.csv": "1,One,Drama\n", "ratings.gz": "not compressed"})

@@ -9,8 +9,9 @@ import pytest
 
 from reeltally import settings
 from reeltally.session import configured
+from reeltally.sources.folders import UnsafeOutput
 from reeltally.sources.scratch import materialize, materialized, shared_root
-from reeltally.sources.tables import small_table
+from reeltally.sources.tables import append_new, small_table
 from reeltally.sources.text import read_numbered_lines
 from reeltally.sources.versioned import VersionedTable
 from tests.helpers import assert_same_rows, write_files
@@ -49,6 +50,8 @@ def test_a_versioned_table_applies_changes_and_compacts(spark, tmp_path):
         assert_same_rows(table.read(before=version), state.items())
     assert [path.parent.name[-1] for path in sorted(tmp_path.glob("*/_FULL"))] == ["0", "3"]
     assert [folder[-1] for folder in table.superseded()] == ["0", "1", "2"]
+    with pytest.raises(UnsafeOutput, match="moved on"):
+        table.replace(small_table(spark, [], SCHEMA), version=0)
 
 
 def test_an_unfinished_version_is_invisible_and_gets_replaced(spark, tmp_path):
@@ -61,6 +64,15 @@ def test_an_unfinished_version_is_invisible_and_gets_replaced(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
 
 
+def test_a_killed_append_is_completed_without_duplicates(spark, tmp_path):
+    rows = [(1, "a"), (2, None), (3, "c")]
+    # The state after a kill: one task's file is published, another's is finished but pending.
+    pending = "batch=0/_temporary/0/task_202401010000_0001_m_000001"
+    small_table(spark, rows[1:2], SCHEMA).write.parquet(f"{tmp_path}/batch=0")
+    small_table(spark, rows[2:], SCHEMA).write.parquet(f"{tmp_path}/{pending}")
+    assert_same_rows(append_new(small_table(spark, rows, SCHEMA), str(tmp_path), "key"), rows)
+
+
 def test_scratch_copies_lie_in_the_shared_folder(spark):
     def files(rows):
         return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
