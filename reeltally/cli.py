@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = {key: v for key, v in vars(parser.parse_args(argv)).items() if v is not None}
     action = options.pop("action")
     if action is _list_jobs:
-        _list_jobs()
+        _list_jobs(options.get("job"))
         return 0
     if action is _run_job:
         accepted = inspect.signature(all_jobs()[options["job"]]).parameters
@@ -48,10 +48,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _list_jobs() -> None:
-    """List the jobs that `run` knows."""
-    for name, job in sorted(all_jobs().items()):
-        print(f"{name:31} {_summary(job)}")
+def _list_jobs(job: str | None) -> None:
+    """List the jobs that `run` knows, or describe one of them."""
+    if job:
+        print(inspect.getdoc(all_jobs()[job]))
+        return
+    for name, function in sorted(all_jobs().items()):
+        print(f"{name:31} {_summary(function)}")
 
 
 def _run_job(
@@ -95,10 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", ingest.audit_folder, "input_dir")
     command("load-catalogue", ingest.load_catalogue_folder, "input_dir", "output_dir")
     command("load-ratings", ingest.load_ratings_folder, "input_dir", "output_dir")
-    command("jobs", _list_jobs)
 
+    names = sorted(all_jobs())
+    command("jobs", _list_jobs).add_argument("job", nargs="?", choices=names, metavar="JOB")
     run = command("run", _run_job)
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
+    run.add_argument("job", choices=names, metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR")
     run.add_argument("output_dir", metavar="OUTPUT_DIR")
     run.add_argument("--seed", type=int, help="seed for a job that draws at random")

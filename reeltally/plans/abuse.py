@@ -11,24 +11,37 @@ from reeltally.sources.tables import output_folder, read_table, replace_table
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a movie's raters suddenly multiply, as when a brigade arrives."""
+    """Spot the days on which a crowd descends on a movie.
+
+    One row per movie and UTC day with 20 or more ``n_raters`` and five times the daily average of
+    the 28 days before, whose total is ``n_before``. An extreme ``mean_rating`` and many
+    ``n_single_use`` accounts point to a brigade.
+    """
     return bursts.rating_bursts(read_valid_ratings(spark, data_dir))
 
 
 def repeat_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that rate one movie again and again within a day."""
+    """Spot scripts that keep resubmitting a rating.
+
+    One row per user and movie with five or more distinct submission times within 24 hours.
+    ``peak_24h`` is the most in any such span, first reached at ``peak_at``.
+    """
     return bursts.repeat_raters(read_valid_ratings(spark, data_dir))
 
 
 def approx_twin_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that rated nearly the same movies, and so may be one person counted twice."""
+    """Spot pairs of accounts that may belong to one person.
+
+    Both rated ten or more movies, and their sets have a ``jaccard`` similarity of at least 0.8. The
+    figures are exact, but a pair near that threshold is very occasionally missed.
+    """
     return twins.twin_accounts(read_valid_ratings(spark, data_dir))
 
 
 def detect_vote_rings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score groups of accounts that vote together, and recount the favourites without them.
+    """Uncover rings of accounts that vote together, and show what they do to the counts.
 
     Looks at the stored ratings as changed by the feed. Returns one row per ring, with the title
     it mainly targets and that title's users with and without all flagged rings. Stores the

@@ -9,33 +9,57 @@ from reeltally.sources.tables import read_table
 
 
 def title_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the catalogue to one title per movie, and show where its entries conflict."""
+    """Show the one title that all jobs use for each movie.
+
+    ``n_rows`` counts the movie's catalogue entries, and an ``n_titles`` above 1 means that they
+    disagree.
+    """
     return catalogue.title_conflicts(read_movies(spark, data_dir))
 
 
 def catalogue_display_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw catalogue entries into a display name, a release year and a list of genres."""
+    """Prepare the catalogue for display.
+
+    One row per movie: a ``display_name`` without CSV quoting or year and with its article in front,
+    the ``release_year`` if the title ends in one, and a sorted ``genre_list``.
+    """
     return catalogue.display_fields(read_movies(spark, data_dir))
 
 
 def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find movies that lack an entry, a title or ratings, and the favourites each gap hides."""
+    """List where the catalogue and the ratings fail to meet.
+
+    A movie's ``problem`` is 'unlisted', 'untitled' or 'unrated'. Its ``n_ratings`` and ``n_fans``
+    show which gaps to close first.
+    """
     return catalogue_checks.gaps(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which movies the report merges because they share a title, and what each adds."""
+    """Take apart the counts of titles that several movies share.
+
+    One row per such movie, with its own ``n_fans`` next to the title's ``n_movies`` and
+    ``n_title_fans``.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return catalogue_checks.collisions(ratings, read_movies(spark, data_dir))
 
 
 def title_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find titles whose users the report splits over a matter of case, quoting or one typo."""
+    """Pair up titles that are probably one title spelled in two ways.
+
+    The report counts them separately. ``n_edits`` is 0 if only case, quotes or outer spaces differ,
+    and 1 if a single character does as well. No such pair is missed.
+    """
     return spelling.spelling_variants(read_movies(spark, data_dir))
 
 
 def resolve_same_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group ids into films across aliases, typos and recuts, and recount favourites per film."""
+    """Merge the catalogue ids that stand for one film, and count its fans together.
+
+    One row per id in the catalogue or its edits: its ``film_id`` and ``film_title``, the film's
+    ``n_movies`` ids, and ``n_fans`` of the id and ``n_film_fans`` of the film.
+    """
     puts = entry_changes(read_table(spark, data_dir, "movie_edits")).where("not is_removed")
     entries = read_movies(spark, data_dir).unionByName(puts.select("movie_id", "title", "genres"))
     return films.resolve_films(entries, read_valid_ratings(spark, data_dir))

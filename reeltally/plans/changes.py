@@ -123,7 +123,11 @@ class StoredFavourites:
 def merge_rating_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge new ratings, revisions and withdrawals into one current rating per user and movie."""
+    """Bring the table of current ratings up to date with the feed.
+
+    Per user and movie the latest ``rated_at`` decides, then the larger ``event_id``, which is null
+    for a stored rating, and then the higher rating. A withdrawal that wins leaves no row.
+    """
     store = CurrentRatings(spark, output_folder(spark, data_dir, output_dir, "ratings"))
     if not store.table.exists():
         store.build(read_valid_ratings(spark, data_dir))
@@ -134,7 +138,11 @@ def merge_rating_feed(
 def merge_catalogue_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge additions, corrections and removals into one current catalogue row per movie."""
+    """Bring the current catalogue up to date with its edits.
+
+    Per movie the latest edit decides. A put replaces both ``title`` and ``genres`` and sets
+    ``edit_id``; a delete leaves no row.
+    """
     store = CurrentCatalogue(spark, output_folder(spark, data_dir, output_dir, "catalogue"))
     if not store.table.exists():
         store.build(read_movies(spark, data_dir))
@@ -145,7 +153,11 @@ def merge_catalogue_edits(
 def refresh_favourite_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored favourites from the feed, and show which titles gained or lost users."""
+    """Update the stored favourites and title counts from the feed, without starting over.
+
+    New ratings compete with all old ones, and a withdrawal cancels the ratings up to its own time.
+    Returns ``n_before`` and ``n_after`` for the titles whose count this run changed.
+    """
     ratings, movies = read_valid_ratings(spark, data_dir), read_movies(spark, data_dir)
     store = StoredFavourites(spark, output_folder(spark, data_dir, output_dir, "favourites"))
     if not store.title_counts.exists():
@@ -156,7 +168,11 @@ def refresh_favourite_counts(
 def feed_titles_as_of(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a dated history of titles, and label each feed event with the title of its moment."""
+    """Tell which title a user saw when they acted.
+
+    Stores a ``title_history`` and returns one row per event with a movie and a time: the ``title``
+    then in force, and the ``edit_id`` that set it, if any.
+    """
     edits = read_table(spark, data_dir, "movie_edits")
     history = replace_table(
         changes.title_history(read_movies(spark, data_dir), edits),

@@ -7,48 +7,84 @@ from reeltally.plans._inputs import read_movies, read_valid_ratings
 
 
 def favourites_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the ten most favoured movies of every genre."""
+    """Rank the favourites within each genre.
+
+    Ten places per genre by ``n_fans``, with each movie's ``share`` of the genre's fans. A movie
+    counts in full in every genre it has.
+    """
     return charts.genre_chart(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def favourite_genre_decade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the favourites down by genre and decade, with subtotals that count each user once."""
+    """Cross-tabulate the favourites by genre and decade of release.
+
+    ``n_users`` and ``n_movies`` per cell. A null genre or decade marks a subtotal, in which nobody
+    counts twice. '' stands for no genre and 'unknown' for no year in the title.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return charts.genre_decade_totals(ratings, read_movies(spark, data_dir))
 
 
 def favourite_yearly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each year's twenty most favoured movies and where they stood the year before."""
+    """Rank the favourites of each year, going by that year's ratings alone.
+
+    Twenty places per ``chart_year`` by ``n_fans``. ``previous_place`` is the movie's place a year
+    earlier, even outside the twenty, or null if it had no fans then.
+    """
     return charts.yearly_chart(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def favourite_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cult movies by the share of their raters who make them their favourite."""
+    """Measure how well each favoured movie turns raters into fans.
+
+    ``share`` is ``n_fans`` over ``n_raters``. Rank by ``share_floor``, the lower end of its 95%
+    interval, to find cult movies without rewarding tiny audiences.
+    """
     return charts.conversion(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def weighted_top_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the hundred best-rated movies, pulling those with few votes towards the average."""
+    """Rank the top hundred movies by a damped mean rating.
+
+    Each user has one vote per movie: their latest rating from 0.5 to 5. The ``score`` mixes in 25
+    average votes, so that a few enthusiasts cannot top the chart.
+    """
     return charts.weighted_chart(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def favourite_genre_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the genre that each user likes most, and how far it dominates their taste."""
+    """Find each user's leading genre among the movies they like.
+
+    ``share`` is the part of their ``n_liked`` movies that bear it, and ``n_genres`` shows how
+    varied those are. Movies without a genre are ignored.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return charts.favourite_genres(ratings, read_movies(spark, data_dir))
 
 
 def favourite_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the twenty most favoured movies two at a time, among the users who rated both."""
+    """Let the twenty leading favourites meet each other, one against one.
+
+    One row per two of them, ``movie_a`` < ``movie_b``, counting the users who rated the one higher,
+    the other higher or both alike. Popularity itself earns nothing here.
+    """
     return elections.head_to_head(read_valid_ratings(spark, data_dir))
 
 
 def favourite_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elect an overall favourite by instant runoff, so users whose movie leaves still count."""
+    """Hold an instant runoff among the ten leading favourites.
+
+    In each ``round_no`` every user votes for the remaining movie they rated best, and the movie
+    with the fewest ``n_votes`` is ``eliminated``, the larger id in a tie, until one is left.
+    """
     return elections.instant_runoff(read_valid_ratings(spark, data_dir))
 
 
 def covering_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose ten movies, one at a time, so that as many users as possible like one of them."""
+    """Assemble ten movies with something for as many users as possible.
+
+    Each ``place`` goes to the movie that wins the most ``n_new_users``, who like none chosen before
+    it; ``n_covered`` is the running total. The list ends early if nobody is left to win.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return elections.covering_lineup(ratings, read_movies(spark, data_dir))

@@ -9,7 +9,11 @@ from reeltally.sources.tables import output_folder, replace_table
 
 
 def approx_top_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the counts of the titles that two users in a thousand or more favour."""
+    """Get the head of the title counts from a sketch of fixed size.
+
+    Returns ``est_users`` for every title with at least 0.2% of the fans and for none under 0.1%. An
+    estimate is within 0.1% of all fans.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return estimates.frequent_favourites(ratings, read_movies(spark, data_dir))
 
@@ -32,11 +36,18 @@ def approx_genre_audience(
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the long tails of user activity, movie popularity and favourites by percentiles."""
+    """Show how unevenly ratings and fans are spread over users and movies.
+
+    One row per ``metric`` and ``pct`` of 25, 50, 75, 90, 95 and 99, with the exact ``n_values`` and
+    an ``est_value`` whose rank is within 0.01%.
+    """
     return estimates.activity_percentiles(read_valid_ratings(spark, data_dir))
 
 
 def sampled_favourite_counts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Preview the title counts from a repeatable tenth of the users."""
+    """Estimate the title counts from one user in ten, for a quick look.
+
+    ``est_users`` is ten times ``n_sampled``. A seed always draws the same users.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return estimates.sampled_title_counts(ratings, read_movies(spark, data_dir), seed=seed)

@@ -9,7 +9,11 @@ from reeltally.sources.tables import output_folder, replace_table
 
 
 def favourite_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which titles are the favourite of how many users, the smallest count first."""
+    """Answer the report's question from the stored tables, without writing a file.
+
+    One row per count, ascending: ``n_users``, and the ``titles`` that exactly so many users favour,
+    sorted and joined by spaces.
+    """
     return favourites.report_rows(favourite_counts(spark, data_dir)).orderBy("n_users")
 
 
@@ -20,7 +24,11 @@ def favourite_histogram_any(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favourite_counts(spark: SparkSession, data_dir: str, positive_only: bool = True) -> DataFrame:
-    """Count the users who favour each title. Users without a titled favourite count for ''."""
+    """Count the users per favourite title.
+
+    One row per title text. Users without a favourite, or whose favourite has no title, count for
+    '', so ``n_users`` adds up to all users.
+    """
     picks = favourites.pick_favourites(read_identified_ratings(spark, data_dir), positive_only)
     return favourites.count_titles(picks, read_movies(spark, data_dir))
 
@@ -36,14 +44,22 @@ def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_favoured_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the title that most users favour, or all that tie for it."""
+    """Name the winner: the title with the most users.
+
+    Returns ``title`` and ``n_users``, in several rows if there is a tie. The empty title cannot
+    win.
+    """
     return favourites.leading_titles(favourite_counts(spark, data_dir))
 
 
 def favourite_per_user(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, positive_only: bool = True
 ) -> DataFrame:
-    """Store one repeatable favourite for every user: their highest rating, then the smallest id."""
+    """Store each user's favourite, chosen the same way on every run.
+
+    One row per user with ``movie_id``, ``title`` and ``rating``. A user with no rating above zero
+    has nulls and the empty title.
+    """
     picks = favourites.pick_favourites(read_identified_ratings(spark, data_dir), positive_only)
     titled = with_titles(picks, read_movies(spark, data_dir))
     return replace_table(
@@ -60,28 +76,48 @@ def favourite_per_user_any(
 
 
 def favourite_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain, user by user, why the reports with and without a rating floor disagree."""
+    """List the users who account for the difference that the rating floor makes.
+
+    ``outcome`` says what becomes of each without the floor: 'retitled', with the movie they would
+    then pick, or 'dropped'.
+    """
     ratings = read_identified_ratings(spark, data_dir)
     return favourites.floor_effects(ratings, read_movies(spark, data_dir))
 
 
 def favourite_tie_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each title's count depends on the way ties are broken."""
+    """Measure how much of each title's count is owed to the tie-break.
+
+    ``n_least`` and ``n_most`` are the title's users if it lost or won every tie, ``n_chosen`` under
+    the usual rule, and ``n_expected`` if ties were drawn by lot.
+    """
     return ties.tie_bounds(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def favourite_random_pick(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw each user's favourite by lot among their best movies, so low ids gain nothing."""
+    """Break each user's tie by lot instead of by the smallest id.
+
+    One row per user with a rating above zero: the drawn ``movie_id``, its ``rating``, and
+    ``n_tied``, the movies it was drawn from. A seed always gives the same picks.
+    """
     return ties.pick_at_random(read_valid_ratings(spark, data_dir), seed)
 
 
 def user_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each user's five best-rated movies with their titles."""
+    """Look past the single favourite to each user's top five.
+
+    Up to five rows per user, with ``place`` from 1 by their highest rating of each movie and then
+    by id. Only ratings above zero count.
+    """
     return favourites.top_movies(read_valid_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
 def favourite_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record how each user's favourite changed, so that it can be looked up for any moment."""
+    """Keep a dated history of favourites, for questions about any past moment.
+
+    One row per user and period from ``valid_from`` to ``valid_to``, null while it lasts, with its
+    ``movie_id`` and the ``previous_movie_id``. Undated ratings are ignored.
+    """
     return history.favourite_periods(read_valid_ratings(spark, data_dir))
 
 

@@ -49,19 +49,32 @@ def read_key_value_folders(spark: SparkSession, input_dirs: Sequence[str]) -> Da
 
 
 def load_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the delivered catalogue into a typed table, keeping commas and quotes in titles."""
+    """Store a delivery's catalogue lines as a typed table.
+
+    One row per line with a numeric id: ``file_name``, ``line_no``, ``movie_id``, and ``title`` and
+    ``genres`` exactly as sent. Repeated ids stay; see ``title_per_movie``.
+    """
     output_dir = output_folder(spark, data_dir, output_dir, "load")
     return load_catalogue_lines(read_table(spark, data_dir, "input_lines"), output_dir)
 
 
 def load_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the delivered ratings into a typed table, setting bad lines aside."""
+    """Store a delivery's rating lines as a typed table.
+
+    One row per line with two numeric ids: ``file_name``, ``line_no``, ``user_id``, ``movie_id``,
+    and ``rating`` and ``rated_at``, each null if unreadable.
+    """
     output_dir = output_folder(spark, data_dir, output_dir, "load")
     return load_rating_lines(read_table(spark, data_dir, "input_lines"), output_dir)
 
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a delivery before a run: how each file is routed and what is wrong in it."""
+    """Count what is wrong in each file of a delivery, before anything is run on it.
+
+    A line counts once, under its first fault: ``n_short``, ``n_headers``, ``n_bad_ids``,
+    ``n_bad_values`` (an empty title or an invalid rating), or else ``n_good``. ``passes_strict``
+    says whether a strict report would accept the file.
+    """
     return delivery.audit(read_table(spark, data_dir, "input_lines"))
 
 
@@ -91,7 +104,11 @@ def scan_key_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_key_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tab-separated files of several folders as one dataset, keeping duplicates."""
+    """Merge the tab-separated files of several folders into one table of keys and values.
+
+    One row per line, blank and repeated ones too: ``folder``, ``line_key`` before the first tab and
+    ``line_value`` after it.
+    """
     lines = read_table(spark, data_dir, "pick_lines")
     return delivery.key_values(lines.select("folder", "line_text"))
 
@@ -104,7 +121,11 @@ def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every rating that cannot be read as a number, for repair at the source."""
+    """Store the ratings whose text is no number, so that their senders can be told.
+
+    The rows are unchanged but for a ``reason``: 'missing' for null or blank text, else
+    'not_a_number'.
+    """
     rejects = ratings.rejected_ratings(read_table(spark, data_dir, "ratings"))
     return replace_table(rejects, output_folder(spark, data_dir, output_dir, "rejects"))
 

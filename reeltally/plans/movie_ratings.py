@@ -10,7 +10,11 @@ from reeltally.sources.tables import output_folder, read_table, replace_table
 
 
 def join_ratings_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach its title to every rating, without losing or multiplying any."""
+    """Put a title on each stored rating.
+
+    Exactly one row per rating, even one with a null id or no number. A movie that the catalogue
+    does not name gets the empty title.
+    """
     ratings = parse_ratings(read_table(spark, data_dir, "ratings"))
     titled = with_titles(ratings, read_movies(spark, data_dir))
     return titled.select("user_id", "movie_id", "title", "rating")
@@ -24,18 +28,30 @@ def collect_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def cogroup_movie_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each movie with its title and all its ratings, keeping unrated and unlisted movies."""
+    """Store the ratings by movie, as titled lists.
+
+    ``pairs`` of user and rating are sorted and cut into chunks of 5,000, numbered by ``chunk_no``.
+    An unrated movie has one empty chunk, and an unlisted one the empty title.
+    """
     ratings = read_identified_ratings(spark, data_dir)
     lists = movie_ratings.cogroup(ratings, read_movies(spark, data_dir))
     return replace_table(lists, output_folder(spark, data_dir, output_dir, "movie-ratings"))
 
 
 def explode_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the archived per-movie rating lists into one titled row per rating."""
+    """Flatten the archived rating lists.
+
+    One row per entry that has a user and rating text, with its list's movie and title. ``rating``
+    is null if the text is no number.
+    """
     return parse_ratings(movie_ratings.explode_lists(read_table(spark, data_dir, "rating_lists")))
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every movie's ratings: volume, audience, mean, spread and exact median."""
+    """Describe how each movie was rated.
+
+    One row per rated movie: its numbers of ratings and raters, the mean, sample deviation and exact
+    median of all its valid ratings, repeats included, and their first and last time.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return movie_ratings.summarise(ratings, read_movies(spark, data_dir))

@@ -134,7 +134,11 @@ def publish(title_counts: DataFrame, problems: DataFrame, output_dir: str) -> Da
 def favourite_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report which titles are the favourite of how many users, for the delivered files."""
+    """Write the favourites report for a delivery.
+
+    Returns the report's lines as ``n_users`` and ``titles``. Lines with too few fields are
+    quarantined rather than failing the run.
+    """
     output_dir = output_folder(spark, data_dir, output_dir, "report")
     return report_from_lines(read_table(spark, data_dir, "input_lines"), output_dir)
 
@@ -142,7 +146,11 @@ def favourite_report(
 def favourite_report_any(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report on the delivered files with no rating floor, saving the stages beside the report."""
+    """Write the report for a delivery, letting any valid rating make a favourite.
+
+    A user whose best rating is zero or negative counts for that movie's title, and a user without a
+    valid rating is left out. Writes the ``report`` and, beside it, its ``stages``.
+    """
     folder = output_folder(spark, data_dir, output_dir, "report")
     lines = read_table(spark, data_dir, "input_lines")
     return report_from_lines(lines, f"{folder}/report", f"{folder}/stages", positive_only=False)
@@ -151,7 +159,11 @@ def favourite_report_any(
 def favourite_report_staged(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report on the delivered files stage by stage, and return the lines of the written file."""
+    """Write the report for a delivery, keeping each intermediate table for inspection.
+
+    Writes ``stages`` and ``report``, and returns the report as read back from its file: ``line_no``
+    from 1 and ``line_text``.
+    """
     folder = output_folder(spark, data_dir, output_dir, "report")
     lines = read_table(spark, data_dir, "input_lines")
     report_from_lines(lines, f"{folder}/report", f"{folder}/stages")
@@ -162,7 +174,11 @@ def favourite_report_staged(
 def favourite_report_from_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report on the archived per-movie rating lists, without the files they came from."""
+    """Write the report for archived rating lists, whose source files are gone.
+
+    Each list supplies its own title. Between equal ratings the smaller movie id wins, a missing id
+    last, and then the smaller title.
+    """
     output_dir = output_folder(spark, data_dir, output_dir, "report")
     return report_from_list_folder(spark, f"{data_dir}/rating_lists.parquet", output_dir)
 
@@ -170,7 +186,11 @@ def favourite_report_from_lists(
 def favourite_report_from_picks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Combine the picks that several sites made for their own users into one report."""
+    """Write one report from the picks that other sites made for their own users.
+
+    Every ``user<TAB>title`` line is a vote, even a repeated one, since the sites' user names cannot
+    be compared. Lines without a tab are quarantined.
+    """
     output_dir = output_folder(spark, data_dir, output_dir, "report")
     return report_from_pick_lines(read_table(spark, data_dir, "pick_lines"), output_dir)
 

@@ -100,7 +100,11 @@ class TrendingMovies(StreamJob):
 def stream_daily_movie_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep daily rating figures per movie, closed to ratings that arrive over two days late."""
+    """Maintain each movie's number and mean of ratings per UTC day.
+
+    A rating that is received over 48 hours after it was given no longer changes ``n_ratings`` or
+    ``mean_rating``, and counts in ``n_late`` instead.
+    """
     job = DailyMovieRatings(spark, output_folder(spark, data_dir, output_dir, "daily"))
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)
 
@@ -108,7 +112,11 @@ def stream_daily_movie_ratings(
 def stream_trending_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a rolling seven-day chart of the ten movies that most users liked."""
+    """Maintain a top ten for every run of seven UTC days.
+
+    Movies are placed by ``n_users``, the distinct users who gave them four stars or more in the
+    week from ``window_start``. Withdrawals change nothing.
+    """
     folder = output_folder(spark, data_dir, output_dir, "trending")
     job = TrendingMovies(spark, folder, read_table(spark, data_dir, "movies"))
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)

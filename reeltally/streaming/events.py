@@ -92,7 +92,11 @@ class QuickWithdrawals(StreamJob):
 def stream_feed_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Take in the rating feed exactly once: drop redeliveries, validate and attach titles."""
+    """Store every feed event once, sorted into sound and unsound ones.
+
+    Returns both kinds, with the parsed ``rating``, the ``title`` and a ``verdict``: 'ok',
+    'bad_kind', 'no_id', 'no_time' or 'bad_rating'.
+    """
     folder = output_folder(spark, data_dir, output_dir, "intake")
     job = FeedIntake(spark, folder, read_table(spark, data_dir, "movies"))
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)
@@ -101,7 +105,11 @@ def stream_feed_intake(
 def stream_quick_withdrawals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Match live ratings with withdrawals within the hour, to spot slips and vote probing."""
+    """Catch ratings that are taken back within an hour, whether slips or probes.
+
+    One row per rating and withdrawal of the same user and movie, with both event ids and both
+    times. Either may arrive first.
+    """
     job = QuickWithdrawals(spark, output_folder(spark, data_dir, output_dir, "withdrawals"))
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)
 

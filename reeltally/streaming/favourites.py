@@ -94,7 +94,11 @@ class SessionFavourites(StreamJob):
 def stream_current_favourites(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track every user's favourite live, falling back when a rating is lowered or withdrawn."""
+    """Follow each user's favourite as they give, revise and withdraw ratings.
+
+    Only a user's latest event for a movie counts. One row per user: ``n_standing`` ratings, and the
+    ``movie_id`` and ``rating`` of the best one above zero, or nulls.
+    """
     job = CurrentFavourites(spark, output_folder(spark, data_dir, output_dir, "live-favourites"))
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)
 
@@ -102,7 +106,11 @@ def stream_current_favourites(
 def stream_session_favourites(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Group each user's live ratings into sittings, and name the best movie of each."""
+    """Cut each user's live ratings into sittings, ended by a pause of over 30 minutes.
+
+    One row per sitting: ``started_at``, ``ended_at``, ``n_ratings``, and the ``movie_id`` and
+    ``rating`` of its best rating above zero, or nulls.
+    """
     job = SessionFavourites(spark, output_folder(spark, data_dir, output_dir, "sessions"))
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)
 

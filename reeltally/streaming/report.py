@@ -64,6 +64,9 @@ def watch_folder(
 def stream_favourite_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the favourites report current while delivered lines keep arriving."""
+    """Republish the favourites report whenever more of a delivery arrives.
+
+    Ends with the same rows as ``favourite_report``, in whatever order the lines came.
+    """
     job = LiveReport(spark, output_folder(spark, data_dir, output_dir, "live-report"))
     return job.run(stream_table(spark, data_dir, "input_lines"), every)
