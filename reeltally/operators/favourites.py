@@ -1,4 +1,4 @@
-"""Pick each user's favourite movie, count the picks per title and group the titles by count.
+"""Pick each user's favourite movie and count the picks per title.
 
 The picks are made before titles are attached, and counted per movie before that too. The ratings
 are therefore shuffled once, already reduced to one row per user and task, and the join with the
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import titled_movies, with_titles
-from reeltally.operators.ordered import collect_in_chunks, top_per_group
+from reeltally.operators.ordered import top_per_group
 from reeltally.operators.ratings import count_by, highest_ratings, positive
 
 
@@ -69,21 +69,6 @@ def sum_by_title(counts: DataFrame) -> DataFrame:
     return counts.groupBy("title").agg(F.sum("n_users").alias("n_users"))
 
 
-def report_rows(title_counts: DataFrame) -> DataFrame:
-    """One row per count, with the ``titles`` that have it in ascending order, joined by spaces.
-
-    A row is one line of the report and has to fit in memory. For a catalogue where it would not,
-    use ``title_lists``.
-    """
-    joined = F.array_join(F.sort_array(F.collect_list("title")), " ")
-    return title_counts.groupBy("n_users").agg(joined.alias("titles"))
-
-
-def title_lists(title_counts: DataFrame, chunk_size: int = 1_000) -> DataFrame:
-    """The titles that have each count, ascending, in lists of bounded length."""
-    return collect_in_chunks(title_counts, "titles", ["title"], ["n_users"], chunk_size)
-
-
 def leading_titles(title_counts: DataFrame) -> DataFrame:
     """The titles with the highest count, leaving out '', which only stands for missing data."""
     named = title_counts.where(F.col("title") != "")

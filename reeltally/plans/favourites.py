@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators import favourites, history, ties
+from reeltally.operators import favourites, history, report, ties
 from reeltally.operators.catalogue import with_titles
 from reeltally.plans._inputs import read_identified_ratings, read_movies, read_valid_ratings
+from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import output_folder, replace_table
 
 
@@ -14,13 +15,13 @@ def favourite_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per count, ascending: ``n_users``, and the ``titles`` that exactly so many users favour,
     sorted and joined by spaces.
     """
-    return favourites.report_rows(favourite_counts(spark, data_dir)).orderBy("n_users")
+    return report.build_report(materialize(favourite_counts(spark, data_dir))).rows
 
 
 def favourite_histogram_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titles per count when zero and negative ratings can make a favourite too."""
     title_counts = favourite_counts(spark, data_dir, positive_only=False)
-    return favourites.report_rows(title_counts).orderBy("n_users")
+    return report.build_report(materialize(title_counts)).rows
 
 
 def favourite_counts(spark: SparkSession, data_dir: str, positive_only: bool = True) -> DataFrame:
@@ -35,7 +36,7 @@ def favourite_counts(spark: SparkSession, data_dir: str, positive_only: bool = T
 
 def titles_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the titles by count in bounded lists, for catalogues too large for one line a count."""
-    return favourites.title_lists(favourite_counts(spark, data_dir))
+    return report.title_lists(favourite_counts(spark, data_dir))
 
 
 def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:

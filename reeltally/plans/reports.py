@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.titles import or_empty
 from reeltally.operators import delivery
-from reeltally.operators.favourites import count_titles, pick_favourites, report_rows
+from reeltally.operators.favourites import count_titles, pick_favourites
 from reeltally.operators.joins import union_labelled
 from reeltally.operators.movie_ratings import explode_lists, full_join
 from reeltally.operators.ratings import count_by, parse_ratings, rejected_ratings
+from reeltally.operators.report import build_report
 from reeltally.plans._inputs import read_identified_ratings, read_movies
 from reeltally.plans.favourites import favourite_counts
 from reeltally.sources.folders import require_apart
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import SCHEMAS, output_folder, read_table, replace_table
-from reeltally.sources.text import read_lines, read_numbered_lines, write_report
+from reeltally.sources.text import read_lines, read_report, write_report
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ def report_from_lines(
     movies = delivery.catalogue_fields(lines)
     ratings = parse_ratings(delivery.rating_fields(lines))
     if stage_dir is None:
-        title_counts = count_titles(pick_favourites(ratings, positive_only), movies)
+        title_counts = materialize(count_titles(pick_favourites(ratings, positive_only), movies))
     else:
         require_apart(lines.sparkSession, output_dir, [stage_dir])
         title_counts = save_stages(ratings, movies, stage_dir, positive_only)["title_counts"]
@@ -83,7 +84,7 @@ def report_from_list_folder(spark: SparkSession, lists_dir: str, output_dir: str
     ratings = parse_ratings(entries).withColumn("lacks_id", F.col("movie_id").isNull())
     picks = pick_favourites(ratings, tie_break=["lacks_id", "movie_id", "title"])
     title_counts = count_by(picks.withColumn("title", or_empty("title")), "title", "n_users")
-    return publish(title_counts, rejected_ratings(entries), output_dir)
+    return publish(materialize(title_counts), rejected_ratings(entries), output_dir)
 
 
 def report_from_pick_folders(
@@ -97,7 +98,7 @@ def report_from_pick_folders(
 def report_from_pick_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the report in which every line with a tab is one vote, and return its rows."""
     title_counts = count_by(delivery.picked_titles(lines), "title", "n_users")
-    return publish(title_counts, delivery.lines_without_pick(lines), output_dir)
+    return publish(materialize(title_counts), delivery.lines_without_pick(lines), output_dir)
 
 
 def save_stages(
@@ -122,13 +123,13 @@ def save_stages(
 def publish(title_counts: DataFrame, problems: DataFrame, output_dir: str) -> DataFrame:
     """Replace the output folder with a report and its problems, and return the report's rows.
 
-    The report is computed in full first, so a run that fails on its input keeps the last report.
+    The counts come already stored, so a run that fails on its input keeps the last report.
     """
-    report = materialize(report_rows(title_counts))
-    write_report(report, output_dir)
+    report = build_report(title_counts)
+    write_report(report.rows, output_dir, single_file=report.is_small)
     if n_problems := replace_table(problems, f"{output_dir}/{PROBLEMS}").count():
         log.warning("%d input rows need attention; see %s/%s", n_problems, output_dir, PROBLEMS)
-    return report.orderBy("n_users")
+    return report.rows
 
 
 def favourite_report(
@@ -167,8 +168,7 @@ def favourite_report_staged(
     folder = output_folder(spark, data_dir, output_dir, "report")
     lines = read_table(spark, data_dir, "input_lines")
     report_from_lines(lines, f"{folder}/report", f"{folder}/stages")
-    written = read_numbered_lines(spark, [f"{folder}/report"], line_end="\n")
-    return written.select("line_no", "line_text").orderBy("line_no")
+    return read_report(spark, f"{folder}/report").orderBy("line_no")
 
 
 def favourite_report_from_lists(
@@ -200,9 +200,9 @@ def sink_key_value_text(
 ) -> DataFrame:
     """Write the report file for the stored tables, and read it back as keys and values."""
     output_dir = output_folder(spark, data_dir, output_dir, "report")
-    write_report(report_rows(favourite_counts(spark, data_dir)), output_dir)
-    written = read_numbered_lines(spark, [output_dir], line_end="\n")
-    return delivery.key_values(written).select("line_no", "line_key", "line_value")
+    invalid = rejected_ratings(read_table(spark, data_dir, "ratings"))
+    publish(materialize(favourite_counts(spark, data_dir)), invalid, output_dir)
+    return delivery.key_values(read_report(spark, output_dir))
 
 
 def sink_stage_tables(

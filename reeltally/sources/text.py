@@ -11,9 +11,6 @@ from reeltally.sources.scratch import materialize
 
 REPORT_FILE = "part-00000.txt"
 
-# A split of 128 MB needs one small row, so this many cover 250 TB of text.
-_MAX_BROADCAST_SPLITS = 2_000_000
-
 
 def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Read every file below the folders as ``folder, file_name, line_text``, keeping repeats."""
@@ -26,51 +23,59 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reader.text(folder, recursiveFileLookup=True).select(*_line_columns())
 
 
-def read_numbered_lines(
-    spark: SparkSession, folders: Sequence[str], line_end: str | None = None
-) -> DataFrame:
-    """Read like ``read_lines`` and add ``line_no``, each line's position in its file from 1.
+def read_numbered_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Read like ``read_lines`` and add ``line_no``, each line's position in its file from 1."""
+    return _numbered(_scan(spark, folders), within="path")
+
+
+def write_report(rows: DataFrame, output_dir: str, single_file: bool) -> None:
+    """Replace a folder with the ``count<TAB>titles`` lines of a report's ordered rows.
+
+    A ``single_file``, named ``REPORT_FILE``, takes a single task, so ask for it only once the size
+    is known. Otherwise the lines go to numbered part files that continue each other.
+    """
+    require_replaceable(rows.sparkSession, output_dir)
+    if single_file:
+        rows = rows.repartition(1).sortWithinPartitions("n_users")
+    lines = rows.select(F.concat_ws("\t", "n_users", "titles"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(output_dir, "none")
+    if single_file:
+        folder = Folder(rows.sparkSession, output_dir)
+        (written,) = [name for name in folder.names() if name.startswith("part-")]
+        folder.rename(written, REPORT_FILE)
+
+
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a written report back as ``line_text`` with a ``line_no`` that runs across its files."""
+    return _numbered(_scan(spark, [folder], "\n"), within="folder").select("line_no", "line_text")
+
+
+def _numbered(scan: DataFrame, within: str) -> DataFrame:
+    """Number the lines from 1 within each file's ``path``, or within each ``folder``.
 
     A large file is still read by many tasks, and its lines are never sorted: each split learns
     where it begins from the line counts of the splits before it. The files are scanned only once,
     because Spark may split them differently after the cluster has grown or shrunk.
     """
     lines = materialize(
-        _scan(spark, folders, line_end).select(
+        scan.select(
             *_line_columns(),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    so_far = Window.partitionBy("path").orderBy("split")
+    so_far = Window.partitionBy(within).orderBy("path", "split")
     splits = materialize(
-        lines.groupBy("path", "split")
+        lines.groupBy("folder", "path", "split")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
         .select("path", "split", (F.sum("n_lines").over(so_far) - F.col("last")).alias("shift"))
     )
-    if splits.count() <= _MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     return lines.join(splits, ["path", "split"]).select(
         "folder", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
-def write_report(report: DataFrame, output_dir: str) -> None:
-    """Replace a folder with ``REPORT_FILE``: ``count<TAB>titles`` lines, counts ascending.
-
-    One file needs one task. It sees a line per distinct count, and n users allow fewer than
-    ``sqrt(2n)`` of those; ratings and users never pass through it.
-    """
-    require_replaceable(report.sparkSession, output_dir)
-    ordered = report.repartition(1).sortWithinPartitions("n_users")
-    lines = ordered.select(F.concat_ws("\t", "n_users", "titles"))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(output_dir, "none")
-    folder = Folder(report.sparkSession, output_dir)
-    (written,) = [name for name in folder.names() if name.startswith("part-")]
-    folder.rename(written, REPORT_FILE)
-
-
 def _scan(spark: SparkSession, folders: Sequence[str], line_end: str | None = None) -> DataFrame:
     return spark.read.text(list(folders), lineSep=line_end, recursiveFileLookup=True)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.titles import smallest_text
 from reeltally.operators import delivery
-from reeltally.operators.favourites import pick_favourites, report_rows, sum_by_title
+from reeltally.operators.favourites import pick_favourites, sum_by_title
 from reeltally.operators.ratings import parse_ratings
+from reeltally.operators.report import Report, build_report
 from reeltally.sources.folders import require_apart
 from reeltally.sources.scratch import materialized
 from reeltally.sources.tables import append_batch, output_folder, stream_table
@@ -46,11 +47,14 @@ class LiveReport(StreamJob):
                 .agg(smallest_text("title").alias("title"), F.sum("n_users").alias("n_users"))
             )
             self.tallies.replace(tallies, version=batch_id)
-        write_report(self.result(), f"{self.folder}/report")
+        report = self._report()
+        write_report(report.rows, f"{self.folder}/report", single_file=report.is_small)
 
     def result(self) -> DataFrame:
-        favoured = self.tallies.read().where(F.col("n_users") > 0)
-        return report_rows(sum_by_title(favoured)).orderBy("n_users")
+        return self._report().rows
+
+    def _report(self) -> Report:
+        return build_report(sum_by_title(self.tallies.read().where(F.col("n_users") > 0)))
 
 
 def watch_folder(

@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 
 import reeltally
+from reeltally import settings
 from reeltally.cli import main
 from reeltally.plans import favourites, ingest, reports
+from reeltally.session import configured
+from reeltally.sources.text import read_report
 from tests.brute_force import grouped
 from tests.helpers import (
     assert_matches_sql,
@@ -116,6 +119,24 @@ def test_ids_are_text_and_counts_are_numbers(tmp_path):
     assert report_text(tmp_path / "out") == "2\t\n10\tTen\n"
 
 
+def test_a_report_too_large_for_one_task_continues_over_lines_and_files(spark, tmp_path):
+    files = {
+        "movies.csv": "".join(f"{movie},{movie:04},\n" for movie in range(2501)),
+        "ratings.csv": "".join(f"{user},{min(user, 2500)},5.0\n" for user in range(2510)),
+    }
+    inbox, output = write_files(tmp_path / "in", files), tmp_path / "out"
+    conf = {settings.REPORT_BYTES.key: 999, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, conf):
+        reports.report_from_folder(spark, inbox, str(output))
+
+    titles = [f"{movie:04}" for movie in range(2500)]
+    expected = ["1\t" + " ".join(titles[at : at + 1000]) for at in (0, 1000, 2000)] + ["10\t2500"]
+    parts = sorted(output.glob("part-*"))
+    assert len(parts) > 1
+    assert "".join(part.read_text() for part in parts).splitlines() == expected
+    assert_same_rows(read_report(spark, str(output)), enumerate(expected, 1))
+
+
 @pytest.mark.parametrize(
     "name, line", [("more_movies.csv", "8,No Genres"), ("more.csv", "1,2"), ("more.csv", "")]
 )

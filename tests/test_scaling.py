@@ -48,8 +48,8 @@ def busiest_share(rows, *used_columns):
     return max(tasks["task"].value_counts().field("counts").to_pylist()) / len(tasks)
 
 
-def test_the_flagship_reduces_before_it_shuffles_and_joins(spark, sample, plan_of):
-    plan = plan_of(all_jobs()["favourite_histogram"](spark, sample))
+def test_counting_reduces_before_it_shuffles_and_joins(spark, sample, plan_of):
+    plan = plan_of(all_jobs()["favourite_counts"](spark, sample))
     assert not re.search("SinglePartition|Python|Arrow|NestedLoop|Cartesian|rated_at|genres", plan)
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id)]" in plan
     assert re.search(r"(?s)Join.*partial_count.*hashpartitioning\(user_id.*partial_min", plan)
