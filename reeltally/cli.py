@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if action is _run_job:
         accepted = inspect.signature(all_jobs()[options["job"]]).parameters
-        for option in {"seed", "every"} & (options.keys() - accepted.keys()):
+        for option in {"seed", "every", "strict"} & (options.keys() - accepted.keys()):
             parser.error(f"{options['job']} takes no --{option}")
         if options["tables_only"] and "output_dir" not in accepted:
             parser.error(f"{options['job']} keeps no tables of its own")
@@ -85,7 +85,6 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", reports.report_from_folder, "input_dir", "output_dir")
     report.add_argument("--stage-dir", help="also save every intermediate result here")
-    report.add_argument("--strict", action="store_true", help="fail on a line with too few fields")
     report.add_argument(
         "--any-rating",
         dest="positive_only",
@@ -107,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir", metavar="OUTPUT_DIR")
     run.add_argument("--seed", type=int, help="seed for a job that draws at random")
     run.add_argument("--tables-only", action="store_true", help="do not copy out the result")
+    for reporting in (report, run):
+        reporting.add_argument(
+            "--strict", action="store_true", default=None, help="fail on a line with too few fields"
+        )
     for streaming in (watch, run):
         streaming.add_argument("--every", help="keep a stream running, such as every '5 minutes'")
     return parser

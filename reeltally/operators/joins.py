@@ -1,12 +1,13 @@
 """Combine tables and distribute their rows."""
 
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import SHUFFLE_PARTITIONS
+from reeltally.session import SHUFFLE_PARTITIONS, splits_hot_keys
 
 
 def lookup(
@@ -18,9 +19,10 @@ def lookup(
     as many tasks as their size calls for. It only does the latter when both sides arrive straight
     from a shuffle and nothing downstream relies on the join's partitioning. A plain join against
     an aggregate on the same key meets neither condition and leaves the hot key in one task. A
-    null-safe comparison partitions on expressions of its own, and so meets both. The session
-    needs ``session.SKEW_SETTINGS``.
+    null-safe comparison partitions on expressions of its own, and so meets both.
     """
+    if not splits_hot_keys(rows.sparkSession):
+        warnings.warn("hot keys will not be split; see session.SKEW_SETTINGS", stacklevel=1)
     aliases = {key: f"_detail_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(details.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

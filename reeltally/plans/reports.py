@@ -133,7 +133,7 @@ def publish(title_counts: DataFrame, problems: DataFrame, output_dir: str) -> Da
 
 
 def favourite_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the favourites report for a delivery.
 
@@ -141,11 +141,11 @@ def favourite_report(
     quarantined rather than failing the run.
     """
     output_dir = output_folder(spark, data_dir, output_dir, "report")
-    return report_from_lines(read_table(spark, data_dir, "input_lines"), output_dir)
+    return report_from_lines(read_table(spark, data_dir, "input_lines"), output_dir, strict=strict)
 
 
 def favourite_report_any(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the report for a delivery, letting any valid rating make a favourite.
 
@@ -154,11 +154,13 @@ def favourite_report_any(
     """
     folder = output_folder(spark, data_dir, output_dir, "report")
     lines = read_table(spark, data_dir, "input_lines")
-    return report_from_lines(lines, f"{folder}/report", f"{folder}/stages", positive_only=False)
+    return report_from_lines(
+        lines, f"{folder}/report", f"{folder}/stages", positive_only=False, strict=strict
+    )
 
 
 def favourite_report_staged(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the report for a delivery, keeping each intermediate table for inspection.
 
@@ -167,7 +169,7 @@ def favourite_report_staged(
     """
     folder = output_folder(spark, data_dir, output_dir, "report")
     lines = read_table(spark, data_dir, "input_lines")
-    report_from_lines(lines, f"{folder}/report", f"{folder}/stages")
+    report_from_lines(lines, f"{folder}/report", f"{folder}/stages", strict=strict)
     return read_report(spark, f"{folder}/report").orderBy("line_no")
 
 

@@ -10,11 +10,10 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # What Spark needs to split the hot keys of a join. Above 2,000 shuffle partitions it averages the
 # sizes of shuffle blocks, and would miss a hot key, unless told to record the unusually large ones.
-SKEW_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
-}
+_EXACTLY_SIZED_PARTITIONS = 2_000
+_LARGE_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+_SKEW_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+SKEW_SETTINGS = dict.fromkeys(_SKEW_SWITCHES, "true") | {_LARGE_BLOCK_FACTOR: "5"}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,6 +22,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether the session is set up to notice and split the hot keys of a join."""
+    if any(spark.conf.get(switch).lower() != "true" for switch in _SKEW_SWITCHES):
+        return False
+    is_narrow = int(spark.conf.get(SHUFFLE_PARTITIONS)) <= _EXACTLY_SIZED_PARTITIONS
+    return is_narrow or float(spark.conf.get(_LARGE_BLOCK_FACTOR, "0")) > 0
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs inside a single process rather than on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

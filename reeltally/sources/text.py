@@ -13,7 +13,10 @@ REPORT_FILE = "part-00000.txt"
 
 
 def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Read every file below the folders as ``folder, file_name, line_text``, keeping repeats."""
+    """Read every file below the folders as ``folder, file_name, line_text``, keeping repeats.
+
+    Bytes that are not UTF-8 become U+FFFD.
+    """
     return _scan(spark, folders).select(*_line_columns())
 
 
@@ -85,7 +88,7 @@ def _line_columns() -> list[Column]:
     return [
         _from_uri(folder).alias("folder"),
         _from_uri(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("line_text"),
+        F.make_valid_utf8("value").alias("line_text"),
     ]
 
 

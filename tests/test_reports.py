@@ -119,6 +119,13 @@ def test_ids_are_text_and_counts_are_numbers(tmp_path):
     assert report_text(tmp_path / "out") == "2\t\n10\tTen\n"
 
 
+def test_bytes_that_are_not_utf8_do_not_shift_the_fields(tmp_path):
+    inbox = write_files(tmp_path / "in", {"ratings.csv": "1,1,5.0\n"})
+    Path(inbox, "movies.csv").write_bytes("1,Le Café,Drama\n".encode("latin-1"))
+    assert run("report", inbox, tmp_path / "out") == 0
+    assert report_text(tmp_path / "out") == "1\tLe Caf\N{REPLACEMENT CHARACTER}\n"
+
+
 def test_a_report_too_large_for_one_task_continues_over_lines_and_files(spark, tmp_path):
     files = {
         "movies.csv": "".join(f"{movie},{movie:04},\n" for movie in range(2501)),
@@ -280,6 +287,12 @@ def test_rows_are_delivered_in_order(spark, sample, job):
     assert rows[-1][0] >= 10
 
 
+@pytest.mark.parametrize("job", ["report", "report_any", "report_staged"])
+def test_a_stored_delivery_can_be_run_strictly_too(odd, tmp_path, job):
+    assert run("run", f"favourite_{job}", odd, tmp_path, "--strict") == 1
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_any_job_can_be_run_by_name(spark, odd, tmp_path, capsys):
     assert run("jobs") == 0
     assert "rejected_ratings" in capsys.readouterr().out

@@ -10,6 +10,7 @@ from reeltally.jobs import all_jobs
 from reeltally.operators import delivery
 from reeltally.operators.catalogue import titles, with_titles
 from reeltally.operators.co_ratings import shared_audiences
+from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import number_rows
 from reeltally.operators.pairs import tiled_pairs
 from reeltally.session import configured
@@ -60,6 +61,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd, plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(all_jobs()[name](spark, odd)))
 
 
+@pytest.mark.filterwarnings("ignore:hot keys")
 @pytest.mark.parametrize("name", ["collect_movie_ratings", "feed_titles_as_of", "repeat_raters"])
 def test_cuts_are_searched_in_generated_code_and_so_never_copied(spark, odd, plan_of, name):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -83,6 +85,12 @@ def test_a_hot_movie_is_joined_by_many_tasks(spark, hot_ratings):
         assert busiest_share(with_titles(hot_ratings, movies), "user_id", "title") < 0.1
 
 
+def test_a_session_that_would_not_split_hot_keys_gets_a_warning(spark, hot_ratings):
+    switched_off = configured(spark, {"spark.sql.adaptive.skewJoin.enabled": False})
+    with switched_off, pytest.warns(UserWarning, match="hot keys"):
+        lookup(hot_ratings, hot_ratings.select("movie_id"), "movie_id")
+
+
 def test_a_hot_movie_is_sorted_by_many_tasks(spark, hot_ratings):
     with configured(spark, SMALL_TASKS | {settings.SLICE_ROWS.key: 500}):
         numbered = number_rows(hot_ratings, "place", ["movie_id"], ["user_id"])

@@ -85,6 +85,16 @@ def test_scratch_copies_lie_in_the_shared_folder(spark):
     assert {path.exists() for path in passing} == {False}
 
 
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_root(local) == shared_root(local)
+    assert Path(chosen[-1]).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
