@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally import settings
+from reeltally.operators.joins import lookup, spread
 from reeltally.operators.pairs import tiled_pairs
 from reeltally.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def similar_sets(
 
     leading = owners.where(F.col("user_id") == F.col("leader")).drop("leader")
     items = materialize(lookup(items, leading, "user_id", "inner"))
-    buckets = _buckets(items, *banding(owners.count(), min_size))
+    buckets = materialize(_buckets(items, *banding(owners.count(), min_size)))
     sizes = ["left.size", "right.size"]
     candidates = (
         pairing(buckets, "bucket", F.struct("user_id", "size"))
@@ -96,9 +97,16 @@ def banding(n_sets: int, min_size: int) -> tuple[int, int]:
 
 
 def _buckets(items: DataFrame, n_bands: int, n_hashes: int) -> DataFrame:
+    """Each set's ``bucket`` in every band.
+
+    A set's items are first brought together, in lanes of bounded size, so that they are reduced
+    where they are multiplied by the bands rather than after a shuffle.
+    """
+    n_lanes = F.ceil(F.col("size") / settings.SLICE_ROWS.get(items.sparkSession))
     minima = [F.min(F.xxhash64("item", "band", F.lit(i))) for i in range(n_hashes)]
     return (
-        items.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        spread(items, "user_id", F.pmod(F.xxhash64("item"), n_lanes))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
         .groupBy("user_id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
