@@ -33,9 +33,9 @@ def assign_segments(
         return profiles.select("user_id", "n_all", F.lit(0).alias("segment_no"))
     features = array_to_vector(F.col("profile")).alias("features")
     points = materialize(count_by(profiles, "profile", "n_users")).select("n_users", features)
-    kmeans = KMeans(
-        k=n_segments, weightCol="n_users", predictionCol="segment_no", maxIter=10, tol=0.01
-    )
+    # The default solver fails when it finds fewer starting centres than segments.
+    kmeans = KMeans(k=n_segments, solver="row", maxIter=10, tol=0.01)
+    kmeans.setWeightCol("n_users").setPredictionCol("segment_no")
     fits = [kmeans.setSeed(seed + start).fit(points) for start in range(n_starts)]
     best = max(fits, key=_merit)
     return best.transform(profiles.select("user_id", "n_all", features)).drop("features")
