@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reeltally import settings
 from reeltally.operators.joins import lookup, spread
+from reeltally.operators.ordered import number_rows
 from reeltally.operators.pairs import tiled_pairs
+from reeltally.operators.ratings import count_by
 from reeltally.sources.scratch import materialize
 
 # The bands miss a pair of this Jaccard similarity with at most this probability.
@@ -73,6 +75,7 @@ def similar_sets(
     leading = owners.where(F.col("user_id") == F.col("leader")).drop("leader")
     items = materialize(lookup(items, leading, "user_id", "inner"))
     buckets = materialize(_buckets(items, *banding(owners.count(), min_size)))
+    buckets = _split_crowded(buckets, items, min_jaccard)
     sizes = ["left.size", "right.size"]
     candidates = (
         pairing(buckets, "bucket", F.struct("user_id", "size"))
@@ -112,6 +115,27 @@ def _buckets(items: DataFrame, n_bands: int, n_hashes: int) -> DataFrame:
     )
 
 
+def _split_crowded(buckets: DataFrame, items: DataFrame, min_jaccard: float) -> DataFrame:
+    """Split the buckets that overflow a tile by their members' rarest items, losing no match.
+
+    A crowd that rated the same few hits lands in one bucket without being alike. Two sets that are
+    alike lack few of each other's items, so they share one that is among the rarest of both.
+    """
+    tile_size = settings.TILE_SIZE.get(items.sparkSession)
+    crowded = materialize(count_by(buckets, "bucket", "n_sets").where(F.col("n_sets") > tile_size))
+    if crowded.isEmpty():
+        return buckets
+    members = lookup(buckets, crowded, "bucket", "left_semi")
+    theirs = lookup(items, members.select("user_id").distinct(), "user_id", "left_semi")
+    theirs = materialize(lookup(theirs, count_by(theirs, "item", "n_owners"), "item"))
+    rarest = number_rows(theirs, "rank", ["user_id"], ["n_owners", "item"]).where(
+        (F.col("size") - F.col("rank") + 1) / F.col("size") >= min_jaccard
+    )
+    parts = lookup(rarest.select("user_id", "item"), members, "user_id", "inner")
+    parts = parts.withColumn("bucket", F.xxhash64("bucket", "item")).drop("item")
+    return materialize(lookup(buckets, crowded, "bucket", "left_anti").unionByName(parts))
+
+
 def _measure(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Count the common items of each candidate pair by joins, so that no set is ever gathered."""
     items = items.select("user_id", "item")

@@ -7,8 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally import settings
 from reeltally.operators.twins import DESIGN_JACCARD, DESIGN_MISS_RATE, banding
 from reeltally.plans.abuse import approx_twin_accounts, detect_vote_rings
+from reeltally.session import configured
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, at, rows_of, select, write_table
 
@@ -41,6 +43,17 @@ def test_twins_in_crowds_and_on_the_threshold(spark, tmp_path, as_if_huge):
     assert len(assert_twins(spark, write_table(tmp_path, "ratings", ratings))) > 240
 
 
+def test_splitting_crowded_buckets_loses_no_twins(spark, tmp_path, as_if_huge):
+    draw = random.Random(4)
+    sets = [[*range(16), *draw.sample(range(16, 60), draw.randint(1, 4))] for _ in range(60)]
+    ratings = [(user, movie, "3", None) for user, movies in enumerate(sets) for movie in movies]
+    data_dir = write_table(tmp_path, "ratings", ratings)
+    split = assert_twins(spark, data_dir)
+    assert sum(jaccard == 0.8 for *_, jaccard in split) > 100
+    with configured(spark, {settings.TILE_SIZE.key: len(sets)}):
+        assert_same_rows(approx_twin_accounts(spark, data_dir), split)
+
+
 @pytest.mark.parametrize("n_sets", [0, 10**4, 10**9, 10**11])
 def test_bands_keep_their_recall_as_they_lengthen(n_sets):
     n_bands, n_hashes = banding(n_sets, min_size=10)

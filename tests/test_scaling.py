@@ -13,6 +13,7 @@ from reeltally.operators.co_ratings import shared_audiences
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import number_rows
 from reeltally.operators.pairs import tiled_pairs
+from reeltally.operators.twins import twin_accounts
 from reeltally.session import configured
 from reeltally.sources.text import read_lines
 from tests.helpers import rows_of, write_files
@@ -109,3 +110,12 @@ def test_accounts_that_rate_everything_are_counted_without_being_paired(spark):
     ordinary = spark.range(2).select(F.lit(2), "id")
     votes = scripted.union(ordinary).toDF("user_id", "movie_id").withColumn("weight", F.lit(2))
     assert rows_of(shared_audiences(votes, min_common=3)) == [(0, 1, 3, 12)]
+
+
+def test_a_crowd_that_shares_only_hits_is_not_compared(spark):
+    """All 50,000 users rate the same seven hits, and three movies that nobody else does."""
+    user_id, slot = F.floor(F.col("id") / 10), F.col("id") % 10
+    crowd = spark.range(500_000).select(user_id, F.when(slot < 7, slot).otherwise(F.col("id")))
+    twin = spark.range(-1, 10).select(F.lit(-1), "id")
+    ratings = crowd.union(twin).toDF("user_id", "movie_id")
+    assert rows_of(twin_accounts(ratings)) == [(-1, 0, 10, 10 / 11)]
