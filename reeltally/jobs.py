@@ -38,7 +38,11 @@ def plain_sql(job: Job) -> str | None:
     """
     package = job.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return with_shared_definitions(statement.read_text("utf-8")) if statement.is_file() else None
+    if not statement.is_file():
+        return None
+    is_about_ratings = package in (plans.__name__, streaming.__name__)
+    text = statement.read_text("utf-8")
+    return with_shared_definitions(text) if is_about_ratings else text
 
 
 def with_shared_definitions(statement: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally import settings
 from reeltally.operators.joins import lookup
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,10 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_pointing_down(links))
     while True:
         n_tasks = max(1, math.ceil(links.count() / links_per_task))
-        links = materialize(_collapse_within_tasks(links.repartition(n_tasks, "node", "root")))
+        links = supersede(links, _collapse_within_tasks(links.repartition(n_tasks)))
         if n_tasks == 1 or _is_star_forest(links):
             return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

@@ -4,27 +4,29 @@ Intermediate results are written there as Parquet. Unlike blocks held by executo
 the loss of a machine, and their file sizes tell Spark truthfully which side of a join is small.
 """
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.session import is_local
 from reeltally.sources.folders import Folder
 
+_folder_of_copy: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder. Only a single-process session may leave it unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -32,24 +34,59 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/reeltally/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. The copy goes when the application ends."""
-    copy, folder = _write_copy(rows.sparkSession, rows)
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    The copy goes when it is passed to ``release``, or else when the application ends. It belongs
+    to the rows' own session, unless another is given.
+    """
+    spark = spark or rows.sparkSession
+    path = new_folder(spark, "scratch")
+    rows.write.mode("errorifexists").parquet(path)
+    folder = Folder(spark, path)
     folder.file_system.deleteOnExit(folder.location)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _folder_of_copy[copy] = folder
     return copy
 
 
+def release(*copies: DataFrame) -> None:
+    """Delete copies made by ``materialize`` that nothing will read again."""
+    for copy in copies:
+        folder = _folder_of_copy.pop(copy)
+        folder.file_system.delete(folder.location, True)
+        folder.file_system.cancelDeleteOnExit(folder.location)
+
+
+def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the next pass of a loop, and then release the copy that held the last one."""
+    stored = materialize(rows)
+    release(copy)
+    return stored
+
+
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for jobs that never end: the copy goes when the block is left."""
-    copy, folder = _write_copy(spark, rows)
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` whose copies all go when the block is left."""
+    copies = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        copies.append(materialize(rows, spark))
+        return copies[-1]
+
     try:
-        yield copy
+        yield store
     finally:
-        folder.file_system.delete(folder.location, True)
+        release(*copies)
 
 
-def _write_copy(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, Folder]:
-    path = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path)
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``workspace`` for a single copy."""
+    with workspace(spark) as store:
+        yield store(rows)
+
+
+@functools.cache
+def _folder_of_this_process() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='reeltally-')}"
