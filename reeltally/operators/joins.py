@@ -28,6 +28,11 @@ def lookup(
     return rows.join(details.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Mark stored rows of a fixed width for broadcast, unless there are more than ``max_rows``."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows that are about to multiply over all shuffle partitions.
 
