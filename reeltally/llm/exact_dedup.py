@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import settings
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import broadcast_if_few, lookup
 from reeltally.session import configured
 from reeltally.sources.folders import Folder, require_apart
 from reeltally.sources.scratch import materialize, new_folder, workspace
@@ -115,7 +115,8 @@ class ExactDeduplicator:
         """The rows of the source that stay, with all their columns."""
         dropped = materialize(self.groups().where(~F.col("kept")).select("locator"))
         rows = self.spark.read.parquet(self.source).select(F.struct("*").alias("row"), _locator())
-        return rows.join(_broadcast_if_few(dropped), "locator", "left_anti").select("row.*")
+        dropped = broadcast_if_few(dropped, BROADCAST_LOCATORS)
+        return rows.join(dropped, "locator", "left_anti").select("row.*")
 
     def _drain(self, stream: DataFrame, name: str, sink: Callable[[DataFrame, int], None]) -> None:
         writer = stream.writeStream.outputMode("update").foreachBatch(sink)
@@ -151,7 +152,8 @@ class ExactDeduplicator:
         files = [row.file for row in locators.select("locator.file").distinct().collect()]
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
         rows = self.spark.read.schema(_SOURCE).parquet(*paths).select(_locator(), "text")
-        marks = _broadcast_if_few(locators.select(F.xxhash64("locator").alias("mark")))
+        marks = locators.select(F.xxhash64("locator").alias("mark"))
+        marks = broadcast_if_few(marks, BROADCAST_LOCATORS)
         wanted = rows.join(marks, F.xxhash64("locator") == F.col("mark"), "left_semi")
         return wanted.select("locator", _content().alias("content"))
 
@@ -179,7 +181,3 @@ def _content() -> Column:
 def _locator() -> Column:
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
     return F.struct(*place).alias("locator")
-
-
-def _broadcast_if_few(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if stored.count() <= BROADCAST_LOCATORS else stored
