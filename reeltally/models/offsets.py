@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import HIGHEST_STARS, LOWEST_STARS
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import highest_ratings, on_scale
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, supersede
 from reeltally.sources.tables import replace_table, small_table
 
 # Sweeps that run as one plan, in which they share their shuffles of the ratings.
@@ -39,11 +39,11 @@ class OffsetModel:
                 F.count("*").alias("n"), (left_over / (F.count("*") + damping)).alias("offset")
             )
 
-        explained = ratings.withColumn("offset", F.lit(0.0))
+        explained = stored = ratings.withColumn("offset", F.lit(0.0))
         for sweep in range(1, sweeps + 1):
             movies = solve(explained, "movie_id")
             if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
-                movies = materialize(movies)
+                movies = stored = supersede(stored, movies)
             users = solve(lookup(ratings, movies, "movie_id"), "user_id")
             explained = lookup(ratings, users, "user_id")
         return cls(mean, users, movies)

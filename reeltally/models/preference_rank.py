@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.favourites import favourites
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import highest_ratings
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, release, supersede
 from reeltally.sources.tables import small_table
 
 # Iterations that run as one plan, in which they share a single shuffle of the links.
@@ -30,11 +30,13 @@ def rank_by_preference(
     n_movies, n_linked = nodes.agg(F.count("*"), F.count("n_out")).first()
     even_share = 1 / max(n_movies, 1)
     flows = materialize(_flows(links, nodes, damping, even_share))
+    release(votes, links)
 
     pool = [(None, 1 - damping * n_linked * even_share)]
     scores = nodes.select("movie_id", F.lit(even_share).alias("score")).unionByName(
         small_table(ratings.sparkSession, pool, "movie_id bigint, score double")
     )
+    stored = scores
     for iteration in range(1, iterations + 1):
         scores = (
             lookup(flows, scores, "movie_id")
@@ -42,7 +44,7 @@ def rank_by_preference(
             .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
         )
         if iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
+            scores = stored = supersede(stored, scores)
     return scores.where(F.col("movie_id").isNotNull())
 
 

@@ -13,7 +13,7 @@ from reeltally.operators.catalogue import with_titles
 from reeltally.operators.favourites import most_favoured_movies, preference
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import count_by, highest_ratings, likes, positive
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, release, supersede
 from reeltally.sources.tables import small_table
 
 # A runoff's tally has up to n * 2^(n-1) rows for n candidates.
@@ -90,10 +90,10 @@ def covering_lineup(
     """
     if not 1 <= shortlist_size <= _MAX_SHORTLIST:
         raise ValueError(f"a shortlist holds 1 to {_MAX_SHORTLIST} movies")
-    uncovered = likes(ratings)
+    uncovered = stored = likes(ratings)
     rows, n_covered = [], 0
     while len(rows) < places:
-        uncovered = materialize(uncovered)
+        uncovered = stored = supersede(stored, uncovered)
         chosen = _choose_from_shortlist(uncovered, places - len(rows), shortlist_size)
         if not chosen:
             break
@@ -142,6 +142,7 @@ def _choose_from_shortlist(uncovered: DataFrame, places: int, shortlist_size: in
             break
         chosen.append(best)
         taken |= 1 << best.position
+    release(tastes)
     return chosen
 
 

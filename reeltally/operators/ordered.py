@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from reeltally import settings
 from reeltally.functions.numbers import quotient
 from reeltally.operators.joins import lookup, spread
+from reeltally.session import SHUFFLE_PARTITIONS
 
-_SEARCH_STEPS = 14
-_MAX_CUTS = 2**_SEARCH_STEPS - 1
+_CUTS_PER_PARTITION = 16
 _RANGE_STRIDE = 65_536
 
 
@@ -148,9 +148,11 @@ def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     """Add ``_slice``, which never falls along the order, and whether the group ``_is_cut`` at all.
 
     Groups are cut at positions drawn by hash, so they get cuts in proportion to their size and a
-    retried task sees the same cuts. There are at most ``_MAX_CUTS`` in all, which bounds the
-    broadcast; beyond that, slices grow evenly. The draw only places cuts: every row is kept.
+    retried task sees the same cuts. More than a few slices per shuffle partition would not spread
+    the work any further, which bounds the broadcast. The draw only places cuts: every row is kept.
     """
+    n_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    search_steps = (_CUTS_PER_PARTITION * n_partitions).bit_length()
     position = F.struct(*[_column(part).alias(f"by{i}") for i, part in enumerate(order)])
     rows = rows.withColumn("_position", position)
     draw = F.xxhash64(*group, "_position")
@@ -159,7 +161,7 @@ def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         .select(*group, "_position")
         .distinct()
         .orderBy(draw, *group, "_position")
-        .limit(_MAX_CUTS)
+        .limit(2**search_steps - 1)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where(F.size("_cuts") > 1)
@@ -171,7 +173,7 @@ def _with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
 
     # A binary search for the number of cuts at or before the row's position.
     sliced = sliced.withColumn("_slice", F.lit(0))
-    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
+    for step in (2**power for power in reversed(range(search_steps))):
         passed = f"get(_cuts, _slice + {step - 1}) <= _position"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
     return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")

@@ -58,10 +58,11 @@ def release(*copies: DataFrame) -> None:
         folder.file_system.cancelDeleteOnExit(folder.location)
 
 
-def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
-    """Store the next pass of a loop, and then release the copy that held the last one."""
+def supersede(last_pass: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the next pass of a loop, and then release the last one if it was stored too."""
     stored = materialize(rows)
-    release(copy)
+    if last_pass in _folder_of_copy:
+        release(last_pass)
     return stored
 
 
