@@ -1,18 +1,17 @@
 """Divide users into audience segments by k-means over the genres they like."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.operators.catalogue import by_genre
 from reeltally.operators.joins import lookup
+from reeltally.operators.ordered import number_rows
 from reeltally.operators.ratings import count_by, likes
 from reeltally.sources.scratch import materialize
 
-# Genres are free text. Beyond this many, the rarest ones share one further dimension.
-_MAX_DIMENSIONS = 64
-
 
 def genre_likes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``n_liked``, the number of distinct movies that each user likes in each genre."""
@@ -31,8 +30,8 @@ def assign_segments(
     profiles = materialize(_profiles(tastes))
     if profiles.isEmpty():
         return profiles.select("user_id", "n_all", F.lit(0).alias("segment_no"))
-    features = array_to_vector(F.col("profile")).alias("features")
-    points = materialize(count_by(profiles, "profile", "n_users")).select("n_users", features)
+    features = _as_vector(F.col("profile")).alias("features")
+    points = materialize(count_by(profiles, "profile", "n_users").select("n_users", features))
     # The default solver fails when it finds fewer starting centres than segments.
     kmeans = KMeans(k=n_segments, solver="row", maxIter=10, tol=0.01)
     kmeans.setWeightCol("n_users").setPredictionCol("segment_no")
@@ -54,19 +53,33 @@ def describe_segments(segments: DataFrame, tastes: DataFrame) -> DataFrame:
 
 
 def _profiles(tastes: DataFrame) -> DataFrame:
-    """Each user's ``profile``: an array of their likes per genre, scaled to sum to 1."""
-    common = count_by(tastes, "genre", "n").orderBy(F.desc("n"), "genre").take(_MAX_DIMENSIONS)
-    names = F.lit([row.genre for row in common]).cast("array<string>")
-    shares = [
-        F.zeroifnull(F.sum(F.when(F.col("dimension") == i, F.col("n_liked")))) / F.sum("n_liked")
-        for i in range(len(common) + 1)
-    ]
+    """Each user's ``profile``: their likes per genre, scaled to sum to 1, as a sparse vector.
+
+    Genres are free text, and each is a dimension however many there are. The vector is given as
+    the struct in which MLlib stores one.
+    """
+    genres = materialize(tastes.select("genre").distinct())
+    dimensions = materialize(number_rows(genres, "number", [], ["genre"]))
+    entries = F.sort_array(F.collect_list(F.struct("number", "n_liked")))
+    profile = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(genres.count()).alias("size"),
+        F.transform("entries.number", lambda number: number - 1).alias("indices"),
+        F.transform("entries.n_liked", lambda n_liked: n_liked / F.col("n_all")).alias("values"),
+    )
     return (
-        tastes.withColumn("dimension", F.array_position(names, F.col("genre")))
+        lookup(tastes, dimensions, "genre")
         .groupBy("user_id")
-        .agg(F.sum("n_liked").alias("n_all"), F.array(*shares).alias("profile"))
+        .agg(F.sum("n_liked").alias("n_all"), entries.alias("entries"))
+        .select("user_id", "n_all", profile.alias("profile"))
     )
 
 
+def _as_vector(stored: Column) -> Column:
+    """Spark has no cast from a struct to a vector, but reads either from the same JSON."""
+    wrapped = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _merit(fit: KMeansModel) -> tuple[int, float]:
     return sum(size > 0 for size in fit.summary.clusterSizes), -fit.summary.trainingCost
