@@ -70,4 +70,4 @@ def star_pairs(members: DataFrame, group: str, item: Column) -> DataFrame:
     """Pair each item only with the smallest of its group, which is enough to connect the group."""
     smallest = members.groupBy(group).agg(F.min(item).alias("left"), F.count("*").alias("n"))
     paired = lookup(members, smallest.where(F.col("n") > 1), group, "inner")
-    return paired.select("left", item.alias("right")).where(F.col("left") < F.col("right"))
+    return paired.select(group, "left", item.alias("right")).where(F.col("left") < F.col("right"))

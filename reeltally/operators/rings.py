@@ -6,8 +6,8 @@ Three kinds of evidence link accounts:
 * ``lockstep``: accounts whose extreme votes go to the same movies on the same days;
 * ``copy``: accounts that give the same movies the same ratings.
 
-Accounts connected by links form a ring. Each account is compared with a few leaders, never with
-all the others, so the work stays linear in the size of a ring.
+Accounts connected by links form a ring. A link is missed at most once in a thousand times, however
+many accounts there are. Accounts that match the same leader are not compared with each other.
 """
 
 from typing import NamedTuple
@@ -21,7 +21,6 @@ from reeltally.operators.catalogue import titled_movies
 from reeltally.operators.components import connected_components
 from reeltally.operators.favourites import favourites
 from reeltally.operators.joins import lookup, union_labelled
-from reeltally.operators.pairs import star_pairs
 from reeltally.operators.ratings import dated
 from reeltally.operators.twins import similar_sets
 from reeltally.sources.scratch import materialize
@@ -140,7 +139,7 @@ def _wave_links(votes: DataFrame) -> DataFrame:
 
 def _alike_links(votes: DataFrame, traits: list[str], min_votes: int) -> DataFrame:
     items = votes.select("user_id", F.xxhash64(*traits).alias("item"))
-    owners, pairs = similar_sets(items, min_votes, MIN_JACCARD, star_pairs)
+    owners, pairs = similar_sets(items, min_votes, MIN_JACCARD, only_connect=True)
     followers = owners.where(F.col("user_id") != F.col("leader"))
     return followers.select("user_id", "leader").union(pairs.select("leader_b", "leader_a"))
 

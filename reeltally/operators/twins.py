@@ -1,24 +1,25 @@
 """Find users whose sets of items are nearly the same, by MinHash banding (Broder, 1997)."""
 
 import math
-from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import settings
 from reeltally.operators.joins import lookup, spread
 from reeltally.operators.ordered import number_rows
-from reeltally.operators.pairs import tiled_pairs
+from reeltally.operators.pairs import star_pairs, tiled_pairs
 from reeltally.operators.ratings import count_by
 from reeltally.sources.scratch import materialize
 
-# The bands miss a pair of this Jaccard similarity with at most this probability.
+# How alike twins are, and how often the bands may miss a pair that is just alike enough.
 DESIGN_JACCARD = 0.8
 DESIGN_MISS_RATE = 0.001
 
 _MIN_HASHES_PER_BAND = 4
+_AFFORDABLE_BANDS = 64
 
 
 class SimilarSets(NamedTuple):
@@ -53,15 +54,12 @@ def twin_accounts(ratings: DataFrame, min_movies: int = 10) -> DataFrame:
 
 
 def similar_sets(
-    items: DataFrame,
-    min_size: int,
-    min_jaccard: float,
-    pairing: Callable[[DataFrame, str, Column], DataFrame] = tiled_pairs,
+    items: DataFrame, min_size: int, min_jaccard: float, only_connect: bool = False
 ) -> SimilarSets:
     """Compare the users who have at least ``min_size`` distinct ``user_id, item`` rows.
 
-    ``pairing`` chooses the candidates within a bucket: all of them by default, or ``star_pairs``
-    where a crowd of near copies only has to be connected.
+    With ``only_connect``, two members of a bucket are not compared if both match its smallest
+    member. That connects the same users, and keeps a crowd of near copies from being paired.
     """
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("hi", "lo")]
     sets = (
@@ -74,29 +72,48 @@ def similar_sets(
 
     leading = owners.where(F.col("user_id") == F.col("leader")).drop("leader")
     items = materialize(lookup(items, leading, "user_id", "inner"))
-    buckets = materialize(_buckets(items, *banding(owners.count(), min_size)))
+    buckets = materialize(_buckets(items, *banding(owners.count(), min_size, min_jaccard)))
     buckets = _split_crowded(buckets, items, min_jaccard)
-    sizes = ["left.size", "right.size"]
-    candidates = (
-        pairing(buckets, "bucket", F.struct("user_id", "size"))
-        .where(F.least(*sizes) / F.greatest(*sizes) >= min_jaccard)
-        .select("left.user_id", "right.user_id", F.col("left.size") + F.col("right.size"))
-        .toDF("leader_a", "leader_b", "n_both")
-        .distinct()
-    )
-    return SimilarSets(owners, _measure(candidates, items).where(F.col("jaccard") >= min_jaccard))
+    member, alike = F.struct("user_id", "size"), partial(_alike, items, min_jaccard)
+    if not only_connect:
+        return SimilarSets(owners, alike(tiled_pairs(buckets, "bucket", member)))
+
+    stars = materialize(star_pairs(buckets, "bucket", member))
+    matched = materialize(alike(stars))
+    is_match = F.expr("left.user_id = leader_a AND right.user_id = leader_b")
+    strays = stars.join(matched, is_match, "left_anti").selectExpr("bucket", "right AS stray")
+    others = lookup(stars, strays, "bucket", "inner").where("right != stray")
+    others = others.select(F.least("right", "stray"), F.greatest("right", "stray"))
+    return SimilarSets(owners, matched.union(alike(others.toDF("left", "right"))))
 
 
-def banding(n_sets: int, min_size: int) -> tuple[int, int]:
+def banding(n_sets: int, min_size: int, min_jaccard: float = DESIGN_JACCARD) -> tuple[int, int]:
     """The number of bands, and of hashes per band, for so many sets.
 
     Two of the smallest sets that share only a blockbuster agree in one hash in ``2 * min_size -
-    1``. Bands lengthen with the number of sets, so that such chance meetings stay linear in it.
+    1``. Bands lengthen with the number of sets, so that such chance meetings stay linear in it, for
+    as long as that takes no more than ``_AFFORDABLE_BANDS``. The miss rate is the same at any size.
     """
-    n_hashes = math.ceil(math.log(n_sets + 1, max(2, 2 * min_size - 1)))
-    n_hashes = max(_MIN_HASHES_PER_BAND, n_hashes)
-    n_bands = math.ceil(math.log(DESIGN_MISS_RATE, 1 - DESIGN_JACCARD**n_hashes))
-    return n_bands, n_hashes
+
+    def bands_for(n_hashes: int) -> int:
+        return math.ceil(math.log(DESIGN_MISS_RATE, 1 - min_jaccard**n_hashes))
+
+    wanted, n_hashes = math.log(n_sets + 1, max(2, 2 * min_size - 1)), _MIN_HASHES_PER_BAND
+    while n_hashes < wanted and bands_for(n_hashes + 1) <= _AFFORDABLE_BANDS:
+        n_hashes += 1
+    return bands_for(n_hashes), n_hashes
+
+
+def _alike(items: DataFrame, min_jaccard: float, pairs: DataFrame) -> DataFrame:
+    """Those pairs of a ``left`` and a ``right`` member whose sets are similar enough."""
+    sizes = ["left.size", "right.size"]
+    candidates = (
+        pairs.where(F.least(*sizes) / F.greatest(*sizes) >= min_jaccard)
+        .select("left.user_id", "right.user_id", F.col("left.size") + F.col("right.size"))
+        .toDF("leader_a", "leader_b", "n_both")
+        .distinct()
+    )
+    return _measure(candidates, items).where(F.col("jaccard") >= min_jaccard)
 
 
 def _buckets(items: DataFrame, n_bands: int, n_hashes: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally import settings
-from reeltally.operators.twins import DESIGN_JACCARD, DESIGN_MISS_RATE, banding
+from reeltally.operators.twins import DESIGN_JACCARD, DESIGN_MISS_RATE, banding, similar_sets
 from reeltally.plans.abuse import approx_twin_accounts, detect_vote_rings
 from reeltally.session import configured
 from tests.brute_force import grouped
@@ -61,6 +61,16 @@ def test_bands_keep_their_recall_as_they_lengthen(n_sets):
     assert n_sets / 19**n_hashes <= 1
 
 
+@pytest.mark.parametrize("n_unrelated", [0, 130_000])
+def test_links_are_found_however_many_unrelated_accounts_there_are(spark, n_unrelated):
+    """Each planted pair shares three of five items."""
+    user_id, slot = F.floor(F.col("id") / 4), F.col("id") % 4
+    is_shared = (user_id < 2_000) & (slot < 3)
+    item = F.when(is_shared, F.col("id") - user_id % 2 * 4).otherwise(F.col("id"))
+    items = spark.range(4 * (2_000 + n_unrelated)).select(user_id, item).toDF("user_id", "item")
+    assert similar_sets(items, 4, 0.6, only_connect=True).pairs.count() >= 990
+
+
 def test_planted_rings_are_found_and_honest_users_are_not(spark, tmp_path):
     draw = random.Random(2)
 
@@ -73,6 +83,7 @@ def test_planted_rings_are_found_and_honest_users_are_not(spark, tmp_path):
     pushers = [(user, 1, "5.0", at(100, minutes=user % 100)) for user in range(1000, 1030)]
     sinkers = [(u, u, 2, "rate", "0.5", at(950), at(950)) for u in range(2000, 2020)]
     lockstep = [(u, m, "0.5", at(m)) for u in range(3000, 3005) for m in range(301, 307)]
+    lockstep += [(u, u, "0.5", at(u)) for u in range(3000, 3005)]
     original = honest(4001, 15)
     copier = [(4000, movie, rating, time + (at(1) - at())) for _, movie, rating, time in original]
     kindred = [(u, m, "3.0", at(draw.randint(0, 900))) for u in (5000, 5001) for m in range(20, 32)]
