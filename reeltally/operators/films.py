@@ -2,7 +2,9 @@
 
 Every title that an id has borne is evidence, which is how aliases connect. Two ids are one film if
 they have the same release year and two of their names agree, apart from spelling conventions, a
-recut label or a single typo. The year keeps remakes apart; numerals keep sequels apart.
+recut label or a single typo. The year keeps remakes apart; numerals and part letters keep sequels
+apart. One letter can also make another word, so a typo needs a second sign: a genre in common or,
+where genres are unknown, that the letter was dropped or added rather than replaced.
 """
 
 import unicodedata
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.titles import or_empty, unquote
+from reeltally.operators.catalogue import genre_lists
 from reeltally.operators.components import connected_components
 from reeltally.operators.favourites import count_fans
 from reeltally.operators.joins import lookup
@@ -38,20 +41,21 @@ MIN_TYPO_LENGTH = 10
 _YEAR = r"\(([0-9]{4})\)"
 _RECUT = rf"(?<=[-:,()]) *(the )?({'|'.join(RECUT_LABELS)})\)? *({_YEAR})?\z"
 _ARTICLE = r"\A(the|an?) |, (the|an?)\b"
-_NUMERAL = r"[0-9]+|\b[ivx]+\b"
+_NUMERAL = r"[0-9]+|\b[ivx]+\b|(?<=\b(?:part|volume|chapter|episode) )[a-z]\b"
 
 # Code points of the accented Latin letters and of the full-width forms of ASCII.
 _FOLDED_RANGES = (range(0x00C0, 0x0180), range(0xFF01, 0xFF5F))
 
 
 def resolve_films(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per id among the ``movie_id, title`` entries: its film, and the fans of both.
+    """One row per id among the ``movie_id, title, genres`` entries: its film, and their fans.
 
     A film is named after its smallest id, and takes the title that its entries use most often.
     """
     entries = entries.where(F.col("movie_id").isNotNull())
     usage = materialize(entries.groupBy("movie_id", "title").agg(F.count("*").alias("n_entries")))
-    roots = connected_components(_links(_dated_names(usage))).toDF("movie_id", "root")
+    genres = genre_lists(entries.withColumn("genres", F.lower("genres")))
+    roots = connected_components(_links(_dated_names(usage), genres)).toDF("movie_id", "root")
     usage = lookup(usage, roots, "movie_id").withColumn("film_id", F.coalesce("root", "movie_id"))
 
     ids = materialize(
@@ -96,36 +100,48 @@ def _dated_names(usage: DataFrame) -> DataFrame:
     """The names of each id under a single year, so that no chain of links can span two years.
 
     A recut, or an id without a year, takes the year of the original of that name if there is just
-    one. Names that contradict their id's year belong to some other film and are left out.
+    one. Names that contradict their id's year belong to some other film and are left out. So are
+    undated names of which there are several originals, since each might be any of them.
     """
     names = materialize(_names(usage)).where(F.col("name") != "")
+    is_remade = F.min("year") < F.max("year")
     originals = (
         names.where(~F.col("is_recut"))
         .groupBy("name")
-        .agg(F.when(F.min("year") == F.max("year"), F.min("year")).alias("only_year"))
+        .agg(F.when(~is_remade, F.min("year")).alias("only_year"), is_remade.alias("is_remade"))
     )
     own_year = F.min(F.when(~F.col("is_recut"), F.col("year")))
+    film_year = F.coalesce(own_year, F.least(F.min("only_year"), F.min("year")))
     years = (
         lookup(names, originals, "name")
         .groupBy("movie_id")
-        .agg(F.coalesce(own_year, F.least(F.min("only_year"), F.min("year"))).alias("film_year"))
+        .agg(film_year.alias("film_year"), F.count_if("is_remade").alias("n_remade"))
+        .where(F.col("film_year").isNotNull() | (F.col("n_remade") == 0))
     )
     fits = F.col("is_recut") | F.col("year").isNull() | (F.col("year") == F.col("film_year"))
-    dated = lookup(names, years, "movie_id").where(fits)
+    dated = lookup(names, years, "movie_id", "inner").where(fits)
     return materialize(dated.select("movie_id", "name", "numerals", "film_year"))
 
 
-def _links(names: DataFrame) -> DataFrame:
+def _links(names: DataFrame, genres: DataFrame) -> DataFrame:
     """Link each id to the first id of the same name, and those to each other across a typo."""
     context = ["numerals", "film_year"]
-    firsts = names.groupBy("name", *context).agg(F.min("movie_id").alias("first_id"))
+    first_genres = F.min_by("genre_list", F.when(F.isnotnull("genre_list"), F.col("movie_id")))
+    firsts = materialize(
+        lookup(names, genres, "movie_id")
+        .groupBy("name", *context)
+        .agg(F.min("movie_id").alias("first_id"), first_genres.alias("genres"))
+    )
     same_name = lookup(names, firsts, ["name", *context]).select("movie_id", "first_id")
 
     telling = firsts.where(F.col("film_year").isNotNull() & (F.length("name") >= MIN_TYPO_LENGTH))
-    typos = one_edit_pairs(telling.select(F.col("name").alias("text")).distinct())
-    typos = lookup(typos, telling.toDF("text_a", *context, "id_a"), "text_a")
-    typos = lookup(typos, telling.toDF("text_b", *context, "id_b"), ["text_b", *context], "inner")
-    return same_name.union(typos.select("id_a", "id_b"))
+    typos = one_edit_pairs(telling.select(F.col("name").alias("text"), *context), context)
+    for end in "ab":
+        spelled = telling.toDF(f"text_{end}", *context, f"id_{end}", f"genres_{end}")
+        typos = lookup(typos, spelled, [f"text_{end}", *context], "inner")
+    is_slip = F.length("text_a") != F.length("text_b")
+    is_confirmed = F.coalesce(F.arrays_overlap("genres_a", "genres_b"), is_slip)
+    return same_name.union(typos.where(is_confirmed).select("id_a", "id_b"))
 
 
 def _usual_titles(usage: DataFrame) -> DataFrame:

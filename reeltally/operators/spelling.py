@@ -1,5 +1,7 @@
 """Find texts that are one typo apart, exactly and without comparing all of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,34 +31,36 @@ def spelling_variants(movies: DataFrame) -> DataFrame:
     return same.union(near).toDF("title_a", "title_b", "n_edits")
 
 
-def one_edit_pairs(texts: DataFrame) -> DataFrame:
+def one_edit_pairs(texts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Among distinct values of ``text``, each pair that one changed character tells apart.
 
     The change may insert, delete or replace a code point. Such texts become equal once at most one
-    character is deleted from each, so only texts that share such a remainder are compared.
+    character is deleted from each, so only texts that share such a remainder are compared. Both
+    must also agree in the columns named by ``within``, which are returned with them.
     """
-    texts = texts.withColumn("id", F.xxhash64("text"))
-    remainders = materialize(_remainders(spread(texts, "id")))
+    texts = texts.withColumn("id", F.xxhash64("text", *within))
+    remainders = materialize(_remainders(spread(texts, "id"), within))
     candidates = tiled_pairs(remainders, "remainder", F.struct("id", "position")).select(
         F.col("left.id").alias("id_a"),
         F.col("right.id").alias("id_b"),
         F.greatest("left.position", "right.position").alias("position"),
     )
-    for end in "ab":
-        candidates = lookup(candidates, texts.toDF(f"text_{end}", f"id_{end}"), f"id_{end}")
+    for end, columns in {"a": within, "b": []}.items():
+        named = texts.select("text", "id", *columns).toDF(f"text_{end}", f"id_{end}", *columns)
+        candidates = lookup(candidates, named, f"id_{end}")
 
     # Knowing where the edit must be makes the check linear, which `levenshtein` is not.
     a, b = F.col("text_a"), F.col("text_b")
     rest_a, rest_b = _without(a, F.col("position")), _without(b, F.col("position"))
     is_one_edit = (a != b) & ((rest_a == rest_b) | (rest_a == b) | (a == rest_b))
-    return candidates.where(is_one_edit).select(a, b).distinct()
+    return candidates.where(is_one_edit).select(a, b, *within).distinct()
 
 
 def _without(text: Column, position: Column) -> Column:
     return F.overlay(text, F.lit(""), position, 1)
 
 
-def _remainders(texts: DataFrame) -> DataFrame:
+def _remainders(texts: DataFrame, within: Sequence[str]) -> DataFrame:
     """Hashes of each text as it is, and without the character at each ``position`` in turn.
 
     A remainder is hashed as the block around the deletion plus digests of what lies before and
@@ -69,7 +73,7 @@ def _remainders(texts: DataFrame) -> DataFrame:
     blocks = texts.withColumn("start", starts).select(
         "id",
         "start",
-        F.xxhash64(F.left(text, start - 1)).alias("before"),
+        F.xxhash64(F.left(text, start - 1), *within).alias("before"),
         F.substr(text, start, F.lit(_BLOCK + 1)).alias("window"),
         F.xxhash64(F.substr(text, start + _BLOCK)).alias("after_block"),
         F.xxhash64(F.substr(text, start + _BLOCK + 1)).alias("after_window"),

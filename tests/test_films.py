@@ -48,6 +48,22 @@ def test_variants_merge_and_sequels_and_remakes_do_not(spark, tmp_path):
     assert rows_of(films.where("movie_id = 4")) == [(4, 1, '"Silent Harbor, The (1994)"', 6, 1, 4)]
 
 
+def test_one_letter_or_a_missing_year_is_not_enough(spark, tmp_path):
+    entries = [
+        ("Return of the Cat (2001)", "Comedy"),
+        ("Retorn of the Cat (2001)", "Drama|comedy"),
+        ("Return of the Bat (2001)", "Horror"),
+        ("Return of the Bot (2001)", None),
+        ("Space Saga Part A (2005)", "Sci-Fi"),
+        ("Space Saga Part B (2005)", "Sci-Fi"),
+        *[(title, "Drama") for title in ("Hamlet", "Hamlet", "Hamlet (1948)", "Hamlet (1996)")],
+    ]
+    write_table(tmp_path, "movies", [(movie, *entry) for movie, entry in enumerate(entries)])
+    write_table(tmp_path, "movie_edits", [])
+    films = resolve_same_films(spark, write_table(tmp_path, "ratings", []))
+    assert rows_of(films.where("movie_id != film_id").select("movie_id", "film_id")) == [(1, 0)]
+
+
 def test_every_listed_id_gets_one_film_and_keeps_its_fans(spark, data_dir):
     expected = select(
         data_dir,
