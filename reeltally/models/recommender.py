@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import LIKED_STARS
-from reeltally.operators.co_ratings import both_ways, shared_likers
+from reeltally.operators.co_ratings import both_ways
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import explode_range, number_rows, top_per_group
 from reeltally.operators.ratings import count_by
@@ -21,8 +21,8 @@ _SHRINKAGE = 20
 class Recommender:
     """Two tables that grow with the catalogue only.
 
-    ``neighbours`` gives each ``movie_id`` a few ``other_movie_id`` with a ``score``, the chance
-    that an admirer of the one likes the other. ``popularity`` gives every rated movie its ``rank``
+    ``neighbours`` gives each ``movie_id`` a few ``other_movie_id`` with a ``score``, the share
+    of its admirers who pair it with the other. ``popularity`` gives every rated movie its ``rank``
     by likes and a ``score``, the chance that anyone likes it.
     """
 
@@ -30,8 +30,12 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, n_neighbours: int = 10, min_common: int = 3) -> "Recommender":
-        """Learn from stored rows with one rating per user and movie."""
+    def fit(cls, training: DataFrame, n_neighbours: int = 10, min_common: int = 2) -> "Recommender":
+        """Learn from stored rows with one rating per user and movie.
+
+        Each of a user's likes is paired with their best-rated one only, a tie being drawn by lot.
+        So every like counts, and the work is linear however many one user has.
+        """
         is_liked = F.col("rating") >= LIKED_STARS
         n_users = training.select("user_id").distinct().count()
         n_likes = F.count_if(is_liked).alias("n_likes")
@@ -39,7 +43,16 @@ class Recommender:
         ranked = number_rows(movies, "rank", [], [-F.col("n_likes"), "movie_id"])
         popularity = ranked.select("movie_id", "rank", (F.col("n_likes") / n_users).alias("score"))
 
-        pairs = shared_likers(training.where(is_liked).drop("rating"), min_common)
+        liked = training.where(is_liked)
+        best = F.max_by("movie_id", F.struct("rating", F.xxhash64("user_id", "movie_id")))
+        ends = ["movie_id", "best_id"]
+        pairs = (
+            lookup(liked, liked.groupBy("user_id").agg(best.alias("best_id")), "user_id")
+            .where(F.col("movie_id") != F.col("best_id"))
+            .groupBy(F.least(*ends).alias("movie_a"), F.greatest(*ends).alias("movie_b"))
+            .agg(F.count("*").alias("n_common"))
+            .where(F.col("n_common") >= min_common)
+        )
         scored = lookup(both_ways(pairs), movies, "movie_id").withColumn(
             "score", F.col("n_common") / (F.col("n_likes") + _SHRINKAGE)
         )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reeltally import settings
 from reeltally.jobs import all_jobs
-from reeltally.operators import delivery
+from reeltally.operators import co_ratings, delivery
+from reeltally.operators.affinity import similar_movies
 from reeltally.operators.catalogue import titles, with_titles
 from reeltally.operators.co_ratings import shared_audiences
 from reeltally.operators.joins import lookup
@@ -112,6 +113,33 @@ def test_accounts_that_rate_everything_are_counted_without_being_paired(spark):
     assert rows_of(shared_audiences(votes, min_common=3)) == [(0, 1, 3, 12)]
 
 
+@pytest.fixture
+def emitted_pairs(monkeypatch):
+    """The pair rows that leave the tasks which sum stripes."""
+    sum_stripes, outputs = co_ratings._sum_stripes, []
+
+    def recording(*arguments):
+        outputs.append(sum_stripes(*arguments))
+        return outputs[-1]
+
+    monkeypatch.setattr(co_ratings, "_sum_stripes", recording)
+    return outputs
+
+
+def test_only_the_nearest_movies_are_shuffled(spark, emitted_pairs):
+    ratings = spark.range(3_600).selectExpr("id % 3 user_id", "id div 3 movie_id", "4d rating")
+    assert similar_movies(ratings).count() == 1_200 * 10
+    assert emitted_pairs[0].count() == 1_200 * 10
+
+
+def test_one_outsized_account_does_not_turn_pruning_off(spark, emitted_pairs):
+    """No two of the ordinary users have more than one movie in common."""
+    movies = spark.range(2_500).withColumnRenamed("id", "movie_id").withColumn("weight", F.lit(1))
+    users = F.expr("explode(array(-1, movie_id % 50, 50 + movie_id div 50))")
+    assert shared_audiences(movies.withColumn("user_id", users), min_common=3).isEmpty()
+    assert emitted_pairs[0].isEmpty()
+
+
 def test_a_crowd_that_shares_only_hits_is_not_compared(spark):
     """All 50,000 users rate the same seven hits, and three movies that nobody else does."""
     user_id, slot = F.floor(F.col("id") / 10), F.col("id") % 10
