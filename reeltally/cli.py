@@ -13,7 +13,7 @@ from reeltally.operators.delivery import MalformedInput
 from reeltally.plans import ingest, reports
 from reeltally.session import build_session
 from reeltally.sources.folders import UnsafeOutput
-from reeltally.sources.tables import output_folder, replace_table
+from reeltally.sources.tables import UnusableInput, output_folder, replace_table
 from reeltally.streaming.report import watch_folder
 
 log = logging.getLogger("reeltally")
@@ -40,9 +40,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session(options.pop("master", None), dict(options.pop("conf", [])))
     try:
-        if (result := action(spark, **options)) is not None:
+        result = action(spark, **options)
+        # A report is in its file, where a line may be longer than any row that could be shown.
+        if result is not None and result.columns != ["n_users", "titles"]:
             result.show(_PREVIEW_ROWS, truncate=80)
-    except (MalformedInput, UnsafeOutput, OSError, PySparkException) as error:
+    except (MalformedInput, UnsafeOutput, UnusableInput, OSError, PySparkException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -91,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="let zero and negative ratings make a favourite",
     )
+    command("report-from-stage", reports.report_from_stage, "stage", "output_dir")
     command("report-from-lists", reports.report_from_list_folder, "lists_dir", "output_dir")
     command("report-from-picks", reports.report_from_pick_folders, "input_dirs", "output_dir")
     watch = command("watch", watch_folder, "input_dir", "output_dir")

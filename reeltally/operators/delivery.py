@@ -5,6 +5,9 @@ A file whose own name contains ``movies`` holds ``id,title,genres`` lines. Every
 columns of the rows, such as ``line_no``, are passed through.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +23,22 @@ class MalformedInput(ValueError):
     """A strict run met a line with too few fields."""
 
 
+class Parsed(NamedTuple):
+    """A delivery's catalogue entries, its ratings with their numbers, and its ``problem_lines``."""
+
+    movies: DataFrame
+    ratings: DataFrame
+    problems: DataFrame
+
+
+def in_catalogue() -> Column:
+    """Whether a row's ``file_name`` is that of a catalogue file."""
+    return F.col("file_name").contains(CATALOGUE_MARK)
+
+
 def route(lines: DataFrame) -> DataFrame:
     """Add ``file_kind``: 'movies' or 'ratings'."""
-    return lines.withColumn("file_kind", F.when(_in_catalogue(), "movies").otherwise("ratings"))
+    return lines.withColumn("file_kind", F.when(in_catalogue(), "movies").otherwise("ratings"))
 
 
 def drop_headers(lines: DataFrame) -> DataFrame:
@@ -37,14 +53,14 @@ def catalogue_fields(lines: DataFrame) -> DataFrame:
         "title": text.inner_fields(_line()),
         "genres": text.last_field(_line()),
     }
-    return lines.where(_in_catalogue() & _is_record()).withColumns(fields).drop("line_text")
+    return lines.where(in_catalogue() & _is_record()).withColumns(fields).drop("line_text")
 
 
 def rating_fields(lines: DataFrame) -> DataFrame:
     """The ids, ``rating_raw`` and ``time_raw`` of each complete rating line, as verbatim text."""
     names = ["user_id", "movie_id", "rating_raw", "time_raw"]
     fields = {name: _field(position) for position, name in enumerate(names, start=1)}
-    return lines.where(~_in_catalogue() & _is_record()).withColumns(fields).drop("line_text")
+    return lines.where(~in_catalogue() & _is_record()).withColumns(fields).drop("line_text")
 
 
 def typed_catalogue(lines: DataFrame) -> DataFrame:
@@ -73,19 +89,26 @@ def problem_lines(lines: DataFrame, numeric_ids: bool = False) -> DataFrame:
     ``quarantined``: they take no part in the job. A line with an 'invalid_rating' does take part,
     without a rating, and is reported with the offending text in ``rating_raw``.
     """
-    reason = (
-        F.when(_is_short(), "too_few_fields")
-        .when(_is_header(), None)
-        .when(F.lit(numeric_ids) & _has_bad_id(), "bad_id")
-        .when(~_in_catalogue() & _has_bad_value(), "invalid_rating")
+    return _with_reasons(lines, numeric_ids).where(F.col("reason").isNotNull())
+
+
+def parse_once(lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Parsed:
+    """Take every line apart in one pass, which ``store`` keeps for the three tables to read."""
+    judged = _with_reasons(lines, numeric_ids=False)
+    parts = store(
+        judged.select(
+            F.when(_is_record(), in_catalogue()).alias("is_movie"),
+            _by_kind(None, _field(1)).alias("user_id"),
+            _by_kind(_field(1), _field(2)).alias("movie_id"),
+            _by_kind(None, parse_rating(_field(3))).alias("rating"),
+            _by_kind(text.inner_fields(_line()), None).alias("title"),
+            F.when(F.col("reason").isNotNull(), F.struct(*judged.columns)).alias("problem"),
+        )
     )
-    only_reported = F.col("reason") == "invalid_rating"
-    return (
-        route(lines)
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .withColumn("quarantined", ~only_reported)
-        .withColumn("rating_raw", F.when(only_reported, _field(3)))
+    return Parsed(
+        parts.where("is_movie").select("movie_id", "title"),
+        parts.where("NOT is_movie").select("user_id", "movie_id", "rating"),
+        parts.where("problem.reason IS NOT NULL").select("problem.*"),
     )
 
 
@@ -133,6 +156,22 @@ def lines_without_pick(lines: DataFrame) -> DataFrame:
     return lines.where(~_line().contains("\t")).withColumns(verdict)
 
 
+def _with_reasons(lines: DataFrame, numeric_ids: bool) -> DataFrame:
+    reason = (
+        F.when(_is_short(), "too_few_fields")
+        .when(_is_header(), None)
+        .when(F.lit(numeric_ids) & _has_bad_id(), "bad_id")
+        .when(~in_catalogue() & _has_bad_value(), "invalid_rating")
+    )
+    only_reported = F.col("reason") == "invalid_rating"
+    return (
+        route(lines)
+        .withColumn("reason", reason)
+        .withColumn("quarantined", ~only_reported)
+        .withColumn("rating_raw", F.when(only_reported, _field(3)))
+    )
+
+
 def _line() -> Column:
     return F.col("line_text")
 
@@ -141,12 +180,8 @@ def _field(position: int) -> Column:
     return text.field(_line(), position)
 
 
-def _in_catalogue() -> Column:
-    return F.col("file_name").contains(CATALOGUE_MARK)
-
-
-def _by_kind(for_catalogue: Column, for_ratings: Column) -> Column:
-    return F.when(_in_catalogue(), for_catalogue).otherwise(for_ratings)
+def _by_kind(for_catalogue: Column | None, for_ratings: Column | None) -> Column:
+    return F.when(in_catalogue(), for_catalogue).otherwise(for_ratings)
 
 
 def _is_short() -> Column:
@@ -162,7 +197,7 @@ def _is_record() -> Column:
 
 
 def _has_bad_id() -> Column:
-    return parse_id(_field(1)).isNull() | (~_in_catalogue() & parse_id(_field(2)).isNull())
+    return parse_id(_field(1)).isNull() | (~in_catalogue() & parse_id(_field(2)).isNull())
 
 
 def _has_bad_value() -> Column:

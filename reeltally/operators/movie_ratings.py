@@ -1,5 +1,7 @@
 """Ratings arranged by movie: nested in lists, flattened again, or summarised."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from reeltally.sources.scratch import materialize
 
 CHUNK_SIZE = 5_000
 
+# Ratings whose sum overflows are summed at this much smaller a scale.
+_SCALE = 2.0**64
+
 
 def collect_ratings(ratings: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each movie's ``pairs`` of user and rating, sorted, in as many chunks as it takes."""
@@ -26,9 +31,10 @@ def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def cogroup(ratings: DataFrame, movies: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Titled rating lists for all movies: unrated ones get an empty list, unlisted ones ''."""
     empty = {"chunk_no": F.lit(0), "pairs": F.array()}
+    lists = materialize(collect_ratings(ratings, chunk_size))
     return (
-        with_titles(collect_ratings(ratings, chunk_size), movies)
-        .unionByName(unrated_movies(ratings, movies).withColumns(empty))
+        with_titles(lists, movies)
+        .unionByName(unrated_movies(lists.where("chunk_no = 0"), movies).withColumns(empty))
         .select("movie_id", "chunk_no", "title", "pairs")
     )
 
@@ -66,9 +72,9 @@ def summarise(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             F.max("rated_at").alias("last"),
         )
     )
-    totals = histogram.groupBy("movie_id").agg(
-        F.sum(n).alias("n_ratings"), (F.sum(rating * n) / F.sum(n)).alias("mean_rating")
-    )
+    plain, scaled = F.sum(rating * n) / F.sum(n), F.sum(rating / _SCALE * n) / F.sum(n) * _SCALE
+    mean = F.when(F.abs(plain) < math.inf, plain).otherwise(scaled).alias("mean_rating")
+    totals = histogram.groupBy("movie_id").agg(F.sum(n).alias("n_ratings"), mean)
     cumulative = running(histogram, "n_up_to", F.sum, n, ["movie_id"], ["rating"])
     lower_middle = F.min(F.when(2 * F.col("n_up_to") >= n_ratings, rating))
     upper_middle = F.min(F.when(2 * F.col("n_up_to") > n_ratings, rating))

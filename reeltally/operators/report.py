@@ -1,41 +1,51 @@
 """Turn the counts per title around, into the titles per count."""
 
-import logging
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally import settings
 from reeltally.operators.ordered import collect_in_chunks
-
-log = logging.getLogger(__name__)
+from reeltally.sources.scratch import materialize
 
 TITLES_PER_CHUNK = 1_000
 
+# Spark cannot hold a value of 2 GiB.
+MAX_ROW_BYTES = 2_000_000_000
 
-class Report(NamedTuple):
-    """``rows`` of ``n_users`` and ``titles`` in order, and whether one task may handle them all."""
-
-    rows: DataFrame
-    is_small: bool
+_FRAGMENT_BITS = 10
+_TOO_LONG = "the titles of one count do not fit in a row: use the report file or titles_by_count"
 
 
-def build_report(title_counts: DataFrame) -> Report:
-    """One row per count, ascending, with the titles that have it, sorted and joined by spaces.
+def report_fragments(title_counts: DataFrame) -> DataFrame:
+    """The report in pieces of up to 1,024 ``titles``, ordered by ``n_users`` and ``fragment``.
 
-    Most of a catalogue can share one count, and a row has to fit in memory. So the counts, which
-    should be stored, are measured first. If the titles exceed ``settings.REPORT_BYTES``, a count
-    continues over as many rows as it needs, with the same titles in the same order.
+    Most of a catalogue can share one count, so the titles are sorted across tasks. Store the
+    result before reading it twice: where the pieces are cut differs from run to run.
     """
-    n_bytes = title_counts.agg(F.sum(F.octet_length("title") + 1)).first()[0] or 0
-    if n_bytes <= settings.REPORT_BYTES.get(title_counts.sparkSession):
-        joined = F.array_join(F.sort_array(F.collect_list("title")), " ").alias("titles")
-        return Report(title_counts.groupBy("n_users").agg(joined).orderBy("n_users"), True)
-
-    log.warning("the report's titles take %d bytes, so a count may span several lines", n_bytes)
-    chunks = title_lists(title_counts).orderBy("n_users", "chunk_no")
-    return Report(chunks.select("n_users", F.array_join("titles", " ").alias("titles")), False)
+    fragment = F.shiftright(F.monotonically_increasing_id(), _FRAGMENT_BITS)
+    return (
+        title_counts.orderBy("n_users", "title")
+        .withColumn("fragment", fragment)
+        .groupBy("n_users", "fragment")
+        .agg(F.array_join(F.sort_array(F.collect_list("title")), " ").alias("titles"))
+    )
+
+
+def report_rows(fragments: DataFrame) -> DataFrame:
+    """Join stored fragments into one row per count, ascending. A row too long for Spark fails."""
+    sizes = fragments.groupBy("n_users").agg(F.sum(F.octet_length("titles") + 1).alias("n_bytes"))
+    fits = sizes.agg(F.max("n_bytes")).scalar() <= MAX_ROW_BYTES
+    in_order = F.sort_array(F.collect_list(F.struct("fragment", "titles")))["titles"]
+    return (
+        fragments.where(F.assert_true(fits, _TOO_LONG).isNull())
+        .groupBy("n_users")
+        .agg(F.array_join(in_order, " ").alias("titles"))
+        .orderBy("n_users")
+    )
+
+
+def build_report(title_counts: DataFrame) -> DataFrame:
+    """One row per count, ascending, with the titles that have it, sorted and joined by spaces."""
+    return report_rows(materialize(report_fragments(title_counts)))
 
 
 def title_lists(title_counts: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.operators import favourites, history, report, ties
 from reeltally.operators.catalogue import with_titles
 from reeltally.plans._inputs import read_identified_ratings, read_movies, read_valid_ratings
-from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import output_folder, replace_table
 
 
@@ -15,13 +14,12 @@ def favourite_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per count, ascending: ``n_users``, and the ``titles`` that exactly so many users favour,
     sorted and joined by spaces.
     """
-    return report.build_report(materialize(favourite_counts(spark, data_dir))).rows
+    return report.build_report(favourite_counts(spark, data_dir))
 
 
 def favourite_histogram_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the titles per count when zero and negative ratings can make a favourite too."""
-    title_counts = favourite_counts(spark, data_dir, positive_only=False)
-    return report.build_report(materialize(title_counts)).rows
+    return report.build_report(favourite_counts(spark, data_dir, positive_only=False))
 
 
 def favourite_counts(spark: SparkSession, data_dir: str, positive_only: bool = True) -> DataFrame:

@@ -5,16 +5,27 @@ invalid ratings it met. The ``*_folder(s)`` functions are the entry points for d
 The jobs after them run the same code on deliveries that were already stored as tables of lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators import delivery, ratings
 from reeltally.sources.folders import require_apart
-from reeltally.sources.tables import append_new, output_folder, read_table, replace_table
+from reeltally.sources.tables import (
+    UnusableInput,
+    append_batch,
+    output_folder,
+    read_batches,
+    read_table,
+    replace_table,
+    small_table,
+)
 from reeltally.sources.text import read_lines, read_numbered_lines
 
+_LOADED_FILE = "folder string, file_name string, content string, load_no bigint"
+
 
 def load_catalogue_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace ``<output_dir>/catalogue`` with the accepted catalogue lines, and return it."""
@@ -23,19 +34,31 @@ def load_catalogue_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def load_rating_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Add the accepted rating lines to ``<output_dir>/ratings``, each once, and return it."""
-    append_new(_problems(lines, "ratings"), f"{output_dir}/rating_problems", "file_name")
-    return append_new(delivery.typed_ratings(lines), f"{output_dir}/ratings", "file_name")
+    """Add the accepted lines of new rating files to ``<output_dir>/ratings``, and return it.
+
+    A file is known by its name. One that was loaded before, with the same lines, is skipped. If a
+    name stands for two different files, the load raises ``UnusableInput`` and writes nothing.
+    """
+    lines = lines.withColumn("folder", F.lit(""))
+    return _load_ratings(lines, lines.where, output_dir)
 
 
 def load_catalogue_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load the catalogue files of a folder, replacing an earlier load."""
-    return load_catalogue_lines(_lines_to_load(spark, input_dir, output_dir), output_dir)
+    """Load the catalogue files of a folder, replacing an earlier load.
+
+    Names are treated as in ``load_rating_lines``. Rating files are not opened.
+    """
+    require_apart(spark, output_dir, [input_dir])
+    files = _new_files(read_lines(spark, [input_dir]).where(delivery.in_catalogue()), known=[])
+    lines = read_numbered_lines(spark, [input_dir], _is_among(files))
+    return load_catalogue_lines(lines.drop("folder"), output_dir)
 
 
 def load_ratings_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load the rating files of a folder. Loading the same files again adds no rows."""
-    return load_rating_lines(_lines_to_load(spark, input_dir, output_dir), output_dir)
+    require_apart(spark, output_dir, [input_dir])
+    numbered = partial(read_numbered_lines, spark, [input_dir])
+    return _load_ratings(read_lines(spark, [input_dir]), numbered, output_dir)
 
 
 def audit_folder(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -130,9 +153,41 @@ def rejected_ratings(
     return replace_table(rejects, output_folder(spark, data_dir, output_dir, "rejects"))
 
 
-def _lines_to_load(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    require_apart(spark, output_dir, [input_dir])
-    return read_numbered_lines(spark, [input_dir]).drop("folder")
+def _load_ratings(
+    lines: DataFrame, numbered: Callable[[Column], DataFrame], output_dir: str
+) -> DataFrame:
+    """Load as one batch. Its files are recorded last, so the next load replaces a broken one."""
+    spark, record = lines.sparkSession, f"{output_dir}/rating_files"
+    known = read_batches(spark, record, _LOADED_FILE).collect()
+    files = _new_files(lines.where(~delivery.in_catalogue()), known)
+    new_lines = numbered(_is_among(files)).drop("folder")
+    typed = delivery.typed_ratings(new_lines)
+    if files or not known:
+        load_no = max((file.load_no for file in known), default=-1) + 1
+        append_batch(_problems(new_lines, "ratings"), f"{output_dir}/rating_problems", load_no)
+        append_batch(typed, f"{output_dir}/ratings", load_no)
+        loaded = small_table(spark, [(*file, load_no) for file in files], _LOADED_FILE)
+        append_batch(loaded.coalesce(1), record, load_no)
+    return read_batches(spark, f"{output_dir}/ratings", typed.schema)
+
+
+def _new_files(lines: DataFrame, known: Sequence[Row]) -> list[Row]:
+    """One file of each name that is not known yet. The list is no longer than Spark's own."""
+    checksum = F.sum(F.xxhash64("line_text").cast("decimal(20)"))
+    content = F.concat_ws(":", F.count("*"), checksum).alias("content")
+    contents, new = {file.file_name: file.content for file in known}, []
+    for file in sorted(lines.groupBy("folder", "file_name").agg(content).collect()):
+        if file.file_name not in contents:
+            contents[file.file_name] = file.content
+            new.append(file)
+        elif contents[file.file_name] != file.content:
+            raise UnusableInput(f"two different files are named {file.file_name}: rename the later")
+    return new
+
+
+def _is_among(files: Sequence[Row]) -> Column:
+    paths = [f"{file.folder}/{file.file_name}" for file in files]
+    return F.concat_ws("/", "folder", "file_name").isin(paths)
 
 
 def _problems(lines: DataFrame, file_kind: str) -> DataFrame:

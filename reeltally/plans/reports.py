@@ -12,21 +12,29 @@ the folder still reads as the report alone.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.titles import or_empty
 from reeltally.operators import delivery
 from reeltally.operators.favourites import count_titles, pick_favourites
 from reeltally.operators.joins import union_labelled
-from reeltally.operators.movie_ratings import explode_lists, full_join
+from reeltally.operators.movie_ratings import explode_lists
 from reeltally.operators.ratings import count_by, parse_ratings, rejected_ratings
-from reeltally.operators.report import build_report
+from reeltally.operators.report import report_fragments, report_rows
 from reeltally.plans._inputs import read_identified_ratings, read_movies
 from reeltally.plans.favourites import favourite_counts
+from reeltally.plans.stages import STAGES, counts_from_stage, save_stages
 from reeltally.sources.folders import require_apart
-from reeltally.sources.scratch import materialize
-from reeltally.sources.tables import SCHEMAS, output_folder, read_table, replace_table
+from reeltally.sources.scratch import materialize, workspace
+from reeltally.sources.tables import (
+    SCHEMAS,
+    output_folder,
+    read_checked,
+    read_table,
+    replace_table,
+    small_table,
+)
 from reeltally.sources.text import read_lines, read_report, write_report
 
 log = logging.getLogger(__name__)
@@ -65,26 +73,44 @@ def report_from_lines(
     and negative ratings can make a favourite too. A ``strict`` run raises ``MalformedInput`` for a
     line with too few fields, before it writes anything; other runs quarantine such lines.
     """
-    if strict:
-        delivery.require_complete(lines)
-    movies = delivery.catalogue_fields(lines)
-    ratings = parse_ratings(delivery.rating_fields(lines))
     if stage_dir is None:
-        title_counts = materialize(count_titles(pick_favourites(ratings, positive_only), movies))
-    else:
-        require_apart(lines.sparkSession, output_dir, [stage_dir])
-        title_counts = save_stages(ratings, movies, stage_dir, positive_only)["title_counts"]
-    return publish(title_counts, delivery.problem_lines(lines), output_dir)
+        if strict:
+            delivery.require_complete(lines)
+        picks = pick_favourites(parse_ratings(delivery.rating_fields(lines)), positive_only)
+        title_counts = count_titles(picks, delivery.catalogue_fields(lines))
+        return publish(title_counts, delivery.problem_lines(lines), output_dir)
+
+    require_apart(lines.sparkSession, output_dir, [stage_dir])
+    with workspace(lines.sparkSession) as store:
+        movies, ratings, problems = delivery.parse_once(lines, store)
+        if strict:
+            delivery.require_complete(problems)
+        stages = save_stages(ratings, store(movies), stage_dir, positive_only)
+        return publish(stages["title_counts"], problems, output_dir)
+
+
+def report_from_stage(spark: SparkSession, stage: str, output_dir: str) -> DataFrame:
+    """Finish the report from one stage that an earlier run saved, and return its rows.
+
+    Nothing but that stage is read. If it is missing, unfinished or of another shape, the run raises
+    ``UnusableInput`` and an earlier report stays as it is.
+    """
+    require_apart(spark, output_dir, [stage])
+    no_problems = small_table(spark, [], "reason string")
+    return publish(counts_from_stage(spark, stage), no_problems, output_dir)
 
 
 def report_from_list_folder(spark: SparkSession, lists_dir: str, output_dir: str) -> DataFrame:
-    """Write the report for a Parquet table of per-movie rating lists, and return its rows."""
+    """Write the report for a Parquet table of per-movie rating lists, and return its rows.
+
+    The lists hold ratings as text or, as ``cogroup_movie_ratings`` gives them, as numbers.
+    """
     require_apart(spark, output_dir, [lists_dir])
-    entries = explode_lists(spark.read.schema(SCHEMAS["rating_lists"]).parquet(lists_dir))
+    entries = explode_lists(_read_lists(spark, lists_dir))
     ratings = parse_ratings(entries).withColumn("lacks_id", F.col("movie_id").isNull())
     picks = pick_favourites(ratings, tie_break=["lacks_id", "movie_id", "title"])
     title_counts = count_by(picks.withColumn("title", or_empty("title")), "title", "n_users")
-    return publish(materialize(title_counts), rejected_ratings(entries), output_dir)
+    return publish(title_counts, rejected_ratings(entries), output_dir)
 
 
 def report_from_pick_folders(
@@ -98,38 +124,19 @@ def report_from_pick_folders(
 def report_from_pick_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the report in which every line with a tab is one vote, and return its rows."""
     title_counts = count_by(delivery.picked_titles(lines), "title", "n_users")
-    return publish(materialize(title_counts), delivery.lines_without_pick(lines), output_dir)
-
-
-def save_stages(
-    ratings: DataFrame, movies: DataFrame, stage_dir: str, positive_only: bool = True
-) -> dict[str, DataFrame]:
-    """Store the titled ratings, the users' picks and the title counts, and return them by name.
-
-    Each stage reads the one before it from storage and replaces whatever an earlier or a broken
-    run left behind. A stage that fails raises, so the later ones never run.
-    """
-    titled = full_join(ratings.select("movie_id", "user_id", "rating"), movies)
-    movie_ratings = replace_table(titled, f"{stage_dir}/movie_ratings")
-
-    rated = movie_ratings.where(F.col("user_id").isNotNull())
-    picks = pick_favourites(rated, positive_only, tie_break=["movie_id", "title"])
-    picks = replace_table(picks.withColumn("title", or_empty("title")), f"{stage_dir}/favourites")
-
-    counts = replace_table(count_by(picks, "title", "n_users"), f"{stage_dir}/title_counts")
-    return {"movie_ratings": movie_ratings, "favourites": picks, "title_counts": counts}
+    return publish(title_counts, delivery.lines_without_pick(lines), output_dir)
 
 
 def publish(title_counts: DataFrame, problems: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the output folder with a report and its problems, and return the report's rows.
+    """Replace the report in the output folder and its problems, and return the report's rows.
 
-    The counts come already stored, so a run that fails on its input keeps the last report.
+    The report is worked out first, so a run that fails on its input keeps the last one.
     """
-    report = build_report(title_counts)
-    write_report(report.rows, output_dir, single_file=report.is_small)
+    fragments = materialize(report_fragments(title_counts))
+    write_report(fragments, output_dir)
     if n_problems := replace_table(problems, f"{output_dir}/{PROBLEMS}").count():
         log.warning("%d input rows need attention; see %s/%s", n_problems, output_dir, PROBLEMS)
-    return report.rows
+    return report_rows(fragments)
 
 
 def favourite_report(
@@ -173,6 +180,23 @@ def favourite_report_staged(
     return read_report(spark, f"{folder}/report").orderBy("line_no")
 
 
+def resume_report_from_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the stages of a delivery's report, then finish the report again from each stage alone.
+
+    Returns the three reports, which are equal, as ``from_stage``, ``n_users`` and ``titles``.
+    """
+    folder = output_folder(spark, data_dir, output_dir, "report")
+    lines = read_table(spark, data_dir, "input_lines")
+    report_from_lines(lines, f"{folder}/report", f"{folder}/stages")
+    resumed = {
+        name: report_from_stage(spark, f"{folder}/stages/{name}", f"{folder}/from_{name}")
+        for name in STAGES
+    }
+    return union_labelled(resumed, "from_stage").select("from_stage", "n_users", "titles")
+
+
 def favourite_report_from_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -200,10 +224,16 @@ def favourite_report_from_picks(
 def sink_key_value_text(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the report file for the stored tables, and read it back as keys and values."""
+    """Write the report file for the stored tables, and read it back as keys and values.
+
+    A title with a line break is written with a space in its place, and listed among the problems.
+    """
     output_dir = output_folder(spark, data_dir, output_dir, "report")
     invalid = rejected_ratings(read_table(spark, data_dir, "ratings"))
-    publish(materialize(favourite_counts(spark, data_dir)), invalid, output_dir)
+    broken = read_movies(spark, data_dir).where(F.col("title").contains("\n"))
+    broken = broken.select("movie_id", "title", F.lit("line_break").alias("reason"))
+    problems = invalid.unionByName(broken, allowMissingColumns=True)
+    publish(favourite_counts(spark, data_dir), problems, output_dir)
     return delivery.key_values(read_report(spark, output_dir))
 
 
@@ -214,8 +244,23 @@ def sink_stage_tables(
     folder = output_folder(spark, data_dir, output_dir, "stages")
     ratings = read_identified_ratings(spark, data_dir)
     stages = save_stages(ratings, read_movies(spark, data_dir), folder)
+    stages["favourites"] = stages.pop("picks")
     return (
         union_labelled({name: rows.select("title") for name, rows in stages.items()}, "stage")
         .groupBy("stage")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("title").alias("n_titles"))
     )
+
+
+def _read_lists(spark: SparkSession, lists_dir: str) -> DataFrame:
+    """Stored lists with their ratings as text. A null among numbers was an unreadable rating."""
+
+    def as_text(pair: Column) -> Column:
+        rating_raw = or_empty(pair["rating"].cast("string")).alias("rating_raw")
+        return F.struct(pair["user_id"].alias("user_id"), rating_raw)
+
+    schema = SCHEMAS["rating_lists"]
+    if "rating:double" not in dict(spark.read.parquet(lists_dir).dtypes).get("pairs", ""):
+        return read_checked(spark, lists_dir, schema)
+    lists = read_checked(spark, lists_dir, schema.replace("rating_raw: string", "rating: double"))
+    return lists.withColumn("pairs", F.transform("pairs", as_text))

@@ -34,8 +34,8 @@ LINKS_PER_TASK = Setting("spark.reeltally.linksPerTask", 1_000_000)
 # Change sets that a versioned table accumulates before it is written out in full again.
 MAX_CHANGE_SETS = Setting("spark.reeltally.maxChangeSets", 10)
 
-# Bytes of titles up to which the report is one file with one line per count.
-REPORT_BYTES = Setting("spark.reeltally.reportBytes", 512 * 2**20)
+# Buckets of a stream's tables, fixed when the stream first starts. Allow about a gigabyte for each.
+STATE_BUCKETS = Setting("spark.reeltally.stateBuckets", 16)
 
 # Input bytes that a stream takes into one micro-batch.
 BATCH_BYTES = Setting("spark.reeltally.batchBytes", 64 * 2**30)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,25 @@ class Folder:
         """Create an empty file in the folder."""
         self.file_system.create(self._entry(name).location).close()
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        with closing(self.file_system.open(self._entry(name).location)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def publish(self, name: str, pieces: Iterable[bytes]) -> None:
+        """Write a file under a hidden name, and then put it in the place of any earlier one."""
+        pending, final = self._entry(f"_temporary-{name}").location, self._entry(name).location
+        with closing(self.file_system.create(pending)) as stream:
+            for piece in pieces:
+                stream.write(piece)
+        if not self.file_system.rename(pending, final):
+            # Some file systems, HDFS among them, rename over a file only when told to.
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(final.toUri(), self.file_system.getConf())
+            context.rename(pending, final, options)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give one of the folder's entries another name."""
         if not self.file_system.rename(self._entry(name).location, self._entry(new_name).location):

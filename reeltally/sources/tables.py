@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reeltally import settings
 from reeltally.sources.folders import Folder, require_apart, require_replaceable
@@ -30,9 +30,21 @@ SCHEMAS = {
 }
 
 
+class UnusableInput(ValueError):
+    """An input is missing, unfinished or of the wrong shape, or contradicts an earlier one."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_checked(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet with a schema, refusing a table in which Spark would fill a field with nulls."""
+    rows, stored = spark.read.schema(schema).parquet(path), spark.read.parquet(path)
+    if missing := _field_names(rows.schema) - _field_names(stored.schema):
+        raise UnusableInput(f"{path} lacks {', '.join(sorted(missing))}")
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +108,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
+
+
+def _field_names(kind: DataType, prefix: str = "") -> set[str]:
+    if isinstance(kind, ArrayType):
+        return _field_names(kind.elementType, prefix)
+    if isinstance(kind, StructType):
+        return set().union(*(_field_names(f.dataType, f"{prefix}.{f.name}") for f in kind.fields))
+    return {prefix[1:].lower()}

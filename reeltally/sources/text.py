@@ -1,6 +1,8 @@
 """Folders of text files, read as one row per line, and the report file."""
 
-from collections.abc import Sequence
+import itertools
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,35 +28,49 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reader.text(folder, recursiveFileLookup=True).select(*_line_columns())
 
 
-def read_numbered_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Read like ``read_lines`` and add ``line_no``, each line's position in its file from 1."""
-    return _numbered(_scan(spark, folders), within="path")
+def read_numbered_lines(
+    spark: SparkSession, folders: Sequence[str], files: Column | None = None
+) -> DataFrame:
+    """Read like ``read_lines`` and add ``line_no``, each line's position in its file from 1.
+
+    ``files`` is a condition on ``folder`` and ``file_name``. Files that fail it are not opened.
+    """
+    return _numbered(_scan(spark, folders), F.lit(True) if files is None else files)
 
 
-def write_report(rows: DataFrame, output_dir: str, single_file: bool) -> None:
-    """Replace a folder with the ``count<TAB>titles`` lines of a report's ordered rows.
+def write_report(fragments: DataFrame, output_dir: str) -> None:
+    """Publish a report's stored fragments as ``REPORT_FILE``, in ``count<TAB>titles`` lines.
 
-    A ``single_file``, named ``REPORT_FILE``, takes a single task, so ask for it only once the size
-    is known. Otherwise the lines go to numbered part files that continue each other.
+    The fragments are streamed into the file in order, so no line is ever held whole. An earlier
+    report stays in place until the new one is complete. Other files that would be read along with
+    it are set aside under names that begin with '_'. A line break in a title becomes a space.
     """
-    require_replaceable(rows.sparkSession, output_dir)
-    if single_file:
-        rows = rows.repartition(1).sortWithinPartitions("n_users")
-    lines = rows.select(F.concat_ws("\t", "n_users", "titles"))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(output_dir, "none")
-    if single_file:
-        folder = Folder(rows.sparkSession, output_dir)
-        (written,) = [name for name in folder.names() if name.startswith("part-")]
-        folder.rename(written, REPORT_FILE)
+    require_replaceable(fragments.sparkSession, output_dir)
+    folder = Folder(fragments.sparkSession, output_dir)
+    in_order = fragments.orderBy("n_users", "fragment").select("n_users", "titles")
+    folder.publish(REPORT_FILE, _report_pieces(in_order.toLocalIterator()))
+    for name in folder.names():
+        if name != REPORT_FILE and not name.startswith(("_", ".")):
+            folder.rename(name, f"_leftover-{uuid.uuid4().hex[:8]}-{name}")
+    folder.mark("_SUCCESS")
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a written report back as ``line_text`` with a ``line_no`` that runs across its files."""
-    return _numbered(_scan(spark, [folder], "\n"), within="folder").select("line_no", "line_text")
+    """Read a written report back as ``line_no`` and ``line_text``."""
+    return _numbered(_scan(spark, [folder], "\n"), F.lit(True)).select("line_no", "line_text")
+
+
+def _report_pieces(fragments: Iterable[tuple[int, str]]) -> Iterator[bytes]:
+    for n_users, line in itertools.groupby(fragments, key=lambda fragment: fragment[0]):
+        lead = f"{n_users}\t"
+        for _, titles in line:
+            yield (lead + titles.replace("\n", " ")).encode()
+            lead = " "
+        yield b"\n"
 
 
-def _numbered(scan: DataFrame, within: str) -> DataFrame:
-    """Number the lines from 1 within each file's ``path``, or within each ``folder``.
+def _numbered(scan: DataFrame, files: Column) -> DataFrame:
+    """Number the lines of each chosen file from 1.
 
     A large file is still read by many tasks, and its lines are never sorted: each split learns
     where it begins from the line counts of the splits before it. The files are scanned only once,
@@ -65,12 +81,13 @@ def _numbered(scan: DataFrame, within: str) -> DataFrame:
             *_line_columns(),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
         )
+        .where(files)
+        .withColumn("serial", F.monotonically_increasing_id())
     )
-    so_far = Window.partitionBy(within).orderBy("path", "split")
+    so_far = Window.partitionBy("path").orderBy("split")
     splits = materialize(
-        lines.groupBy("folder", "path", "split")
+        lines.groupBy("path", "split")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
         .select("path", "split", (F.sum("n_lines").over(so_far) - F.col("last")).alias("shift"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import micros, time_slot
 from reeltally.operators.catalogue import with_titles
 from reeltally.operators.changes import RATING_KEY, validate_events
-from reeltally.sources.scratch import materialized
+from reeltally.sources.bucketed import BucketedTable
+from reeltally.sources.scratch import materialized, workspace
 from reeltally.sources.tables import (
     append_batch,
     output_folder,
@@ -26,12 +27,12 @@ MATCH = (
     "rate_event_id bigint, withdraw_event_id bigint, user_id bigint, movie_id bigint, "
     "rated_at timestamp, withdrawn_at timestamp"
 )
+TIMED_EVENT = (
+    "event_id bigint, user_id bigint, movie_id bigint, rated_at timestamp, change_kind string"
+)
 
 QUICK = timedelta(hours=1)
 
-# One account's ratings of one movie within one hour are spread over this many join keys.
-_LANES = 8
-
 
 class FeedIntake(StreamJob):
     """Appends each event once, as sent and with its title, to ``accepted`` or ``quarantine``."""
@@ -58,32 +59,27 @@ class FeedIntake(StreamJob):
 class QuickWithdrawals(StreamJob):
     """Appends to ``matches`` each rating together with each withdrawal up to an hour after it.
 
-    The hour is part of the join key, so a withdrawal meets only the ratings of its own hour and
-    the one before, not the whole history of its user and movie.
+    Every event is stored once, in ``events``. A batch matches its new events with each other and
+    with the stored ones of the same users and movies, in joins whose hot keys Spark can split.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        key = ["event_id", *RATING_KEY]
+        self.events = BucketedTable(spark, f"{folder}/events", key, TIMED_EVENT, RATING_KEY)
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        rates = _of_kind(stream, "rate", "rated_at").withColumns(
-            {
-                "hour": time_slot("rated_at", QUICK),
-                "lane": F.pmod(F.hash("rate_event_id"), F.lit(_LANES)),
-            }
-        )
-        own_hour = time_slot("withdrawn_at", QUICK)
-        withdrawals = (
-            _of_kind(stream, "withdraw", "withdrawn_at")
-            .withColumn("hour", F.explode(F.array(own_hour - 1, own_hour)))
-            .withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
-        )
-        delay = F.unix_micros("withdrawn_at") - F.unix_micros("rated_at")
-        return (
-            rates.join(withdrawals, [*RATING_KEY, "hour", "lane"])
-            .where(delay.between(0, micros(QUICK)))
-            .drop("hour", "lane")
-        )
+        events = stream.where(F.col("change_kind").isin("rate", "withdraw"))
+        return events.select("event_id", *RATING_KEY, "rated_at", "change_kind").dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{self.folder}/matches", batch_id)
+        with workspace(self.spark) as store:
+            delivered = store(batch.distinct())
+            known = store(self.events.matching(delivered, before=batch_id))
+            new = store(delivered.join(known, "event_id", "left_anti"))
+            matches = _matches(new, known.unionByName(new)).union(_matches(known, new))
+            append_batch(matches, f"{self.folder}/matches", batch_id)
+            self.events.upsert(new, batch_id)
 
     def result(self) -> DataFrame:
         return read_batches(self.spark, f"{self.folder}/matches", MATCH)
@@ -114,6 +110,21 @@ def stream_quick_withdrawals(
     return job.run(stream_table(spark, data_dir, "rating_feed"), every)
 
 
-def _of_kind(feed: DataFrame, kind: str, time: str) -> DataFrame:
-    events = feed.where(F.col("change_kind") == kind).select("event_id", *RATING_KEY, "rated_at")
-    return first_deliveries(events.dropna()).toDF(f"{kind}_event_id", *RATING_KEY, time)
+def _matches(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Pair the ratings among some events with their quick withdrawals among others.
+
+    The hour is part of the join key, so a withdrawal meets only the ratings of its own hour and
+    the one before, not the whole history of its user and movie.
+    """
+    rates = _of_kind(earlier, "rate", "rated_at").withColumn("hour", time_slot("rated_at", QUICK))
+    own_hour = time_slot("withdrawn_at", QUICK)
+    hours = F.explode(F.array(own_hour - 1, own_hour))
+    withdrawals = _of_kind(later, "withdraw", "withdrawn_at").withColumn("hour", hours)
+    delay = F.unix_micros("withdrawn_at") - F.unix_micros("rated_at")
+    paired = rates.join(withdrawals, [*RATING_KEY, "hour"])
+    return paired.where(delay.between(0, micros(QUICK))).drop("hour")
+
+
+def _of_kind(events: DataFrame, kind: str, time: str) -> DataFrame:
+    chosen = events.where(F.col("change_kind") == kind).select("event_id", *RATING_KEY, "rated_at")
+    return chosen.toDF(f"{kind}_event_id", *RATING_KEY, time)

@@ -9,10 +9,9 @@ from reeltally.functions.dates import micros, time_slot
 from reeltally.operators import changes
 from reeltally.operators.changes import RATING_KEY, RATING_RECENCY, RATING_STATE
 from reeltally.operators.favourites import preference
-from reeltally.operators.joins import lookup
-from reeltally.sources.scratch import materialized
+from reeltally.sources.bucketed import BucketedTable
+from reeltally.sources.scratch import workspace
 from reeltally.sources.tables import output_folder, stream_table
-from reeltally.sources.versioned import VersionedTable
 from reeltally.streaming.job import StreamJob, first_deliveries
 
 FAVOURITE = "user_id bigint, movie_id bigint, rating double, n_standing bigint"
@@ -23,6 +22,8 @@ SESSION = (
 SESSION_KEY = ["user_id", "started_at"]
 SESSION_GAP = timedelta(minutes=30)
 
+_USER = ["user_id"]
+
 
 class CurrentFavourites(StreamJob):
     """Keeps one row per user in ``favourites``, from the latest event for each of their movies.
@@ -34,24 +35,24 @@ class CurrentFavourites(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ratings = VersionedTable(spark, f"{folder}/ratings", RATING_KEY, RATING_STATE)
-        self.favourites = VersionedTable(spark, f"{folder}/favourites", ["user_id"], FAVOURITE)
+        self.ratings = BucketedTable(spark, f"{folder}/ratings", RATING_KEY, RATING_STATE, _USER)
+        self.favourites = BucketedTable(spark, f"{folder}/favourites", _USER, FAVOURITE, _USER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return changes.rating_changes(stream).drop("received_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(self.spark, changes.latest(batch, RATING_KEY, RATING_RECENCY)) as offers:
-            stored = self.ratings.read(before=batch_id)
+        with workspace(self.spark) as store:
+            offers = store(changes.latest(batch, RATING_KEY, RATING_RECENCY))
+            stored = store(self.ratings.matching(offers, before=batch_id))
             newer = changes.newer_than_stored(offers, stored, RATING_KEY, RATING_RECENCY)
-            self.ratings.upsert(newer, version=batch_id)
-            users = offers.select("user_id").distinct()
+            self.ratings.upsert(newer, batch_id)
             picks = (
-                lookup(self.ratings.read(), users, "user_id", "left_semi")
+                changes.latest(stored.unionByName(offers), RATING_KEY, RATING_RECENCY)
                 .groupBy("user_id")
                 .agg(*_best_positive_rating(), F.count("rating").alias("n_standing"))
             )
-            self.favourites.upsert(picks, version=batch_id)
+            self.favourites.upsert(picks, batch_id)
 
     def result(self) -> DataFrame:
         return self.favourites.read()
@@ -66,7 +67,7 @@ class SessionFavourites(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = VersionedTable(spark, f"{folder}/sessions", SESSION_KEY, SESSION)
+        self.sessions = BucketedTable(spark, f"{folder}/sessions", SESSION_KEY, SESSION, _USER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(changes.ratings_given(stream)).select(
@@ -81,11 +82,11 @@ class SessionFavourites(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Events within one half hour always share a session, so they merge before any shuffle.
         half_hours = _combine(batch, time_slot("started_at", SESSION_GAP))
-        with materialized(self.spark, half_hours) as pieces:
-            users = pieces.select("user_id").distinct()
-            stored = lookup(self.sessions.read(before=batch_id), users, "user_id", "left_semi")
-            merged = _merge_neighbours(stored.unionByName(pieces))
-            self.sessions.upsert(merged.subtract(stored), stored.subtract(merged), batch_id)
+        with workspace(self.spark) as store:
+            pieces = store(half_hours)
+            stored = store(self.sessions.matching(pieces, before=batch_id))
+            merged = store(_merge_neighbours(stored.unionByName(pieces)))
+            self.sessions.upsert(merged.subtract(stored), batch_id, stored.subtract(merged))
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -6,8 +6,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.session import SHUFFLE_PARTITIONS, configured, is_local
-
 
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables in one folder, and resumes from there.
@@ -38,15 +36,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '5 minutes' or, without one, until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
+            .start()
         )
-        with configured(self.spark, {SHUFFLE_PARTITIONS: _state_partitions(self.spark)}):
-            return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Like ``start``, but wait for the stream to end and return the result."""
@@ -72,9 +69,3 @@ def thin_copies(stream: DataFrame) -> DataFrame:
             yield from copies.aggregate([]).to_batches()
 
     return stream.mapInArrow(thin, stream.schema)
-
-
-def _state_partitions(spark: SparkSession) -> int:
-    """Spark never coalesces state, and one machine gains nothing from more stores than cores."""
-    wanted = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted

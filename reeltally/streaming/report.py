@@ -7,12 +7,12 @@ from reeltally.functions.titles import smallest_text
 from reeltally.operators import delivery
 from reeltally.operators.favourites import pick_favourites, sum_by_title
 from reeltally.operators.ratings import parse_ratings
-from reeltally.operators.report import Report, build_report
+from reeltally.operators.report import build_report, report_fragments
+from reeltally.sources.bucketed import BucketedTable
 from reeltally.sources.folders import require_apart
-from reeltally.sources.scratch import materialized
+from reeltally.sources.scratch import workspace
 from reeltally.sources.tables import append_batch, output_folder, stream_table
 from reeltally.sources.text import stream_lines, write_report
-from reeltally.sources.versioned import VersionedTable
 from reeltally.streaming.job import StreamJob
 
 PICK = "user_id string, movie_id string, rating double"
@@ -28,33 +28,34 @@ class LiveReport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.picks = VersionedTable(spark, f"{folder}/picks", ["user_id"], PICK)
-        self.tallies = VersionedTable(spark, f"{folder}/tallies", ["movie_id"], MOVIE_TALLY)
+        user, movie = ["user_id"], ["movie_id"]
+        self.picks = BucketedTable(spark, f"{folder}/picks", user, PICK, user)
+        self.tallies = BucketedTable(spark, f"{folder}/tallies", movie, MOVIE_TALLY, movie)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         append_batch(delivery.problem_lines(batch), f"{self.folder}/problems", batch_id)
-        ratings = parse_ratings(delivery.rating_fields(batch))
-        with materialized(self.spark, pick_favourites(ratings)) as offers:
-            old_picks = self.picks.read(before=batch_id).join(offers, "user_id", "left_semi")
+        with workspace(self.spark) as store:
+            offers = store(pick_favourites(parse_ratings(delivery.rating_fields(batch))))
+            old_picks = store(self.picks.matching(offers, before=batch_id))
             new_picks = pick_favourites(old_picks.unionByName(offers))
-            self.picks.upsert(new_picks, version=batch_id)
-            tallies = (
-                self.tallies.read(before=batch_id)
-                .union(delivery.catalogue_fields(batch).select("movie_id", "title", F.lit(0)))
-                .union(old_picks.select("movie_id", F.lit(""), F.lit(-1)))
-                .union(new_picks.select("movie_id", F.lit(""), F.lit(1)))
-                .groupBy("movie_id")
-                .agg(smallest_text("title").alias("title"), F.sum("n_users").alias("n_users"))
+            self.picks.upsert(new_picks, batch_id)
+            moves = store(
+                _tally(
+                    delivery.catalogue_fields(batch)
+                    .select("movie_id", "title", F.lit(0).alias("n_users"))
+                    .union(old_picks.select("movie_id", F.lit(""), F.lit(-1)))
+                    .union(new_picks.select("movie_id", F.lit(""), F.lit(1)))
+                )
             )
-            self.tallies.replace(tallies, version=batch_id)
-        report = self._report()
-        write_report(report.rows, f"{self.folder}/report", single_file=report.is_small)
+            old_tallies = self.tallies.matching(moves, before=batch_id)
+            self.tallies.upsert(_tally(old_tallies.union(moves)), batch_id)
+            write_report(store(report_fragments(self._title_counts())), f"{self.folder}/report")
 
     def result(self) -> DataFrame:
-        return self._report().rows
+        return build_report(self._title_counts())
 
-    def _report(self) -> Report:
-        return build_report(sum_by_title(self.tallies.read().where(F.col("n_users") > 0)))
+    def _title_counts(self) -> DataFrame:
+        return sum_by_title(self.tallies.read().where(F.col("n_users") > 0))
 
 
 def watch_folder(
@@ -74,3 +75,8 @@ def stream_favourite_report(
     """
     job = LiveReport(spark, output_folder(spark, data_dir, output_dir, "live-report"))
     return job.run(stream_table(spark, data_dir, "input_lines"), every)
+
+
+def _tally(rows: DataFrame) -> DataFrame:
+    title, n_users = smallest_text("title").alias("title"), F.sum("n_users").alias("n_users")
+    return rows.groupBy("movie_id").agg(title, n_users)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-import reeltally
+from reeltally import plans, streaming
 from reeltally.jobs import all_jobs, plain_sql
 from tests.helpers import assert_matches_sql
 
@@ -17,5 +17,6 @@ def test_job_matches_its_statement(spark, data_dir, name):
 
 
 def test_every_statement_belongs_to_a_job():
-    statements = {path.stem for path in Path(reeltally.__file__).parent.rglob("*.sql")}
+    folders = [Path(package.__file__).parent for package in (plans, streaming)]
+    statements = {path.stem for folder in folders for path in folder.rglob("*.sql")}
     assert statements == {*STATED, "shared_definitions"}

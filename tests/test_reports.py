@@ -5,13 +5,12 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 import reeltally
-from reeltally import settings
 from reeltally.cli import main
-from reeltally.plans import favourites, ingest, reports
+from reeltally.plans import favourites, ingest, movie_ratings, reports, stages
 from reeltally.session import configured
-from reeltally.sources.text import read_report
 from tests.brute_force import grouped
 from tests.helpers import (
     assert_matches_sql,
@@ -126,22 +125,75 @@ def test_bytes_that_are_not_utf8_do_not_shift_the_fields(tmp_path):
     assert report_text(tmp_path / "out") == "1\tLe Caf\N{REPLACEMENT CHARACTER}\n"
 
 
-def test_a_report_too_large_for_one_task_continues_over_lines_and_files(spark, tmp_path):
+def test_a_count_is_one_row_and_one_line_however_many_tasks_sort_it(spark, tmp_path, as_if_huge):
     files = {
         "movies.csv": "".join(f"{movie},{movie:04},\n" for movie in range(2501)),
         "ratings.csv": "".join(f"{user},{min(user, 2500)},5.0\n" for user in range(2510)),
     }
     inbox, output = write_files(tmp_path / "in", files), tmp_path / "out"
-    conf = {settings.REPORT_BYTES.key: 999, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with configured(spark, conf):
-        reports.report_from_folder(spark, inbox, str(output))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rows = rows_of(reports.report_from_folder(spark, inbox, str(output)))
+    titles = " ".join(f"{movie:04}" for movie in range(2500))
+    assert rows == [(1, titles), (10, "2500")]
+    assert report_text(output) == f"1\t{titles}\n10\t2500\n"
 
-    titles = [f"{movie:04}" for movie in range(2500)]
-    expected = ["1\t" + " ".join(titles[at : at + 1000]) for at in (0, 1000, 2000)] + ["10\t2500"]
-    parts = sorted(output.glob("part-*"))
-    assert len(parts) > 1
-    assert "".join(part.read_text() for part in parts).splitlines() == expected
-    assert_same_rows(read_report(spark, str(output)), enumerate(expected, 1))
+
+def test_a_line_too_long_for_a_row_is_still_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reeltally.operators.report.MAX_ROW_BYTES", 30)
+    inbox, output = write_files(tmp_path / "in", BASIC), tmp_path / "out"
+    rows = reports.report_from_folder(spark, inbox, str(output))
+    assert report_text(output) == BASIC_REPORT
+    with pytest.raises(PySparkException, match="titles_by_count"):
+        rows.collect()
+
+
+def test_a_stop_while_writing_keeps_the_last_report(tmp_path, monkeypatch):
+    def break_off(_):
+        yield b"1\t"
+        raise OSError("stopped on purpose")
+
+    assert run("report", write_files(tmp_path / "old", BASIC), tmp_path / "out") == 0
+    monkeypatch.setattr("reeltally.sources.text._report_pieces", break_off)
+    assert run("report", write_files(tmp_path / "new", EDGES), tmp_path / "out") == 1
+    assert report_text(tmp_path / "out") == BASIC_REPORT
+
+
+@pytest.mark.parametrize(
+    "options, expected", [([], EDGES_REPORT), (["--any-rating"], EDGES_REPORT_WITHOUT_FLOOR)]
+)
+def test_each_saved_stage_gives_the_same_report(tmp_path, options, expected):
+    inbox, saved = write_files(tmp_path / "in", EDGES), tmp_path / "stages"
+    assert run("report", inbox, tmp_path / "out", "--stage-dir", saved, *options) == 0
+    for name in stages.STAGES:
+        assert run("report-from-stage", saved / name, tmp_path / name) == 0
+        assert report_text(tmp_path / name) == expected
+
+
+def test_an_unusable_stage_fails_and_keeps_the_last_report(tmp_path):
+    output, saved = tmp_path / "out", tmp_path / "stages"
+    assert run("report", write_files(tmp_path / "in", BASIC), output, "--stage-dir", saved) == 0
+    (saved / "picks" / "_SUCCESS").unlink()
+    for stage in (saved / "absent", saved / "picks", output / reports.PROBLEMS):
+        assert run("report-from-stage", stage, tmp_path / "other") == 1
+    assert not (tmp_path / "other").exists()
+    assert run("report-from-lists", saved / "movie_ratings", output) == 1
+    assert report_text(output) == BASIC_REPORT
+
+
+def test_lists_of_parsed_ratings_feed_the_report(spark, odd, tmp_path):
+    movie_ratings.cogroup_movie_ratings(spark, odd).write.parquet(f"{tmp_path}/lists")
+    rows = reports.report_from_list_folder(spark, f"{tmp_path}/lists", f"{tmp_path}/out")
+    assert_matches_sql(rows, favourites.favourite_histogram, odd)
+
+
+def test_a_line_break_in_a_title_is_reported_and_a_huge_mean_is_finite(spark, tmp_path):
+    write_table(tmp_path, "movies", [(1, "Two\nLines", None)])
+    data_dir = write_table(tmp_path, "ratings", [(1, 1, "1e308", None), (2, 1, "1e308", None)])
+    lines = reports.sink_key_value_text(spark, data_dir, f"{tmp_path}/out")
+    assert rows_of(lines) == [(1, "2", "Two Lines")]
+    assert spark.read.parquet(f"{tmp_path}/out/{reports.PROBLEMS}").first().reason == "line_break"
+    stats = movie_ratings.movie_rating_stats(spark, data_dir).first()
+    assert (stats.mean_rating, stats.sd_rating) == (1e308, 0)
 
 
 @pytest.mark.parametrize(
@@ -178,31 +230,31 @@ def test_the_process_exits_with_the_status_of_its_command(tmp_path):
 
 
 def test_a_restart_after_a_failed_stage_replaces_all_leftovers(spark, tmp_path, monkeypatch):
-    output, stages = tmp_path / "out", tmp_path / "stages"
-    assert run("report", write_files(tmp_path / "old", BASIC), output, "--stage-dir", stages) == 0
-    inbox, replace_table = write_files(tmp_path / "new", EDGES), reports.replace_table
+    output, saved = tmp_path / "out", tmp_path / "stages"
+    assert run("report", write_files(tmp_path / "old", BASIC), output, "--stage-dir", saved) == 0
+    inbox, replace_table = write_files(tmp_path / "new", EDGES), stages.replace_table
 
-    def fail_at_favourites(rows, path):
-        if path.endswith("favourites"):
+    def fail_at_picks(rows, path):
+        if path.endswith("picks"):
             write_files(Path(path), {"part-broken.parquet": "half a file"})
             raise OSError("stopped on purpose")
         return replace_table(rows, path)
 
     with monkeypatch.context() as patched:
-        patched.setattr(reports, "replace_table", fail_at_favourites)
-        assert run("report", inbox, output, "--stage-dir", stages) == 1
+        patched.setattr(stages, "replace_table", fail_at_picks)
+        assert run("report", inbox, output, "--stage-dir", saved) == 1
     assert report_text(output) == BASIC_REPORT
 
     write_files(output, {"stale.txt": "left over"})
-    assert run("report", inbox, output, "--stage-dir", stages) == 0
+    assert run("report", inbox, output, "--stage-dir", saved) == 0
     assert report_text(output) == EDGES_REPORT
-    movie_ratings = spark.read.parquet(f"{stages}/movie_ratings")
+    movie_ratings = spark.read.parquet(f"{saved}/movie_ratings")
     assert_same_rows(
         movie_ratings.where("movie_id IN ('7', '99')").select("title", "user_id", "rating"),
         [("Unrated (2008)", None, None), ("", "4", 5.0)],
     )
-    assert spark.read.parquet(f"{stages}/favourites").count() == 9
-    assert spark.read.parquet(f"{stages}/title_counts").count() == 6
+    assert spark.read.parquet(f"{saved}/picks").count() == 9
+    assert spark.read.parquet(f"{saved}/title_counts").count() == 6
 
 
 @pytest.mark.parametrize(
@@ -241,7 +293,7 @@ def test_report_from_stored_lists(spark, tmp_path):
 
 def test_loading_again_adds_only_new_ratings_but_replaces_the_catalogue(spark, tmp_path):
     first = {"movies.csv": "1,One,\nx,Bad,\n", "r.csv": "1,1,4.0\n1,1,4.0\n1,x,4.0\n1,1,n/a\n2\n"}
-    second = {"movies.csv": "movieId,title,genres\n02,Two,\nshort\n", "r.csv": "2,2,3.0\n"}
+    second = {"movies.csv": "movieId,title,genres\n02,Two,\nshort\n", "s.csv": "2,2,3.0\n"}
     store = tmp_path / "store"
     for step, files in enumerate([first, first, second]):
         inbox = write_files(tmp_path / str(step), files)
@@ -259,6 +311,24 @@ def test_loading_again_adds_only_new_ratings_but_replaces_the_catalogue(spark, t
     )
 
 
+def test_a_name_stands_for_one_file_whether_loaded_in_turn_or_at_once(spark, tmp_path):
+    files = {"d1/r.csv": "1,1,4.0\n", "d2/r.csv": "1,1,4.0\n", "d2/s.csv": "1,1,4.0\n"}
+    inbox = Path(write_files(tmp_path / "in", files))
+    for folder, store in [(inbox, "at once"), (inbox / "d1", "in turn"), (inbox / "d2", "in turn")]:
+        assert run("load-ratings", folder, tmp_path / store) == 0
+    write_files(inbox, {"d3/r.csv": "1,1,5.0\n"})
+    assert run("load-ratings", inbox, tmp_path / "new") == 1
+    for store in (tmp_path / "at once", tmp_path / "in turn"):
+        assert run("load-ratings", inbox / "d3", store) == 1
+        loaded = spark.read.parquet(f"{store}/ratings").select("file_name", "line_no", "rating")
+        assert_same_rows(loaded, [("r.csv", 1, 4.0), ("s.csv", 1, 4.0)])
+
+
+def test_the_catalogue_loads_beside_an_unreadable_rating_file(tmp_path):
+    files = {"movies.csv": "1,One,Drama\n", "ratings.gz": "not compressed"}
+    assert run("load-catalogue", write_files(tmp_path / "in", files), tmp_path / "store") == 0
+
+
 def test_files_give_the_same_results_as_their_stored_lines(spark, sample, tmp_path):
     lines = select(sample, "SELECT file_name, {'no': line_no, 'text': line_text} FROM input_lines")
     files = {

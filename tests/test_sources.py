@@ -8,10 +8,13 @@ from urllib.parse import urlparse
 import pytest
 
 from reeltally import settings
+from reeltally.models.preference_rank import rank_by_preference
+from reeltally.operators.ratings import valid_ratings
 from reeltally.session import configured
+from reeltally.sources.bucketed import BucketedTable
 from reeltally.sources.folders import UnsafeOutput
 from reeltally.sources.scratch import materialize, materialized, shared_root
-from reeltally.sources.tables import append_new, small_table
+from reeltally.sources.tables import append_new, read_table, small_table
 from reeltally.sources.text import read_numbered_lines
 from reeltally.sources.versioned import VersionedTable
 from tests.helpers import assert_same_rows, write_files
@@ -86,13 +89,39 @@ def test_scratch_copies_lie_in_the_shared_folder(spark):
 
 
 def test_only_a_local_session_falls_back_to_a_temporary_folder():
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     local = SimpleNamespace(conf={}, sparkContext=context)
     assert shared_root(local) == shared_root(local)
-    assert Path(chosen[-1]).is_dir()
+    assert Path(urlparse(shared_root(local)).path).is_dir()
+
+
+def test_scratch_use_does_not_grow_with_the_iterations(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("reeltally.sources.scratch.shared_root", lambda _: str(tmp_path))
+
+    def n_tables_left(iterations):
+        before = set(tmp_path.glob("*/scratch-*"))
+        rank_by_preference(valid_ratings(read_table(spark, odd, "ratings")), iterations)
+        return len(set(tmp_path.glob("*/scratch-*")) - before)
+
+    assert n_tables_left(2) == n_tables_left(8)
+
+
+def test_a_bucketed_table_reads_writes_and_compacts_only_touched_buckets(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["key"], SCHEMA, ["key"])
+    state = dict.fromkeys(range(200), "first")
+    table.upsert(small_table(spark, list(state.items()), SCHEMA), 0)
+    with configured(spark, {settings.MAX_CHANGE_SETS.key: 2}):
+        for version in range(1, 7):
+            row = small_table(spark, [(7, str(version))], SCHEMA)
+            stored = table.matching(row, before=version)
+            assert_same_rows(stored, [(7, state[7])])
+            assert len(stored.inputFiles()) <= 3
+            table.upsert(row, version)
+            state[7] = str(version)
+    assert len(list(tmp_path.glob("v*/bucket=*"))) == settings.STATE_BUCKETS.default + 6
+    assert [folder[-1] for folder in table.superseded()] == ["1", "2"]
+    table.upsert(small_table(spark, [], SCHEMA), 7, removed=spark.range(5).toDF("key"))
+    assert_same_rows(table.read(), list(state.items())[5:])
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
