@@ -26,12 +26,12 @@ from reeltally.llm.arrays import as_binaries, as_lists, offsets_of, owners
 from reeltally.llm.dart_minhash import ShingleSets, band_keys, shingle_sets, signatures
 from reeltally.llm.workers import map_slices, slices, text_or_empty
 from reeltally.operators.components import connected_components
-from reeltally.operators.joins import lookup, spread
+from reeltally.operators.joins import broadcast_if_few, lookup, spread
 from reeltally.operators.ordered import explode_range
 from reeltally.sources.scratch import materialize, workspace
 
-# Ids up to which rows are picked out of the corpus by broadcast rather than by a shuffle.
-BROADCAST_IDS = 2_000_000
+# Rows of a few ids each up to which a table is broadcast. A larger one is joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 # What a member adds to the size of its tile besides its text, which bounds their number too.
 _MEMBER_BYTES = 1_024
@@ -74,7 +74,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     with the same id are one document, which is linked to whatever one of its texts is linked to.
     Rows without an id cannot be named and are left out. Further columns are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), text_or_empty()).where("doc_id IS NOT NULL")
+    docs = _named(docs)
     roots = materialize(_classes(docs, similarity))
     sizes = roots.groupBy("class_id").agg(F.count("*").alias("class_size"))
     classed = lookup(docs.select("doc_id").distinct(), lookup(roots, sizes, "class_id"), "doc_id")
@@ -92,9 +92,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     The rules are those of ``near_duplicate_classes``. Rows without an id stay.
     """
-    named = docs.select(F.col("doc_id").cast("long"), text_or_empty()).where("doc_id IS NOT NULL")
-    dropped = materialize(_classes(named, similarity).where("doc_id != class_id").select("doc_id"))
-    return docs.join(_broadcast_if_few(dropped), "doc_id", "left_anti").select(docs["*"])
+    classes = _classes(_named(docs), similarity)
+    dropped = materialize(classes.where("doc_id != class_id").select("doc_id"))
+    return docs.join(_few(dropped), "doc_id", "left_anti").select(docs["*"])
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty()).where("doc_id IS NOT NULL")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -102,33 +106,33 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         schema = "doc_id bigint, fingerprint binary, buckets array<bigint>"
         sketches = store(map_slices(docs, partial(_sketch, similarity), schema))
-        copies = store(_followers(sketches.select("fingerprint", "doc_id"), "fingerprint"))
-        distinct = sketches.join(copies, ["fingerprint", "doc_id"], "left_anti")
+        copies = store(_followers(sketches.select("fingerprint", "doc_id"), "fingerprint", store))
+        distinct = sketches.join(_few(copies), ["fingerprint", "doc_id"], "left_anti")
         bucketed = distinct.select(F.explode("buckets").alias("bucket"), "doc_id")
-        followers = _followers(bucketed, "bucket")
+        followers = _followers(bucketed, "bucket", store)
         seats = followers.select("leader", F.explode(F.array("leader", "doc_id")).alias("doc_id"))
         circles = store(seats.distinct())
 
-        wanted = docs.join(_broadcast_if_few(circles.select("doc_id")), "doc_id", "left_semi")
+        wanted = docs.join(_few(circles.select("doc_id")), "doc_id", "left_semi")
         texts = store(wanted.distinct().withColumn("size", F.octet_length("text") + _MEMBER_BYTES))
         members = circles.join(texts.select("doc_id", "size"), "doc_id")
         members = store(_with_tiles(members, ["leader"], similarity.tile_bytes))
-        links = store(_links_in_tiles(_first_seating(members), texts, similarity))
+        links = store(_links_in_tiles(store(_first_seating(members)), texts, similarity))
 
         crowded = members.where("n_tiles > 1").select("leader", "doc_id", "size")
         if not crowded.isEmpty():
             undecided = _undecided(crowded, texts, links, similarity, store)
-            seating = _second_seating(undecided, similarity.tile_bytes)
+            seating = store(_second_seating(undecided, similarity.tile_bytes))
             links = links.union(_links_in_tiles(seating, texts, similarity))
         components = connected_components(links.union(copies.select("doc_id", "leader")))
         return components.toDF("doc_id", "class_id")
 
 
-def _followers(rows: DataFrame, key: str) -> DataFrame:
+def _followers(rows: DataFrame, key: str, store: Store) -> DataFrame:
     """The rows that share their key with a smaller ``doc_id``, with the smallest as ``leader``."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    leaders = groups.where("leader < last").drop("last")
-    return lookup(rows, leaders, key, "inner").where("doc_id != leader")
+    leaders = store(groups.where("leader < last").drop("last"))
+    return lookup(rows, _few(leaders), key, "inner").where("doc_id != leader")
 
 
 def _with_tiles(members: DataFrame, group: list[str], tile_bytes: int) -> DataFrame:
@@ -206,7 +210,7 @@ def _second_seating(undecided: DataFrame, tile_bytes: int) -> DataFrame:
 
 
 def _links_in_tiles(seating: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    seated = seating.select("leader", "meeting", "doc_id").join(texts, "doc_id")
+    seated = texts.join(_few(seating.select("leader", "meeting", "doc_id")), "doc_id")
     meetings = (
         spread(seated, "leader", "meeting")
         .groupBy("leader", "meeting")
@@ -216,8 +220,8 @@ def _links_in_tiles(seating: DataFrame, texts: DataFrame, similarity: Similarity
     return map_slices(meetings, partial(_link_members, similarity), "one bigint, other bigint")
 
 
-def _broadcast_if_few(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
+def _few(stored: DataFrame) -> DataFrame:
+    return broadcast_if_few(stored, BROADCAST_ROWS)
 
 
 def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
