@@ -22,13 +22,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reeltally.llm import pfor
-from reeltally.llm.arrays import as_binaries, as_lists, from_lists, offsets_of
+from reeltally.llm.arrays import as_binaries, as_lists, from_binaries, from_lists, offsets_of
 from reeltally.llm.words import WordCache
 from reeltally.llm.workers import map_slices, slices, text_or_empty
 
@@ -184,9 +183,20 @@ def _checked_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids, offsets
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut before ASCII white space, and between a letter from a to z and a full stop or comma."""
+    data, offsets = from_binaries(texts)
+    is_cut = np.append((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))), True)
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return as_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 @functools.lru_cache(maxsize=1)
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A worker's encoder. It goes word by word if the tokenizer discards white space anyway."""
+    """A worker's encoder. It goes word by word if a probe shows that the tokenizer does too."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -203,8 +213,7 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     cache = WordCache(encode)
 
     def encode_by_word(texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        return cache.encode(words.flatten(), offsets_of(words.value_lengths().to_numpy()))
+        return cache.encode(*_split_words(texts))
 
-    probe = pa.array([" One, two\tthree's\n\n4  five\r\x0b\x0csix. "])
+    probe = pa.array([" One, two\tthree's\n\n4  five\r\x0b\x0csix... e.g.,  "])
     return encode_by_word if encode_by_word(probe).equals(encode(probe)) else encode
