@@ -34,6 +34,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/reeltally/{label}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one that goes, with its content, when the application ends."""
+    folder = Folder(spark, new_folder(spark, label))
+    folder.file_system.mkdirs(folder.location)
+    folder.file_system.deleteOnExit(folder.location)
+    return folder.path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
