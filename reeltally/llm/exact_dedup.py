@@ -22,7 +22,7 @@ from reeltally import settings
 from reeltally.operators.joins import broadcast_if_few, lookup
 from reeltally.session import configured
 from reeltally.sources.folders import Folder, require_apart
-from reeltally.sources.scratch import materialize, new_folder, workspace
+from reeltally.sources.scratch import materialize, passing_folder, workspace
 from reeltally.sources.tables import append_batch, read_batches
 
 # Locators up to which wanted rows are picked out of a scan by broadcast rather than by a shuffle.
@@ -163,12 +163,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     A stream reads files, so the rows are first written to the shared folder.
     """
-    folder = new_folder(docs.sparkSession, "exact-dedup")
-    others = [docs[name] for name in docs.columns if name not in ("doc_id", "text")]
-    staged = docs.select(F.col("doc_id").cast("long"), "text", F.struct("doc_id", *others))
-    staged.toDF("doc_id", "text", "others").write.parquet(f"{folder}/documents")
+    folder = passing_folder(docs.sparkSession, "exact-dedup")
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    docs.select(F.col("doc_id").cast("long"), "text", others).write.parquet(f"{folder}/documents")
     stream = ExactDeduplicator(docs.sparkSession, f"{folder}/documents", f"{folder}/work")
-    return stream.catch_up().kept_rows().select("text", "others.*").select(*docs.columns)
+    whole = F.col("others").withField("text", F.col("text")).alias("whole")
+    return stream.catch_up().kept_rows().select(whole).select("whole.*")
 
 
 def _content() -> Column:
