@@ -35,6 +35,7 @@ class _Composer:
         self._draws = draws
         self._style = draws.choices(["semantic", "classes", "unnamed"], [4, 4, 2])[0]
         self._is_terse = self._chance(0.15)
+        self._share_of_divs = 1.0 if self._chance(0.15) else 0.03
 
     def page(self) -> str:
         headline, site = self._words(3, 12), self._words(1, 2)
@@ -109,7 +110,7 @@ class _Composer:
         text = self._prose(max(1, longest // 8), longest)
         if self._chance(0.2):
             text += f" {self._link(1, 4)} {self._prose(4, 25)}"
-        return self._main("div" if self._chance(0.06) else "p", text)
+        return self._main("div" if self._chance(self._share_of_divs) else "p", text)
 
     def _header(self, site: str) -> str:
         tag = self._draws.choice(["h1", "h2", "div", "div"])

@@ -84,7 +84,7 @@ class PageTree:
         self._hidden_from = self._link_from = None
         self._run, self._run_link_chars, self._after_break = [], 0, False
         self.title = ""
-        self._read(html.removeprefix("﻿"))
+        self._read(html.removeprefix("\ufeff"))
         columns = zip(*self._nodes)
         self.parents, self.depths, self.traits, self.texts, self.link_chars, self.labels = columns
 

@@ -51,6 +51,7 @@ LAYOUTS = {
         <div class="x4"><h3>More</h3>{LINKS}</div></div>
         <div class="x5">&copy; 2020 Lake News</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>{HEAD}</h1>{ONE}<br><br>{TWO}</table>",
+    "divs": f"<nav>{LINKS}</nav><div><h1>{HEAD}</h1><div>{ONE}</div><div>{TWO}</div></div>",
     "bare": f"<h1>{HEAD}</h1><p>{ONE}<p>{TWO}",
 }
 
