@@ -173,8 +173,8 @@ def _load_ratings(
 
 def _new_files(lines: DataFrame, known: Sequence[Row]) -> list[Row]:
     """One file of each name that is not known yet. The list is no longer than Spark's own."""
-    checksum = F.sum(F.xxhash64("line_text").cast("decimal(20)"))
-    content = F.concat_ws(":", F.count("*"), checksum).alias("content")
+    checksums = F.bit_xor(F.xxhash64("line_text")), F.sum(F.hash("line_text"))
+    content = F.concat_ws(":", F.count("*"), *checksums).alias("content")
     contents, new = {file.file_name: file.content for file in known}, []
     for file in sorted(lines.groupBy("folder", "file_name").agg(content).collect()):
         if file.file_name not in contents:
