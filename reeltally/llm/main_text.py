@@ -23,7 +23,7 @@ from reeltally.sources.scratch import materialized
 
 
 def fit_extractor(
-    pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 200_000, n_composed: int = 600
+    pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 200_000, n_composed: int = 900
 ) -> BoostedTrees:
     """Learn what main text looks like, from the ``html`` of some pages and from composed layouts.
 

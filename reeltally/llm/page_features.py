@@ -129,14 +129,18 @@ class Forest:
         ]
 
     def _placement(self, anchors: np.ndarray, holds_anchor: np.ndarray) -> list[np.ndarray]:
-        """Where a node lies in the page, and how far up and down the tree from the anchor."""
+        """Where a node lies in the page and from the anchor, and how much plain text it holds."""
         before = offsets_of(self.chars)
         fork_depths = self.above(holds_anchor) - 1
         # The innermost element that holds both the anchor and a paragraph that is no furniture.
         is_aside = self.above(self.has(*_FURNITURE) & ~holds_anchor) > 0
-        is_prose = (self.chars - self.link_chars >= _LONG_BLOCK_CHARS) & ~is_aside
+        plain_chars = (self.chars - self.link_chars) * ~is_aside
+        plain, is_prose = self.below(plain_chars), plain_chars >= _LONG_BLOCK_CHARS
         holds_both = holds_anchor & (self.below(is_prose & (self.numbers >= anchors)) > 0)
         return [
+            plain,
+            _ratio(plain, plain[self.roots]),
+            _ratio(plain, self.below(self.chars)),
             self.depths,
             _ratio(before[:-1] - before[self.roots], self.below(self.chars)[self.roots]),
             holds_anchor,

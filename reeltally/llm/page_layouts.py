@@ -64,6 +64,9 @@ class _Composer:
         head = self._main(self._draws.choice(["h1", "h1", "h1", "h2"]), headline)
         if self._chance(0.2):
             head = self._part("header", head)
+        if self._chance(0.12):
+            stubs = ["", head, self._main("p", self._prose(1, 8))]
+            return self._part("article", self._draws.choice(stubs))
         n_further = self._draws.choice([0, 1, 2, 3, 4, 6, 9, 16])
         blocks = [self._paragraph(), *(self._body_block() for _ in range(n_further))]
         for insert in (self._advert, self._sidebar, self._form, self._notice):

@@ -109,6 +109,8 @@ def test_odd_rows(spark, model):
         "": "",
         "<<<>>> </p></div><![x <!-- &#" + "9" * 5_000: None,
         f"<nav>{LINKS}</nav>": "",
+        f"<nav>{LINKS}</nav><article></article><footer>{CHATTER}</footer>": "",
+        f"<nav>{LINKS}</nav><article><p>Sold out</article><footer>{CHATTER}</footer>": "Sold out",
         "<div>" * 20_000 + f"<article><p>{ONE}": ONE,
         "<article>" + f"<p>{ONE}" * 15_000: "\n".join([ONE] * 15_000),
     }
