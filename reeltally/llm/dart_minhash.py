@@ -23,6 +23,10 @@ from reeltally.llm.words import AT_WHITE_SPACE, Words, window_hashes
 _SHINGLE_BITS = 51
 _MAX_TEXTS = 2 ** (64 - _SHINGLE_BITS)
 _NO_DART = np.iinfo(np.int64).max
+# A dart's 64 random bits: when and how high it lands in its cell, and the lot for its coordinate.
+_DART = np.dtype([("moment", "<u4"), ("height", "<u2"), ("lot", "<u2")])
+# Bounds the darts in memory, even for a giant text.
+_STRIPS_AT_ONCE = 16_384
 
 # The number of darts in a cell, by 16 random bits: the quantiles of a Poisson law with mean 1.
 _DARTS_IN_CELL = np.searchsorted(
@@ -106,18 +110,22 @@ def _earliest_darts(sets: ShingleSets, n_coordinates: int, n_darts: float) -> np
     seeds = mix(sets.shingles[shingle] + level.view(np.uint64) * GOLDEN)
 
     n_cells = np.ceil(n_darts / sets.totals()).astype(np.int64)[text]
+    earliest = np.full((len(sets.offsets) - 1) * n_coordinates, _NO_DART)
+    for first in range(0, len(seeds), _STRIPS_AT_ONCE):
+        some = slice(first, first + _STRIPS_AT_ONCE)
+        strip, time, darts = _throw(seeds[some], n_cells[some])
+        times = (time << 32) | darts["moment"]
+        times[darts["height"] >= covered[some][strip]] = _NO_DART
+        coordinates = (darts["lot"].astype(np.int64) * n_coordinates) >> 16
+        np.minimum.at(earliest, text[some][strip] * n_coordinates + coordinates, times)
+    return earliest.reshape(-1, n_coordinates)
+
+
+def _throw(seeds: np.ndarray, n_cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every dart in the first cells of some strips: its strip, its cell's time, and its fields."""
     strip, time = owners(n_cells), ranges(0, n_cells)
     cells = mix(seeds[strip] + time.view(np.uint64) * GOLDEN)
-
     n_thrown = _DARTS_IN_CELL[cells.astype(np.uint16)]
     cell = owners(n_thrown)
     darts = mix(cells[cell] + ranges(1, n_thrown).view(np.uint64) * GOLDEN)
-    fields = darts.view([("moment", "<u4"), ("height", "<u2"), ("lot", "<u2")])
-    strip = strip[cell]
-    coordinates = (fields["lot"].astype(np.int64) * n_coordinates) >> 16
-    times = (time[cell] << 32) | fields["moment"]
-    times[fields["height"] >= covered[strip]] = _NO_DART
-
-    earliest = np.full((len(sets.offsets) - 1) * n_coordinates, _NO_DART)
-    np.minimum.at(earliest, (text * n_coordinates)[strip] + coordinates, times)
-    return earliest.reshape(-1, n_coordinates)
+    return strip[cell], time[cell], darts.view(_DART)

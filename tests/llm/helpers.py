@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows, rows_of
 # Names that the operators use themselves, and that an input may therefore clash with.
 CLASHING = (
     "row findings digest locator others content score ratio r role class_id leader size serial "
-    "ids chunk shard start host path rule verdict winner item side part toxic"
+    "ids chunk shard start host path rule verdict winner item side part toxic dotted.name"
 ).split()
 
 # Made-up texts at the edges: missing, blank, without words, in other scripts, with control bytes.

@@ -31,6 +31,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample):
     assert docs.where("NOT round_trip").isEmpty()
 
 
+def test_every_stage_takes_an_empty_table(spark, sample):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, documents(spark, []), sample).isEmpty()
+
+
 def test_run_encodes_most_of_the_sample(spark):
     encoded = corpus_pipeline.run(spark, sample_dir("sf0.001"))
     n_documents = len(stored(sample_dir("sf0.001"), "documents", "doc_id"))
