@@ -37,8 +37,8 @@ def plain_sql(job: Job) -> str | None:
     direct way, with no regard for scale, and the tests hold the jobs to them.
     """
     package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
+    statement = resources.files(package) / "sql" / f"{job.__name__}.sql" if package else None
+    if statement is None or not statement.is_file():
         return None
     is_about_ratings = package in (plans.__name__, streaming.__name__)
     text = statement.read_text("utf-8")
