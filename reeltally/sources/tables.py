@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -41,7 +42,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet with a schema, refusing a table in which Spark would fill a field with nulls."""
-    rows, stored = spark.read.schema(schema).parquet(path), spark.read.parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # A folder without files is an empty table.
+        return rows
     if missing := _field_names(rows.schema) - _field_names(stored.schema):
         raise UnusableInput(f"{path} lacks {', '.join(sorted(missing))}")
     return rows

@@ -14,7 +14,7 @@ from reeltally.session import configured
 from reeltally.sources.bucketed import BucketedTable
 from reeltally.sources.folders import UnsafeOutput
 from reeltally.sources.scratch import materialize, materialized, shared_root
-from reeltally.sources.tables import append_new, read_table, small_table
+from reeltally.sources.tables import UnusableInput, append_new, read_table, small_table
 from reeltally.sources.text import read_numbered_lines
 from reeltally.sources.versioned import VersionedTable
 from tests.helpers import assert_same_rows, write_files
@@ -35,6 +35,14 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
         assert_same_rows(lines, [(name, *line) for name in names for line in enumerate(texts, 1)])
 
 
+def test_a_table_may_lack_files_but_not_columns(spark, tmp_path):
+    (tmp_path / "ratings.parquet").mkdir()
+    assert read_table(spark, str(tmp_path), "ratings").isEmpty()
+    spark.range(1).toDF("movie_id").write.parquet(f"{tmp_path}/movies.parquet")
+    with pytest.raises(UnusableInput, match="genres, title"):
+        read_table(spark, str(tmp_path), "movies")
+
+
 def test_a_versioned_table_applies_changes_and_compacts(spark, tmp_path):
     table, states = VersionedTable(spark, str(tmp_path), ["key"], SCHEMA), [{}]
     steps = [
