@@ -53,6 +53,7 @@ def score_documents(
     order: int = 3,
     delete_one_in: int = 10,
     shard_tokens: int = 1_000_000,
+    fan_in: int = 100_000,
 ) -> Scored:
     """Learn from the rows for which ``is_training`` is true, and score the ``text`` of all rows.
 
@@ -69,6 +70,7 @@ def score_documents(
     Without training rows every token is the unknown one, and both scores are 0. Further columns
     are read only by ``is_training``. One in ``delete_one_in`` training texts is used to fit the
     weights. They are drawn by content, so that no text is predicted from its own copies.
+    ``shard_tokens`` and ``fan_in`` change only how the counting is divided (see ``ngram_counts``).
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")
@@ -82,8 +84,9 @@ def score_documents(
     for row in blocks.groupBy("role").agg(F.sum("n_tokens"), F.sum(F.size("doc_ids"))).collect():
         sizes[row.role] = row[1:]
     n_shards = shards_for(sizes[:, 0].sum(), shard_tokens)
+    count = partial(count_ngrams, blocks, n_shards=n_shards, n_blocks=blocks.count(), fan_in=fan_in)
     with configured(docs.sparkSession, _FREE_SHUFFLES):
-        by_order = [materialize(count_ngrams(blocks, n, n_shards)) for n in range(order, 0, -1)]
+        by_order = [materialize(count(n)) for n in range(order, 0, -1)]
     n_types = by_order[-1].agg(F.sum("n_types")).first()[0] or 0
     answers = reduce(DataFrame.union, by_order)
 

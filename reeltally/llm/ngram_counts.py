@@ -6,6 +6,10 @@ n-grams, with its own counts, to *shards* chosen by hash. A shard adds them up a
 order it was asked, so the keys need not travel back. However common an n-gram is, it leaves each
 block only once.
 
+The shard of a common n-gram would still hear from every block. So where blocks are many, *relays*
+each merge the questions of some of them, ask in their place and pass the answer on. That adds a
+level to the sum and changes no count.
+
 N-grams are told apart by 64-bit hashes.
 """
 
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 from reeltally.llm.arrays import GOLDEN, as_binaries, as_lists, from_binaries, mix, offsets_of
 from reeltally.llm.words import AT_WHITE_SPACE, Words
 from reeltally.llm.workers import map_slices
+from reeltally.sources.scratch import materialize
 
 BLOCK_BYTES = 6 * 2**20
 
@@ -36,6 +41,8 @@ _BLOCKS = (
 # A count travels as one byte. This value says that it is to be found in a list of larger ones.
 _LARGE = 255
 _COUNTS = "small binary, large binary"
+_QUESTIONS = f"block bigint, shard bigint, role bigint, keys binary, {_COUNTS}"
+_ANSWERS = f"block bigint, shard bigint, after_deletion boolean, n_types bigint, {_COUNTS}"
 
 
 class Role(IntEnum):
@@ -52,17 +59,17 @@ def make_blocks(docs: DataFrame) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def count_ngrams(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
+def count_ngrams(blocks: DataFrame, n: int, n_shards: int, n_blocks: int, fan_in: int) -> DataFrame:
     """The shards' answers about each block's n-grams, to be read by ``Block.counts``.
 
     Blocks of deleted documents get a second answer, marked ``after_deletion``, that counts only
     the retained documents. Summed over all rows, ``n_types`` is the number of counted n-grams.
+    No shard or relay hears from much more than ``fan_in`` askers of one role.
     """
-    address = "block bigint, shard bigint"
-    schema = f"{address}, role bigint, keys binary, {_COUNTS}"
-    questions = map_slices(blocks, partial(_ask, n, n_shards), schema)
-    schema = f"{address}, after_deletion boolean, n_types bigint, {_COUNTS}"
-    return questions.groupBy("shard").applyInArrow(_answer, schema).withColumn("n", F.lit(n))
+    if fan_in < 2:
+        raise ValueError(f"fan_in must be at least 2, not {fan_in}")
+    questions = map_slices(blocks, partial(_ask, n, n_shards), _QUESTIONS)
+    return _resolve(questions, n_blocks, fan_in).withColumn("n", F.lit(n))
 
 
 def shards_for(n_tokens: int, shard_tokens: int) -> int:
@@ -145,28 +152,68 @@ def _ask(n: int, n_shards: int, blocks: pa.RecordBatch) -> Iterator[pa.RecordBat
         )
 
 
+def _resolve(questions: DataFrame, n_askers: int, fan_in: int) -> DataFrame:
+    if n_askers <= fan_in:
+        return questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    n_relays = math.ceil(n_askers / fan_in)
+    relay = F.pmod(F.xxhash64("block"), F.lit(n_relays)) * len(Role) + F.col("role")
+    gathered = questions.withColumn("relay", relay).groupBy("relay", "shard")
+    answers = materialize(_resolve(gathered.applyInArrow(_merge, _QUESTIONS), n_relays, fan_in))
+    return gathered.cogroup(answers.groupBy("block", "shard")).applyInArrow(_pass_on, _ANSWERS)
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     keys, offsets = from_binaries(questions["keys"], np.uint64)
     codes, _ = pd.factorize(keys)
     own_counts, asker_roles = _unpack_counts(questions), questions["role"].to_numpy()
     roles = np.repeat(asker_roles.astype(np.int8), np.diff(offsets))
 
-    def answers(is_counted: np.ndarray, after_deletion: bool) -> pa.Table:
-        totals = np.bincount(codes, own_counts * is_counted).astype(np.int64)
-        n_types = np.zeros(len(questions), np.int64)
-        n_types[0] = 0 if after_deletion else np.count_nonzero(totals)
-        return pa.table(
-            {
-                "block": questions["block"],
-                "shard": questions["shard"],
-                "after_deletion": pa.repeat(after_deletion, len(questions)),
-                "n_types": n_types,
-                **_pack_counts(totals[codes], offsets),
-            }
-        )
-
-    second = answers(roles == Role.RETAINED, True).filter(asker_roles == Role.DELETED)
-    return pa.concat_tables([answers(roles != Role.UNCOUNTED, False), second])
+    counted = np.bincount(codes, own_counts * (roles != Role.UNCOUNTED)).astype(np.int64)
+    first = _replies(questions, counted[codes], offsets, False, np.count_nonzero(counted))
+    retained = np.bincount(codes, own_counts * (roles == Role.RETAINED)).astype(np.int64)
+    second = _replies(questions, retained[codes], offsets, True, 0)
+    return pa.concat_tables([first, second.filter(asker_roles == Role.DELETED)])
+
+
+def _merge(questions: pa.Table) -> pa.Table:
+    """A relay's own question. Its keys are sorted, so ``_pass_on`` finds their order again."""
+    keys, codes = np.unique(from_binaries(questions["keys"], np.uint64)[0], return_inverse=True)
+    counts = np.bincount(codes, _unpack_counts(questions)).astype(np.int64)
+    one_list = np.array([0, len(keys)])
+    return pa.table(
+        {
+            "block": questions["relay"][:1],
+            "shard": questions["shard"][:1],
+            "role": questions["role"][:1],
+            "keys": as_binaries(keys, one_list),
+            **_pack_counts(counts, one_list),
+        }
+    )
+
+
+def _pass_on(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    """Share out each answer that a relay got among those who asked it."""
+    keys, offsets = from_binaries(questions["keys"], np.uint64)
+    _, codes = np.unique(keys, return_inverse=True)
+    return pa.concat_tables(
+        _replies(questions, _unpack_counts(answers.slice(row, 1))[codes], offsets, **marks)
+        for row, marks in enumerate(answers.select(["after_deletion", "n_types"]).to_pylist())
+    )
+
+
+def _replies(
+    questions: pa.Table, counts: np.ndarray, offsets: np.ndarray, after_deletion: bool, n_types: int
+) -> pa.Table:
+    """An answer to each question. The first one carries ``n_types``."""
+    return pa.table(
+        {
+            "block": questions["block"],
+            "shard": questions["shard"],
+            "after_deletion": pa.repeat(after_deletion, len(questions)),
+            "n_types": np.pad([n_types], (0, len(questions) - 1)),
+            **_pack_counts(counts, offsets),
+        }
+    )
 
 
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.llm import ngram_counts
 from reeltally.llm.interpolated_lm import fit_mixture, score_documents
 from reeltally.llm.queries import language_model_scores
 from tests.helpers import assert_same_rows, rows_of
@@ -66,6 +67,22 @@ def test_scores_match_plain_counting_and_weights_follow_the_text(spark):
     assert scored.weights[3, 7, 3] > 0.8
 
 
+def test_relays_bound_the_shard_of_a_common_word_and_change_no_score(spark, monkeypatch):
+    def answer_few(questions):
+        assert len(questions) <= 3 * len(ngram_counts.Role)
+        return answer(questions)
+
+    answer = ngram_counts._answer
+    monkeypatch.setattr(ngram_counts, "_answer", answer_few)
+    rows = [*((n, chained(n)) for n in range(400)), *odd_rows()]
+    docs = documents(spark, rows).repartition(8)
+    scored = score_documents(docs, F.col("doc_id") % 4 > 0, shard_tokens=30_000, fan_in=3)
+    assert_same_rows(scored.documents, brute_force(rows, lambda i: i % 4 > 0, scored.weights))
+
+    monkeypatch.undo()
+    assert scored.weights == pytest.approx(score_documents(docs, F.col("doc_id") % 4 > 0).weights)
+
+
 def test_without_training_rows_or_any_rows(spark):
     untrained = score_documents(documents(spark, [(1, "a b")]), F.lit(False), order=2).documents
     assert rows_of(untrained) == [(1, False, 3, 0, 0, 0.0, 0.0)]
