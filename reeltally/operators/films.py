@@ -1,10 +1,11 @@
 """Decide which catalogue ids stand for one film.
 
 Every title that an id has borne is evidence, which is how aliases connect. Two ids are one film if
-they have the same release year and two of their names agree, apart from spelling conventions, a
-recut label or a single typo. The year keeps remakes apart; numerals and part letters keep sequels
-apart. One letter can also make another word, so a typo needs a second sign: a genre in common or,
-where genres are unknown, that the letter was dropped or added rather than replaced.
+they have the same release year and two of their names agree, apart from spelling conventions, an
+alias or recut label or a single typo. The year keeps remakes apart; numerals and part letters keep
+sequels apart. One letter can also make another word, so a typo needs a second sign: that one entry
+has all the genres of the other or, where genres are unknown, that a letter was dropped or added.
+A letter added at the end may make a plural, so there the genres have to be the same.
 """
 
 import unicodedata
@@ -35,13 +36,17 @@ RECUT_LABELS = (
     "uncut",
 )
 
+# Labels that mark another listing of the same film when they begin a title.
+ALIAS_LABELS = ("aka", "alias", "also known as")
+
 # In a shorter name, one changed letter is as likely to make another word as to be a typo.
 MIN_TYPO_LENGTH = 10
 
 _YEAR = r"\(([0-9]{4})\)"
 _RECUT = rf"(?<=[-:,()]) *(the )?({'|'.join(RECUT_LABELS)})\)? *({_YEAR})?\z"
+_ALIAS = rf"\A({'|'.join(ALIAS_LABELS)}):? +(?!{_YEAR})"
 _ARTICLE = r"\A(the|an?) |, (the|an?)\b"
-_NUMERAL = r"[0-9]+|\b[ivx]+\b|(?<=\b(?:part|volume|chapter|episode) )[a-z]\b"
+_NUMERAL = r"[0-9]+|\b[ivx]+\b|(?<=\b(?:part|volume|chapter|episode) )[a-z]\b|(?<= )[a-z](?=[ :]*\z)"
 
 # Code points of the accented Latin letters and of the full-width forms of ASCII.
 _FOLDED_RANGES = (range(0x00C0, 0x0180), range(0xFF01, 0xFF5F))
@@ -82,7 +87,8 @@ def resolve_films(entries: DataFrame, ratings: DataFrame) -> DataFrame:
 def _names(usage: DataFrame) -> DataFrame:
     """Reduce each title to its letters and digits, its numerals, its year and a recut flag."""
     text = F.col("text")
-    bare = F.regexp_replace(F.regexp_replace(text, _RECUT, ""), f"{_YEAR}|{_ARTICLE}", " ")
+    unlabelled = F.regexp_replace(F.regexp_replace(text, _RECUT, ""), _ALIAS, "")
+    bare = F.regexp_replace(unlabelled, f"{_YEAR}|{_ARTICLE}", " ")
     return (
         usage.select("movie_id", _fold(unquote(F.col("title"))).alias("text"))
         .withColumn("bare", bare)
@@ -139,8 +145,12 @@ def _links(names: DataFrame, genres: DataFrame) -> DataFrame:
     for end in "ab":
         spelled = telling.toDF(f"text_{end}", *context, f"id_{end}", f"genres_{end}")
         typos = lookup(typos, spelled, [f"text_{end}", *context], "inner")
+    is_extended = F.startswith("text_a", "text_b") | F.startswith("text_b", "text_a")
     is_slip = F.length("text_a") != F.length("text_b")
-    is_confirmed = F.coalesce(F.arrays_overlap("genres_a", "genres_b"), is_slip)
+    n_shared = F.array_size(F.array_intersect("genres_a", "genres_b"))
+    genres_agree = n_shared == F.least(F.array_size("genres_a"), F.array_size("genres_b"))
+    same_genres = F.col("genres_a") == F.col("genres_b")
+    is_confirmed = F.when(is_extended, same_genres).otherwise(F.coalesce(genres_agree, is_slip))
     return same_name.union(typos.where(is_confirmed).select("id_a", "id_b"))
 
 
