@@ -16,6 +16,15 @@ def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def read_with_rentals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The catalogue entries and the valid ratings of the service and its rental shop together."""
+    movies, ratings = (
+        read_table(spark, data_dir, name).union(read_table(spark, data_dir, f"rental_{name}"))
+        for name in ("movies", "ratings")
+    )
+    return movies, valid_ratings(ratings)
+
+
 def read_identified_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ratings that have a user and a movie. Unreadable numbers are null."""
     return identified_ratings(read_table(spark, data_dir, "ratings"))

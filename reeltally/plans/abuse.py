@@ -6,7 +6,7 @@ from reeltally.operators import bursts, rings, twins
 from reeltally.operators.catalogue import with_titles
 from reeltally.operators.changes import rating_changes, surviving_ratings
 from reeltally.operators.joins import lookup
-from reeltally.plans._inputs import read_movies, read_valid_ratings
+from reeltally.plans._inputs import read_movies, read_valid_ratings, read_with_rentals
 from reeltally.sources.tables import output_folder, read_table, replace_table
 
 
@@ -49,7 +49,23 @@ def detect_vote_rings(
     """
     folder = output_folder(spark, data_dir, output_dir, "rings")
     movies, feed = read_movies(spark, data_dir), read_table(spark, data_dir, "rating_feed")
-    ratings = surviving_ratings(read_valid_ratings(spark, data_dir), rating_changes(feed))
+    return _report_rings(read_valid_ratings(spark, data_dir), feed, movies, folder)
+
+
+def detect_rental_rings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Uncover vote rings across the service and its rental shop, which share their accounts.
+
+    Returns and stores the same as ``detect_vote_rings``, for the ratings and titles of both.
+    """
+    folder = output_folder(spark, data_dir, output_dir, "rings")
+    movies, ratings = read_with_rentals(spark, data_dir)
+    return _report_rings(ratings, read_table(spark, data_dir, "rating_feed"), movies, folder)
+
+
+def _report_rings(stored: DataFrame, feed: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
+    ratings = surviving_ratings(stored, rating_changes(feed))
     scores, members = rings.find_rings(ratings)
     members = replace_table(members, f"{folder}/members")
     recount = rings.recount_without(members, ratings, movies)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators import catalogue, catalogue_checks, films, spelling
 from reeltally.operators.changes import entry_changes
-from reeltally.plans._inputs import read_movies, read_valid_ratings
+from reeltally.plans._inputs import read_movies, read_valid_ratings, read_with_rentals
 from reeltally.sources.tables import read_table
 
 
@@ -60,6 +60,19 @@ def resolve_same_films(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per id in the catalogue or its edits: its ``film_id`` and ``film_title``, the film's
     ``n_movies`` ids, and ``n_fans`` of the id and ``n_film_fans`` of the film.
     """
-    puts = entry_changes(read_table(spark, data_dir, "movie_edits")).where("not is_removed")
-    entries = read_movies(spark, data_dir).unionByName(puts.select("movie_id", "title", "genres"))
+    entries = _with_puts(read_movies(spark, data_dir), read_table(spark, data_dir, "movie_edits"))
     return films.resolve_films(entries, read_valid_ratings(spark, data_dir))
+
+
+def resolve_rental_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the rental shop's entries to the catalogue's films, and count their fans together.
+
+    The columns are those of ``resolve_same_films``, for the ids and ratings of both.
+    """
+    movies, ratings = read_with_rentals(spark, data_dir)
+    entries = _with_puts(movies, read_table(spark, data_dir, "movie_edits"))
+    return films.resolve_films(entries, ratings)
+
+
+def _with_puts(movies: DataFrame, edits: DataFrame) -> DataFrame:
+    return movies.unionByName(entry_changes(edits).where("not is_removed").select(movies.columns))

@@ -29,6 +29,7 @@ SCHEMAS = {
         "edited_at timestamp"
     ),
 }
+SCHEMAS |= {f"rental_{name}": SCHEMAS[name] for name in ("movies", "ratings")}
 
 
 class UnusableInput(ValueError):

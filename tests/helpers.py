@@ -36,6 +36,7 @@ ARROW_SCHEMAS = {
         edit_id=_ID, movie_id=_ID, change_kind=_TEXT, title=_TEXT, genres=_TEXT, edited_at=_TIME
     ),
 }
+ARROW_SCHEMAS |= {f"rental_{name}": ARROW_SCHEMAS[name] for name in ("movies", "ratings")}
 
 # Settings under which a few hundred rows take the paths that are meant for huge groups.
 AS_IF_HUGE = {

@@ -65,6 +65,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "rating_lists": [(draw.movie(), draw.choice(TITLES), draw.pairs()) for _ in range(60)],
         "rating_feed": draw.shuffled(feed + feed[:60] + feed[:1] * 100),
         "movie_edits": draw.shuffled(edits + edits[:20]),
+        "rental_movies": [(600 + n // 2, *entry[1:]) for n, entry in enumerate(movies)] + movies,
+        "rental_ratings": draw.shuffled(ratings[:100] * 2),
     }
 
 

@@ -1,6 +1,6 @@
 """Resolving catalogue ids to films. The titles and their typos are made up."""
 
-from reeltally.plans.catalogue import resolve_same_films
+from reeltally.plans.catalogue import resolve_rental_films, resolve_same_films
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, at, rows_of, select, write_table
 
@@ -64,6 +64,32 @@ def test_one_letter_or_a_missing_year_is_not_enough(spark, tmp_path):
     assert rows_of(films.where("movie_id != film_id").select("movie_id", "film_id")) == [(1, 0)]
 
 
+def test_rental_entries_join_their_film_and_look_alikes_do_not(spark, tmp_path):
+    listed = [
+        (1, '"Cobalt Harvest, The (2009)"', "Drama|War"),
+        (2, "Space Saga Part B (2005)", "Sci-Fi"),
+        (3, "Alias (2002)", "Crime"),
+    ]
+    rented = {
+        (11, "Alias The Cobalt Harvest (2009)", "Drama|War"): 1,
+        (12, "Space Saga Pert B (2005)", "Sci-Fi"): 2,
+        (13, "ALIAS (2002)", None): 3,
+        (14, "The Cobalt Harvests (2009)", "Drama"): 14,
+        (15, "The Cobalt Hardest (2009)", "Drama|Sport"): 15,
+        (16, "Space Saga Pert A (2005)", "Sci-Fi"): 16,
+    }
+    write_table(tmp_path, "movies", listed)
+    write_table(tmp_path, "rental_movies", [*rented, *rented, (None, None, None)])
+    write_table(tmp_path, "ratings", [(1, 1, "4.0", None), (2, 2, "3.0", None)])
+    write_table(tmp_path, "rental_ratings", [(2, 11, "5.0", None), (None, 11, "n/a", None)])
+    films = resolve_rental_films(spark, write_table(tmp_path, "movie_edits", []))
+    expected = {1: 1, 2: 2, 3: 3} | {entry[0]: film for entry, film in rented.items()}
+    assert_same_rows(
+        films.select("movie_id", "film_id", "n_film_fans"),
+        [(movie, film, 2 * (film == 1)) for movie, film in expected.items()],
+    )
+
+
 def test_every_listed_id_gets_one_film_and_keeps_its_fans(spark, data_dir):
     expected = select(
         data_dir,
