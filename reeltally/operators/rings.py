@@ -3,7 +3,9 @@
 Three kinds of evidence link accounts:
 
 * ``wave``: throwaway accounts that push or sink one movie on one day, far above its usual rate;
-* ``lockstep``: accounts whose extreme votes go to the same movies on the same days;
+* ``lockstep``: accounts whose extreme votes go to the same movies on the same days, or that join
+  the same *rushes*, spells in which a movie is pushed or sunk against its usual verdict. Comparing
+  rushes alone keeps a long ordinary history from hiding a ring;
 * ``copy``: accounts that give the same movies the same ratings.
 
 Accounts connected by links form a ring. A link is missed at most once in a thousand times, however
@@ -12,7 +14,7 @@ many accounts there are. Accounts that match the same leader are not compared wi
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import utc_date
@@ -38,6 +40,14 @@ WAVE_ACCOUNTS = 10
 WAVE_FACTOR = 5
 WAVE_SHARE = 0.2
 
+# A rush takes this many votes of one aim, within one of these numbers of days either way.
+RUSH_VOTES = 4
+RUSH_REACHES = (3, 45)
+
+# Their least share of the movie's votes then: in itself, and as a multiple of that at other times.
+RUSH_SHARE = 0.6
+RUSH_CONTRAST = 2
+
 # The fewest votes from which lockstep and copying are inferred, and how alike they have to be.
 LOCKSTEP_VOTES = 4
 COPIED_VOTES = 8
@@ -66,7 +76,8 @@ def find_rings(ratings: DataFrame) -> Rings:
 
     The ``score``, from 0 to 1, is the geometric mean of ``overlap`` (the share of the ring's votes
     that go to a movie with another of its votes), and the ``agreement`` in stars and closeness in
-    ``timing`` of those votes. ``movie_id`` is the movie that the ring moves furthest.
+    ``timing`` of those votes. ``movie_id`` is the movie that the ring moves furthest. Accounts
+    that are linked by their rushes are scored on their votes in rushes alone.
     """
     stars = F.col("rating")
     votes = materialize(
@@ -76,9 +87,12 @@ def find_rings(ratings: DataFrame) -> Rings:
         .withColumn("aim", F.when(stars >= PUSH_STARS, "push").when(stars <= SINK_STARS, "sink"))
     )
     extreme = votes.where(F.col("aim").isNotNull())
+    rushed = materialize(lookup(extreme, _rushes(votes), ["movie_id", "rated_on", "aim"], "inner"))
+    in_rushes = materialize(_alike_links(rushed, ["movie_id", "rush", "aim"], LOCKSTEP_VOTES))
+    throughout = _alike_links(extreme, ["movie_id", "rated_on", "aim"], LOCKSTEP_VOTES)
     by_evidence = {
         "wave": _wave_links(votes),
-        "lockstep": _alike_links(extreme, ["movie_id", "rated_on", "aim"], LOCKSTEP_VOTES),
+        "lockstep": throughout.union(in_rushes),
         "copy": _alike_links(votes, ["movie_id", "rating"], COPIED_VOTES),
     }
     links = materialize(union_labelled(by_evidence, "evidence"))
@@ -89,7 +103,11 @@ def find_rings(ratings: DataFrame) -> Rings:
         .groupBy("ring_id")
         .agg(F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence"))
     )
-    ring_votes = materialize(lookup(votes, members, "user_id", "inner"))
+    rushers = in_rushes.select(F.explode(F.array("user_id", "leader")).alias("user_id")).distinct()
+    telling = lookup(votes, rushers, "user_id", "left_anti").unionByName(
+        lookup(rushed, rushers, "user_id", "left_semi").drop("rush")
+    )
+    ring_votes = materialize(lookup(telling, members, "user_id", "inner"))
     scores = evidence.join(_accounts(ring_votes), "ring_id").join(_score(ring_votes), "ring_id")
     scores = materialize(scores)
 
@@ -137,6 +155,42 @@ def _wave_links(votes: DataFrame) -> DataFrame:
     return lookup(suspect, waves, [*day, "aim"], "inner").select("user_id", "leader")
 
 
+def _rushes(votes: DataFrame) -> DataFrame:
+    """Each movie, day and aim that is part of a ``rush``, which is named after its first day.
+
+    A film club disagrees on the stars, and the crowd at a premiere agrees with later viewers, so
+    neither makes one. The windows hold a row per day and aim, so the calendar bounds them.
+    """
+    day = F.unix_date("rated_on")
+    of_aim = Window.partitionBy("movie_id", "aim").orderBy(day)
+    widest = F.greatest(*[F.when(_is_rush(reach), reach) for reach in RUSH_REACHES])
+    goes_on = day - F.lag(day).over(of_aim) <= F.col("reach")
+    return (
+        votes.groupBy("movie_id", "rated_on", "aim")
+        .agg(F.count("*").alias("n_votes"))
+        .repartition("movie_id")
+        .withColumn("reach", widest)
+        .dropna(subset=["aim", "reach"])
+        .withColumn("opening", F.when(goes_on, None).otherwise(F.col("rated_on")))
+        .select("movie_id", "rated_on", "aim", F.max("opening").over(of_aim).alias("rush"))
+    )
+
+
+def _is_rush(reach: int) -> Column:
+    """Whether a day's aim stands out in the spell around it, and outdoes the spells before."""
+
+    def n_votes(first: int, last: int, *group: str) -> Column:
+        by_day = Window.partitionBy("movie_id", *group).orderBy(F.unix_date("rated_on"))
+        return F.zeroifnull(F.sum("n_votes").over(by_day.rangeBetween(first, last)))
+
+    ever = Window.unboundedPreceding, Window.unboundedFollowing
+    n_alike, n_all = n_votes(-reach, reach, "aim"), n_votes(-reach, reach)
+    n_before = n_votes(-reach - WAVE_FACTOR * (2 * reach + 1), -reach - 1, "aim")
+    usual_share = (n_votes(*ever, "aim") - n_alike) / (n_votes(*ever) - n_all + RUSH_VOTES)
+    least_share = F.greatest(F.lit(RUSH_SHARE), RUSH_CONTRAST * usual_share)
+    return n_alike >= F.greatest(F.lit(RUSH_VOTES), n_before, least_share * n_all)
+
+
 def _alike_links(votes: DataFrame, traits: list[str], min_votes: int) -> DataFrame:
     items = votes.select("user_id", F.xxhash64(*traits).alias("item"))
     owners, pairs = similar_sets(items, min_votes, MIN_JACCARD, only_connect=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally import settings
 from reeltally.operators.twins import DESIGN_JACCARD, DESIGN_MISS_RATE, banding, similar_sets
-from reeltally.plans.abuse import approx_twin_accounts, detect_vote_rings
+from reeltally.plans.abuse import approx_twin_accounts, detect_rental_rings, detect_vote_rings
 from reeltally.session import configured
 from tests.brute_force import grouped
 from tests.helpers import assert_same_rows, at, rows_of, select, write_table
@@ -111,6 +111,41 @@ def test_planted_rings_are_found_and_honest_users_are_not(spark, tmp_path):
     assert_same_rows(recount, [("Pushed", 30, 0), ("Sunk", 20, 0), ("Hit", 60, 60)])
 
 
+def test_long_histories_hide_no_ring_and_harmless_groups_make_none(spark, tmp_path):
+    draw = random.Random(3)
+
+    def group(first, stars, days):
+        """Eight accounts that rate the same six movies, each movie within some days."""
+        users, movies = range(first, first + 8), range(first, first + 6)
+        return [
+            (u, m, draw.choice(stars), at(m % 100 * 70 + draw.uniform(-days, days) / 2))
+            for u in users
+            for m in movies
+        ]
+
+    every_star = ["1", "2", "3", "4", "5"]
+    overnight, slow = group(1000, ["0.5", "1.0"], 0.5), group(2000, ["5.0"], 20)
+    club, fans = group(3000, every_star, 0.2), group(4000, ["5.0"], 3_000)
+    premieres = group(5000, ["5.0"], 0.2)
+    later = [(6000 + n, 5000 + n % 6, "5.0", at(500 + 9 * n)) for n in range(120)]
+    together = overnight + slow + club + fans + premieres
+    histories = [
+        (user, movie, draw.choice(every_star), at(draw.randint(-900, 900)))
+        for user in sorted({row[0] for row in together})
+        for movie in draw.sample(range(300), 40)
+    ]
+    write_table(tmp_path, "ratings", histories + later)
+    write_table(tmp_path, "rental_ratings", [*together, *together[:9], (None,) * 4])
+    write_table(tmp_path, "rental_movies", [(movie, "Sunk", None) for movie in range(1000, 1006)])
+    write_table(tmp_path, "movies", [])
+
+    rings = detect_rental_rings(spark, write_table(tmp_path, "rating_feed", []))
+    assert_same_rows(
+        rings.select("ring_id", "evidence", "n_accounts", "flagged", "title"),
+        [(1000, "lockstep", 8, True, "Sunk"), (2000, "lockstep", 8, True, "")],
+    )
+
+
 def test_rings_account_for_their_members(spark, data_dir, tmp_path):
     rings = detect_vote_rings(spark, data_dir, str(tmp_path))
     members = spark.read.parquet(f"{tmp_path}/members")
