@@ -46,7 +46,8 @@ _YEAR = r"\(([0-9]{4})\)"
 _RECUT = rf"(?<=[-:,()]) *(the )?({'|'.join(RECUT_LABELS)})\)? *({_YEAR})?\z"
 _ALIAS = rf"\A({'|'.join(ALIAS_LABELS)}):? +(?!{_YEAR})"
 _ARTICLE = r"\A(the|an?) |, (the|an?)\b"
-_NUMERAL = r"[0-9]+|\b[ivx]+\b|(?<=\b(?:part|volume|chapter|episode) )[a-z]\b|(?<= )[a-z](?=[ :]*\z)"
+_PART_LETTER = r"(?<=\b(?:part|volume|chapter|episode) )[a-z]\b|(?<= )[a-z](?=[ :]*\z)"
+_NUMERAL = rf"[0-9]+|\b[ivx]+\b|{_PART_LETTER}"
 
 # Code points of the accented Latin letters and of the full-width forms of ASCII.
 _FOLDED_RANGES = (range(0x00C0, 0x0180), range(0xFF01, 0xFF5F))
