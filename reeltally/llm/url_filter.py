@@ -3,21 +3,33 @@
 A URL could be matched by each of its host's suffixes together with each of its path's prefixes.
 Those combinations, over the whole corpus, are the universe of a Bloom filter cascade that lists
 the rules. The cascade then judges every URL exactly, in a scan without a shuffle or Python.
+
+Every task holds the whole cascade, so its size must not follow the list's. A long list is therefore
+split into parts with a cascade each, and a URL carries its best rule so far from one to the next.
 """
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.bloom_cascade import BloomCascade
+from reeltally.sources.scratch import supersede
 
 VERDICTS = ("allow", "block")
+# So many rules take about 5 MB against a universe of a trillion keys.
+RULES_PER_CASCADE = 1_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    rules_per_cascade: int = RULES_PER_CASCADE,
+) -> DataFrame:
     """Judge each page's ``url`` by rules of ``host``, ``path`` and ``verdict``.
 
     The host runs from the first '://' to '/', '?' or '#', with A-Z in lower case; the path runs on
@@ -29,17 +41,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     winning ``rule`` as host and path in one, and its ``verdict``. Where no rule fits, they are null
     and ``default``. A rule's null path is empty. Rules without a host, or with a verdict other than
     'allow' and 'block', are ignored. Further columns are not read.
+
+    ``rules_per_cascade`` changes only how the work is divided: each further part of the list stores
+    the rows once more.
     """
-    judged = _judged(pages.select("page_id", "url"), rules, default)
+    judged = _judged(pages.select("page_id", "url"), rules, default, rules_per_cascade)
     return judged.select("row.page_id", "host", "path", "rule", "verdict")
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def drop_blocked(
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    rules_per_cascade: int = RULES_PER_CASCADE,
+) -> DataFrame:
     """The rows that ``judge_urls`` allows, with all their columns."""
-    return _judged(pages, rules, default).where(F.col("verdict") == "allow").select("row.*")
+    judged = _judged(pages, rules, default, rules_per_cascade)
+    return judged.where(F.col("verdict") == "allow").select("row.*")
 
 
-def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+def _judged(pages: DataFrame, rules: DataFrame, default: str, rules_per_cascade: int) -> DataFrame:
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, not {default!r}")
     rules = rules.select(
@@ -50,7 +71,24 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
         _lower(_url_part(1)).alias("host"),
         _url_part(2).alias("path"),
     )
+    n_urls, n_parts = urls.count(), max(1, math.ceil(rules.count() / rules_per_cascade))
+    part = F.pmod(F.xxhash64("host", "path"), F.lit(n_parts))
+
+    judged = urls.withColumn("winner", _best_rule(urls, n_urls, rules.where(part == 0)))
+    for number in range(1, n_parts):
+        urls = supersede(urls, judged)
+        rival = _best_rule(urls, n_urls, rules.where(part == number))
+        judged = urls.withColumn("winner", F.greatest("winner", rival))
+    return judged.withColumns(
+        {
+            "rule": F.concat("winner.host", "winner.path"),
+            "verdict": F.coalesce("winner.verdict", F.lit(default)),
+        }
+    )
 
+
+def _best_rule(urls: DataFrame, n_urls: int, rules: DataFrame) -> Column:
+    """The key of the rule that wins for a row of ``urls``, or null if none fits."""
     # Only suffixes and prefixes of a size that some rule has can be listed.
     shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path"), "verdict").distinct()
     shapes = shapes.toDF("n_labels", "n_characters", "verdict")
@@ -67,15 +105,9 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
     cascade = BloomCascade.build(
         rules.select(_key(F.col("host"), F.col("path"), F.col("verdict")).alias("key")),
         urls.select(F.explode(keys).alias("key")),
-        n_shapes * urls.count(),
-    )
-    winner = F.array_max(F.filter(keys, cascade.contains))
-    return urls.withColumn("winner", winner).withColumns(
-        {
-            "rule": F.concat("winner.host", "winner.path"),
-            "verdict": F.coalesce("winner.verdict", F.lit(default)),
-        }
+        n_shapes * n_urls,
     )
+    return F.array_max(F.filter(keys, cascade.contains))
 
 
 def _key(host: Column, path: Column, verdict: Column) -> Column:

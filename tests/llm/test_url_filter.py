@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm.bloom_cascade import BloomCascade
@@ -73,6 +74,28 @@ def test_verdicts_match_trying_every_rule(spark):
     assert_same_rows(judge_urls(pages(spark, rows), given), expected)
 
 
+def test_a_list_too_long_for_one_cascade_is_judged_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("reeltally.llm.bloom_cascade.MAX_BYTES", 64)
+    listed = [*URL_RULES]
+    for n in range(40):
+        listed += [("block", f"s{n}.com", "/"), ("allow", f"s{n}.com", "/a/")]
+        listed += [("block", f"w.s{n}.com", "/")]
+    places = [f"{sub}s{n}.com/{path}/" for n in range(45) for sub in ("", "w.") for path in "ab"]
+    rows = list(enumerate(ODD_URLS + [f"http://{place}" for place in places]))
+    rows += [rows[4], (None, rows[4][1])]
+    with pytest.raises(ValueError, match="would take over"):
+        judge_urls(pages(spark, rows), rules(spark, listed))
+    judged = judge_urls(pages(spark, rows), rules(spark, listed), rules_per_cascade=45)
+    assert_same_rows(judged, [brute_force(*row, listed) for row in rows])
+    assert not re.search("Join|Exchange|Python|Arrow", plan_of(judged))
+
+
+def test_pages_keep_their_columns_from_part_to_part(spark):
+    some = pages(spark, enumerate(ODD_URLS))
+    kept = drop_blocked(some, rules(spark, URL_RULES), rules_per_cascade=3)
+    assert (kept.dtypes, kept.count()) == (some.dtypes, len(ODD_URLS) - 4)
+
+
 def test_blocked_pages_go_and_empty_tables_work(spark):
     some = pages(spark, enumerate(ODD_URLS))
     kept = drop_blocked(some, rules(spark, URL_RULES))
