@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.session import SHUFFLE_PARTITIONS, splits_hot_keys
+from reeltally.sources.scratch import materialize
+
+_LANE, _N_LANES, _N_ROWS = "_lookup_lane", "_lookup_lanes", "_lookup_rows"
 
 
 def lookup(
@@ -20,12 +23,15 @@ def lookup(
     from a shuffle and nothing downstream relies on the join's partitioning. A plain join against
     an aggregate on the same key meets neither condition and leaves the hot key in one task. A
     null-safe comparison partitions on expressions of its own, and so meets both.
+
+    In a session that is not set up to split hot keys, they are counted first and salted. That gives
+    the same result for one more pass over the rows. ``how`` is 'inner' or one of the left joins.
     """
-    if not splits_hot_keys(rows.sparkSession):
-        warnings.warn("hot keys will not be split; see session.SKEW_SETTINGS", stacklevel=1)
-    aliases = {key: f"_detail_{key}" for key in ([on] if isinstance(on, str) else on)}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(details.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    keys = [on] if isinstance(on, str) else list(on)
+    if splits_hot_keys(rows.sparkSession):
+        return _null_safe_join(rows, details, keys, how)
+    warnings.warn("hot keys take an extra pass to find; see session.SKEW_SETTINGS", stacklevel=1)
+    return _null_safe_join(*_in_lanes(rows, details, keys), [*keys, _LANE], how).drop(_LANE)
 
 
 def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
@@ -45,3 +51,31 @@ def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables with the same columns, naming each row's table in a ``label`` column."""
     labelled = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, labelled)
+
+
+def _null_safe_join(rows: DataFrame, details: DataFrame, keys: list[str], how: str) -> DataFrame:
+    aliases = {key: f"_detail_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(details.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _in_lanes(rows: DataFrame, details: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key over several lanes, and copy its details into all of them.
+
+    A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys
+    to broadcast than partitions. A row's lane follows from its task, and is the same in a retry.
+    """
+    width = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_N_ROWS))
+    needed = F.ceil(F.col(_N_ROWS) * width / sizes.agg(F.sum(_N_ROWS)).scalar())
+    hot = materialize(sizes.select(*keys, needed.alias(_N_LANES)).where(F.col(_N_LANES) > 1))
+    n_lanes = F.coalesce(_N_LANES, F.lit(1))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        sized = _null_safe_join(side, F.broadcast(hot), keys, "left")
+        return sized.withColumn(_LANE, lane).drop(_N_LANES)
+
+    return (
+        with_lane(rows, F.spark_partition_id() % n_lanes),
+        with_lane(details, F.explode(F.sequence(F.lit(0), n_lanes - 1))),
+    )

@@ -17,7 +17,7 @@ from reeltally.operators.pairs import tiled_pairs
 from reeltally.operators.twins import twin_accounts
 from reeltally.session import configured
 from reeltally.sources.text import read_lines
-from tests.helpers import rows_of, write_files
+from tests.helpers import assert_same_rows, rows_of, write_files
 
 SMALL_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -93,6 +93,28 @@ def test_a_session_that_would_not_split_hot_keys_gets_a_warning(spark, hot_ratin
         lookup(hot_ratings, hot_ratings.select("movie_id"), "movie_id")
 
 
+@pytest.mark.filterwarnings("ignore:hot keys")
+def test_a_hot_movie_is_salted_where_spark_would_not_split_it(spark, hot_ratings):
+    movies = spark.range(2000).select(F.col("id") % 1000, F.lit("x")).toDF("movie_id", "title")
+    with configured(spark, SMALL_TASKS | {"spark.sql.adaptive.enabled": False}):
+        assert busiest_share(with_titles(hot_ratings, movies), "user_id", "title") < 0.2
+
+
+@pytest.mark.filterwarnings("ignore:hot keys")
+@pytest.mark.parametrize(
+    "how, n_rows",
+    [("left", 300), ("inner", 300), ("left_semi", 300), ("left_anti", 300), ("left", 0)],
+)
+def test_salting_changes_no_result(spark, how, n_rows):
+    """Three keys are hot: null and 1, which have two details each, and -1, which has none."""
+    key = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 1 WHEN 2 THEN -1 ELSE id END AS key"
+    rows = spark.range(n_rows, numPartitions=5).selectExpr(key, "id % 7 AS value")
+    details = spark.range(100).selectExpr("int(nullif(id % 50, 0)) AS key", "id AS detail")
+    expected = rows_of(lookup(rows, details, "key", how))
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": False}):
+        assert_same_rows(lookup(rows, details, "key", how), expected)
+
+
 def test_a_hot_movie_is_sorted_by_many_tasks(spark, hot_ratings):
     with configured(spark, SMALL_TASKS | {settings.SLICE_ROWS.key: 500}):
         numbered = number_rows(hot_ratings, "place", ["movie_id"], ["user_id"])
