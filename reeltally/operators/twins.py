@@ -4,14 +4,16 @@ import math
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally import settings
-from reeltally.operators.joins import lookup, spread
+from reeltally.functions.numbers import WORD_BITS, bit
+from reeltally.operators.joins import broadcast_if_few, lookup, spread
 from reeltally.operators.ordered import number_rows
 from reeltally.operators.pairs import star_pairs, tiled_pairs
 from reeltally.operators.ratings import count_by
+from reeltally.operators.sieve import probably_in, sparse_lookup
 from reeltally.sources.scratch import materialize
 
 # How alike twins are, and how often the bands may miss a pair that is just alike enough.
@@ -21,12 +23,22 @@ DESIGN_MISS_RATE = 0.001
 _MIN_HASHES_PER_BAND = 4
 _AFFORDABLE_BANDS = 64
 
+# A sketch of this many words tells sets of up to about 200 items apart.
+_SKETCH_WORDS = 4
+
+# An item is common, and then too common to compare its owners, above so many tiles of them.
+_COMMON_TILES = 1 / 8
+_CROWDED_TILES = 4
+
+_BROADCAST_ITEMS = 2_000_000
+
 
 class SimilarSets(NamedTuple):
     """Similar sets in linear space: users with equal sets are represented by the smallest of them.
 
     ``owners`` has each ``user_id`` with its ``leader`` and the ``size`` of its set. ``pairs`` has
-    ``leader_a`` < ``leader_b`` with their exact ``n_common`` and ``jaccard``.
+    ``leader_a`` < ``leader_b`` with their exact ``n_common`` and ``jaccard``. A user whose set is
+    like no other may be absent from both.
     """
 
     owners: DataFrame
@@ -61,18 +73,18 @@ def similar_sets(
     With ``only_connect``, two members of a bucket are not compared if both match its smallest
     member. That connects the same users, and keeps a crowd of near copies from being paired.
     """
+    sizes = materialize(count_by(items, "user_id", "size").where(F.col("size") >= min_size))
+    contenders = materialize(_contenders(items, sizes, min_jaccard))
+    items = materialize(sparse_lookup(items, contenders, "user_id", "left_semi"))
+
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("hi", "lo")]
-    sets = (
-        items.groupBy("user_id")
-        .agg(F.count("*").alias("size"), *fingerprint)
-        .where(F.col("size") >= min_size)
-    )
+    sets = items.groupBy("user_id").agg(F.count("*").alias("size"), *fingerprint)
     leaders = sets.groupBy("size", "hi", "lo").agg(F.min("user_id").alias("leader"))
     owners = materialize(lookup(sets, leaders, ["size", "hi", "lo"]).drop("hi", "lo"))
 
     leading = owners.where(F.col("user_id") == F.col("leader")).drop("leader")
     items = materialize(lookup(items, leading, "user_id", "inner"))
-    buckets = materialize(_buckets(items, *banding(owners.count(), min_size, min_jaccard)))
+    buckets = materialize(_buckets(items, *banding(sizes.count(), min_size, min_jaccard)))
     buckets = _split_crowded(buckets, items, min_jaccard)
     member, alike = F.struct("user_id", "size"), partial(_alike, items, min_jaccard)
     if not only_connect:
@@ -104,6 +116,74 @@ def banding(n_sets: int, min_size: int, min_jaccard: float = DESIGN_JACCARD) ->
     return bands_for(n_hashes), n_hashes
 
 
+def _contenders(items: DataFrame, sizes: DataFrame, min_jaccard: float) -> DataFrame:
+    """Every user whose set is like another's, and few others. Only these are worth their bands.
+
+    With items ordered from rare to common, two sets that are alike share an early one, and have at
+    most those from there on in common (Xiao et al., 2008). Each bit in which their sketches differ
+    stands for an item that one of them lacks (Sandes, Teodoro and Melo, 2020). A set that would be
+    costly to rule out, being huge or having only hits to go by, stays a contender.
+    """
+    most_items = settings.SLICE_ROWS.get(items.sparkSession)
+    huge = F.broadcast(sizes.where(F.col("size") > most_items))
+    ordinary = lookup(probably_in(items, sizes, "user_id"), huge, "user_id", "left_anti")
+    early = _early_items(ordinary, min_jaccard)
+
+    n_both = F.expr("a.size + b.size")
+    n_apart = sum(F.expr(f"bit_count(a.sketch{i} ^ b.sketch{i})") for i in range(_SKETCH_WORDS))
+    most_common = F.least("a.n_left", "b.n_left", (n_both - n_apart) / 2)
+    may_match = F.expr("a.user_id != b.user_id") & (
+        most_common / (n_both - most_common) >= min_jaccard
+    )
+    met = (
+        early.repartition("venue")
+        .groupBy("venue")
+        .agg(F.collect_list(F.struct(*early.drop("venue").columns)).alias("guests"))
+        .select("guests", F.explode("guests").alias("a"))
+        .select("a", F.explode("guests").alias("b"))
+        .where(F.col("a.is_crowded") | may_match)
+        .select("a.user_id")
+        .distinct()
+    )
+    is_like_huge = F.col("size") / most_items >= min_jaccard
+    return (
+        sizes.join(met.withColumn("has_met", F.lit(True)), "user_id", "left")
+        .where(F.col("has_met") | is_like_huge)
+        .select("user_id")
+    )
+
+
+def _early_items(items: DataFrame, min_jaccard: float) -> DataFrame:
+    """A row for each item that can be the rarest which a set has in common with a like set.
+
+    It has the set's ``size`` and sketch, and ``n_left``, its items from this one on. The owners of
+    an item share a ``venue``, unless it ``is_crowded``; then each has a venue of their own.
+    """
+    tile_size, n_owners = settings.TILE_SIZE.get(items.sparkSession), F.col("n_owners")
+    common = count_by(items, "item", "n_owners").where(n_owners > tile_size * _COMMON_TILES)
+    common = broadcast_if_few(materialize(common), _BROADCAST_ITEMS)
+
+    rarest_first = Window.partitionBy("user_id").orderBy(n_owners.asc_nulls_first(), "item")
+    whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.pmod(F.xxhash64("item"), F.lit(_SKETCH_WORDS * WORD_BITS))
+    sketch = [F.bit_xor(bit(F.col("position"), i)).over(whole) for i in range(_SKETCH_WORDS)]
+    size, is_crowded = F.count("*").over(whole), n_owners > tile_size * _CROWDED_TILES
+    return (
+        lookup(items, common, "item")
+        .repartition("user_id")
+        .withColumn("position", position)
+        .select(
+            "user_id",
+            F.xxhash64("item", F.when(is_crowded, F.col("user_id"))).alias("venue"),
+            is_crowded.alias("is_crowded"),
+            size.alias("size"),
+            (size - F.row_number().over(rarest_first) + 1).alias("n_left"),
+            *[word.alias(f"sketch{i}") for i, word in enumerate(sketch)],
+        )
+        .where(F.col("n_left") / F.col("size") >= min_jaccard)
+    )
+
+
 def _alike(items: DataFrame, min_jaccard: float, pairs: DataFrame) -> DataFrame:
     """Those pairs of a ``left`` and a ``right`` member whose sets are similar enough."""
     sizes = ["left.size", "right.size"]
