@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.numbers import parse_rating
 from reeltally.functions.titles import or_empty, smallest_text
 from reeltally.operators.catalogue import listed, titles
-from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import close_periods, join_as_of
+from reeltally.operators.sieve import sparse_lookup
 
 RATING_KEY = ["user_id", "movie_id"]
 RATING_STATE = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, event_id bigint"
@@ -86,7 +86,7 @@ def surviving_ratings(ratings: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.max("rated_at").alias("withdrawn_at"))
     )
     stands = F.col("withdrawn_at").isNull() | (F.col("rated_at") > F.col("withdrawn_at"))
-    return lookup(given, withdrawals, RATING_KEY).where(stands).select(*columns)
+    return sparse_lookup(given, withdrawals, RATING_KEY).where(stands).select(*columns)
 
 
 def catalogue_entries(movies: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from reeltally.operators.components import connected_components
 from reeltally.operators.favourites import favourites
 from reeltally.operators.joins import lookup, union_labelled
 from reeltally.operators.ratings import dated
+from reeltally.operators.sieve import probably_in, sparse_lookup
 from reeltally.operators.twins import similar_sets
 from reeltally.sources.scratch import materialize
 
@@ -83,11 +84,12 @@ def find_rings(ratings: DataFrame) -> Rings:
     votes = materialize(
         dated(ratings)
         .groupBy("user_id", "movie_id")
-        .agg(F.max("rating").alias("rating"), utc_date(F.min("rated_at")).alias("rated_on"))
+        .agg(F.max("rating").alias("rating"), F.min(utc_date("rated_at")).alias("rated_on"))
         .withColumn("aim", F.when(stars >= PUSH_STARS, "push").when(stars <= SINK_STARS, "sink"))
     )
     extreme = votes.where(F.col("aim").isNotNull())
-    rushed = materialize(lookup(extreme, _rushes(votes), ["movie_id", "rated_on", "aim"], "inner"))
+    rushes = materialize(_rushes(votes))
+    rushed = materialize(sparse_lookup(extreme, rushes, ["movie_id", "rated_on", "aim"], "inner"))
     in_rushes = materialize(_alike_links(rushed, ["movie_id", "rush", "aim"], LOCKSTEP_VOTES))
     throughout = _alike_links(extreme, ["movie_id", "rated_on", "aim"], LOCKSTEP_VOTES)
     by_evidence = {
@@ -104,7 +106,8 @@ def find_rings(ratings: DataFrame) -> Rings:
         .agg(F.array_join(F.sort_array(F.collect_set("evidence")), ",").alias("evidence"))
     )
     rushers = in_rushes.select(F.explode(F.array("user_id", "leader")).alias("user_id")).distinct()
-    telling = lookup(votes, rushers, "user_id", "left_anti").unionByName(
+    theirs = probably_in(votes, members, "user_id")
+    telling = lookup(theirs, rushers, "user_id", "left_anti").unionByName(
         lookup(rushed, rushers, "user_id", "left_semi").drop("rush")
     )
     ring_votes = materialize(lookup(telling, members, "user_id", "inner"))
@@ -141,17 +144,18 @@ def _wave_links(votes: DataFrame) -> DataFrame:
         F.date_diff(F.max("rated_on"), F.min("rated_on")) <= THROWAWAY_DAYS
     )
     throwaways = votes.groupBy("user_id").agg(is_throwaway.alias("throwaway")).where("throwaway")
-    suspect = lookup(votes.where(F.col("aim").isNotNull()), throwaways, "user_id", "left_semi")
+    extreme = votes.where(F.col("aim").isNotNull())
+    suspect = materialize(sparse_lookup(extreme, materialize(throwaways), "user_id", "left_semi"))
 
     day, n_accounts = ["movie_id", "rated_on"], F.col("n_accounts")
-    waves = (
+    surges = materialize(
         suspect.groupBy(*day, "aim")
         .agg(F.count("*").alias("n_accounts"), F.min("user_id").alias("leader"))
         .withColumn("usual", sum_of_days_before("n_accounts", "movie_id", "aim") / BASELINE_DAYS)
         .where((n_accounts >= WAVE_ACCOUNTS) & (n_accounts >= F.col("usual") * WAVE_FACTOR))
-        .join(votes.groupBy(*day).agg(F.count("*").alias("n_votes")), day)
-        .where(n_accounts >= F.col("n_votes") * WAVE_SHARE)
     )
+    turnout = probably_in(votes, surges, day).groupBy(*day).agg(F.count("*").alias("n_votes"))
+    waves = surges.join(turnout, day).where(n_accounts >= F.col("n_votes") * WAVE_SHARE)
     return lookup(suspect, waves, [*day, "aim"], "inner").select("user_id", "leader")
 
 
