@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.numbers import HIGHEST_STARS, LOWEST_STARS
+from reeltally.models.user_blocks import UserBlocks
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import highest_ratings, on_scale
 from reeltally.sources.scratch import materialize, supersede
@@ -33,19 +35,26 @@ class OffsetModel:
         mean = ratings.agg(F.avg("rating")).first()[0]
         mean = (LOWEST_STARS + HIGHEST_STARS) / 2 if mean is None else mean
 
-        def solve(explained: DataFrame, key: str) -> DataFrame:
-            left_over = F.sum(F.col("rating") - mean - F.col("offset"))
-            return explained.groupBy(key).agg(
-                F.count("*").alias("n"), (left_over / (F.count("*") + damping)).alias("offset")
-            )
+        def unexplained(users: np.ndarray, stars: np.ndarray, of_movie: np.ndarray) -> np.ndarray:
+            of_user = np.bincount(users, stars - mean - of_movie) / (np.bincount(users) + damping)
+            return stars - mean - of_user[users]
 
-        explained = stored = ratings.withColumn("offset", F.lit(0.0))
-        for sweep in range(1, sweeps + 1):
-            movies = solve(explained, "movie_id")
+        blocks, n, offset = UserBlocks.of(ratings), F.col("n"), F.col("offset")
+        first_guess = (F.col("total") - n * mean) / (n + damping)
+        movies = stored = blocks.movies.withColumn("offset", first_guess)
+        for sweep in range(2, sweeps + 1):
+            sums = blocks.sweep(movies, {"offset": offset}, unexplained)
+            movies = sums.withColumn("offset", offset / (n + damping))
             if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
                 movies = stored = supersede(stored, movies)
-            users = solve(lookup(ratings, movies, "movie_id"), "user_id")
-            explained = lookup(ratings, users, "user_id")
+        movies = movies.select("movie_id", "n", "offset")
+
+        left_over = F.sum(F.col("rating") - mean - offset)
+        users = (
+            lookup(ratings, movies, "movie_id")
+            .groupBy("user_id")
+            .agg(F.count("*").alias("n"), (left_over / (F.count("*") + damping)).alias("offset"))
+        )
         return cls(mean, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
