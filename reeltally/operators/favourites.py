@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import titled_movies, with_titles
 from reeltally.operators.ordered import top_per_group
-from reeltally.operators.ratings import count_by, highest_ratings, positive
+from reeltally.operators.ratings import count_by, highest_in_shares, positive
 
 
 def preference(tie_break: Sequence[str] = ("movie_id",)) -> Column:
@@ -104,5 +104,6 @@ def floor_effects(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def top_movies(ratings: DataFrame, movies: DataFrame, places: int = 5) -> DataFrame:
     """Each user's best-rated movies above zero, with their titles."""
     best_first = [F.desc("rating"), "movie_id"]
-    top = top_per_group(highest_ratings(positive(ratings)), ["user_id"], best_first, places)
+    votes = highest_in_shares(positive(ratings), "user_id", "movie_id")
+    top = top_per_group(votes, ["user_id"], best_first, places)
     return with_titles(top, movies).select("user_id", "place", "movie_id", "title", "rating")

@@ -1,13 +1,12 @@
 """What ties between a user's best movies do to the counts, and a way to break them fairly."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.catalogue import with_titles
 from reeltally.operators.favourites import favourites
-from reeltally.operators.joins import in_shares, lookup
-from reeltally.operators.ratings import highest_ratings, positive
+from reeltally.operators.joins import lookup
+from reeltally.operators.ratings import highest_in_shares, positive
 from reeltally.sources.scratch import materialize
 
 
@@ -47,9 +46,8 @@ def pick_at_random(ratings: DataFrame, seed: int = 0) -> DataFrame:
     repetition of rows can change a pick. The ratings are shuffled once, in shares of bounded size.
     """
     lot = F.xxhash64(F.lit(seed), "user_id", "movie_id")
-    votes = positive(ratings).select("user_id", "movie_id", "rating")
     return (
-        highest_ratings(in_shares(_fold_repeats(votes), votes.count(), "user_id"))
+        highest_in_shares(positive(ratings), "user_id")
         .groupBy("user_id", "rating")
         .agg(F.min_by("movie_id", lot).alias("drawn"), F.count("*").alias("n_movies"))
         .groupBy("user_id")
@@ -59,18 +57,3 @@ def pick_at_random(ratings: DataFrame, seed: int = 0) -> DataFrame:
             F.max_by("n_movies", "rating").alias("n_tied"),
         )
     )
-
-
-def _fold_repeats(votes: DataFrame) -> DataFrame:
-    """Keep each user's highest rating of a movie within each batch of rows.
-
-    That thins out an account which keeps resubmitting, in memory that does not grow with the task.
-    """
-
-    def fold(batches):
-        for batch in batches:
-            by_pair = pa.Table.from_batches([batch]).group_by(["user_id", "movie_id"], False)
-            highest = by_pair.aggregate([("rating", "max")])
-            yield from highest.rename_columns(batch.schema.names).to_batches()
-
-    return votes.mapInArrow(fold, votes.schema.toNullable())

@@ -1,6 +1,7 @@
-"""Random picks are drawn in shares of bounded size."""
+"""Random picks and top lists are made in shares of bounded size."""
 
 from reeltally import settings
+from reeltally.operators.favourites import top_movies
 from reeltally.operators.ties import pick_at_random
 from reeltally.session import configured
 from tests.helpers import rows_of
@@ -16,3 +17,11 @@ def test_no_task_takes_a_large_share_of_the_ratings(spark):
     assert work.most_task_rows <= 4_000
     assert len(picks) == 10_001
     assert picks[0][2:] == (5.0, 3)
+
+
+def test_top_lists_are_ranked_in_small_shares(spark):
+    ratings = scattered_ratings(spark, 20, 4_000, 10**6)
+    movies = spark.range(1).selectExpr("id AS movie_id", "'Heat' AS title", "'Crime' AS genres")
+    with configured(spark, {settings.TASK_ROWS.key: 4_000}), measured(spark) as work:
+        assert len(rows_of(top_movies(ratings, movies))) == 20 * 5
+    assert work.most_task_rows < 5_000
