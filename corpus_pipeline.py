@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the rows they keep unchanged, with every column. An empty table stays empty.
+
+The stages share their executors, so those that run Python keep Arrow batches small. A stage that is
+called on its own leaves that setting in the session, since its rows are only computed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +15,14 @@ from reeltally.llm.exact_dedup import drop_exact_duplicates
 from reeltally.llm.near_dedup import drop_near_duplicates
 from reeltally.llm.queries import PIECE_MODEL, toxicity_model
 from reeltally.llm.tables import read_table, tokenizer_file
+from reeltally.llm.workers import small_batches
+from reeltally.session import configured
 from reeltally.sources.scratch import materialize, supersede
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic. Null and empty texts stay."""
+    _keep_batches_small(spark)
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -30,16 +36,19 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates. Rows without an id stay."""
+    _keep_batches_small(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a twentieth of their words in benchmark passages. Empty texts stay."""
+    _keep_batches_small(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its SentencePiece ``ids``, checked by decoding. A null text has none."""
+    _keep_batches_small(spark)
     return pieces.encode(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -55,7 +64,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read."""
     (_, first), *later = STAGES
-    docs = materialize(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
-    for _, stage in later:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+    with configured(spark, small_batches(spark)):
+        docs = materialize(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+        for _, stage in later:
+            docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    for key, value in small_batches(spark).items():
+        spark.conf.set(key, value)

@@ -52,7 +52,6 @@ def encode(docs: DataFrame, model_file: str, chunk_size: int = CHUNK_SIZE) -> Da
         docs.where(~is_giant).select("doc_id", text_or_empty()),
         partial(_encode_whole, proto),
         "doc_id bigint, ids array<int>, round_trip boolean",
-        2 * SLICE_BYTES,
     )
     chunked = _encode_in_chunks(docs.where(is_giant), proto, chunk_size)
     n_pieces = F.size("ids").cast("long").alias("n_pieces")
@@ -117,7 +116,8 @@ def _encode_in_chunks(docs: DataFrame, proto: Broadcast, chunk_size: int) -> Dat
     schema = "serial bigint, chunk bigint, entries array<bigint>, exits array<bigint>"
     matrices = map_slices(chunks, partial(_transfer, proto), f"{schema}, weights array<double>")
     schema = "serial bigint, chunk bigint, entry bigint, exit bigint"
-    fixed = matrices.groupBy("serial").applyInArrow(_fix_states, schema)
+    # Stored, or a task could run this step and the next, with a Python worker for each.
+    fixed = materialize(matrices.groupBy("serial").applyInArrow(_fix_states, schema))
 
     settled = chunks.join(fixed, ["serial", "chunk"])
     paths = map_slices(settled, partial(_backtrace, proto), f"{identity}, ids array<int>")
