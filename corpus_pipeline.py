@@ -3,8 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the rows they keep unchanged, with every column. An empty table stays empty.
 
-The stages share their executors, so those that run Python keep Arrow batches small. A stage that is
-called on its own leaves that setting in the session, since its rows are only computed later.
+The stages share their executors, so they keep Arrow batches and read buffers small. A stage that is
+called on its own leaves those settings in the session, since its rows are only computed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     One of several identical rows stays, and so does one of all null, empty and blank texts.
     """
+    _keep_batches_small(spark)
     return drop_exact_duplicates(docs)
 
 

@@ -13,6 +13,7 @@ Either way, every stretch of the best path is the best path for its own text.
 
 import functools
 import itertools
+import weakref
 
 import numpy as np
 import pandas as pd
@@ -31,14 +32,30 @@ _UNKNOWN_SURFACE = " ⁇ "
 _WORD_START = 0x110000
 # A prime number of slots for the BPE steps that were weighed last.
 _MEMO_SLOTS = 1_048_573
+# Words and their ids that a model remembers. Adding to them briefly takes as much again.
+_CACHE_BYTES = 8 * 2**20
 
 
-@functools.lru_cache(maxsize=1)
 def load_model(proto: bytes) -> "PieceModel":
-    """The model in a ``.model`` file's bytes, built once per process."""
+    """The model in a ``.model`` file's bytes."""
     return PieceModel(proto)
 
 
+class ModelFile:
+    """The bytes of a ``.model`` file, to be broadcast.
+
+    A Python worker builds the model once. It is freed with the broadcast, which Spark drops from
+    the worker as soon as a task has no use for it.
+    """
+
+    def __init__(self, proto: bytes):
+        self._proto = proto
+
+    @functools.cached_property
+    def model(self) -> "PieceModel":
+        return load_model(self._proto)
+
+
 class PieceModel:
     """Encodes and decodes arrays of texts with a unigram or BPE model that has byte fallback.
 
@@ -74,7 +91,9 @@ class PieceModel:
             self.scores = np.zeros(len(every_id))
         self._build_trie()
         self._build_surfaces()
-        self._cache = WordCache(self._best_paths)
+        # A reference cycle would keep a dropped model in memory until the next garbage collection.
+        best_paths = functools.partial(PieceModel._best_paths, weakref.proxy(self))
+        self._cache = WordCache(best_paths, _CACHE_BYTES)
 
     def normalise(self, text: str) -> str:
         """The text as the model sees it."""

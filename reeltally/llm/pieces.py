@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import from_lists
-from reeltally.llm.piece_model import PieceModel, load_model
+from reeltally.llm.piece_model import ModelFile, PieceModel
 from reeltally.llm.workers import SLICE_BYTES, column_function, map_slices, text_or_empty
 from reeltally.operators.joins import spread
 from reeltally.sources.scratch import materialize
@@ -87,18 +87,18 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
 
 
 def _share(spark: SparkSession, model_file: str) -> Broadcast:
-    return spark.sparkContext.broadcast(Path(model_file).read_bytes())
+    return spark.sparkContext.broadcast(ModelFile(Path(model_file).read_bytes()))
 
 
 def _decoded(spark: SparkSession, proto: Broadcast, ids: Column) -> Column:
     def spell(lists: pa.Array) -> pa.Array:
-        return load_model(proto.value).decode(*from_lists(lists))
+        return proto.value.model.decode(*from_lists(lists))
 
     return F.make_valid_utf8(column_function(spark, spell, "binary")(ids).cast("string"))
 
 
 def _encode_whole(proto: Broadcast, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    model = load_model(proto.value)
+    model = proto.value.model
     ids = model.encode(pa.array(map(model.normalise, docs["text"].to_pylist()), pa.string()))
     round_trip = pc.equal(model.decode(*from_lists(ids)), docs["text"].cast(pa.binary()))
     yield pa.record_batch({"doc_id": docs["doc_id"], "ids": ids, "round_trip": round_trip})
@@ -129,7 +129,7 @@ def _encode_in_chunks(docs: DataFrame, proto: Broadcast, chunk_size: int) -> Dat
 
 def _cut_chunks(proto: Broadcast, size: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Each chunk in a ``window`` with a piece's length to spare around ``since`` and ``until``."""
-    model = load_model(proto.value)
+    model = proto.value.model
     size = max(size, model.longest)
     for row, text in enumerate(map(model.normalise, docs["text"].to_pylist())):
         cuts = np.append(np.arange(0, max(len(text), 1), size), len(text))
@@ -207,7 +207,7 @@ def _legs(model: PieceModel, window: str, since: int, until: int) -> list[_Leg]:
 
 def _transfer(proto: Broadcast, chunks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Each chunk's transfer matrix, and where the pieces of its states begin."""
-    model = load_model(proto.value)
+    model = proto.value.model
     rows = chunks.select(["window", "since", "until"]).to_pylist()
     routes = [_legs(model, **row) for row in rows]
     matrices, texts, n_waiting = [], set(), 0
@@ -252,4 +252,4 @@ def _backtrace(proto: Broadcast, chunks: pa.RecordBatch) -> Iterator[pa.RecordBa
     rows = chunks.select(["window", "entry", "exit"]).to_pylist()
     texts = pa.array([row["window"][row["entry"] : row["exit"]] for row in rows], pa.string())
     identity = chunks.select(["serial", "doc_id", "digest", "chunk"])
-    yield identity.append_column("ids", load_model(proto.value).encode(texts))
+    yield identity.append_column("ids", proto.value.model.encode(texts))

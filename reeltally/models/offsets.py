@@ -10,7 +10,7 @@ from reeltally.functions.numbers import HIGHEST_STARS, LOWEST_STARS
 from reeltally.models.user_blocks import UserBlocks
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import highest_ratings, on_scale
-from reeltally.sources.scratch import materialize, supersede
+from reeltally.sources.scratch import supersede
 from reeltally.sources.tables import replace_table, small_table
 
 # Sweeps that run as one plan, in which they share their shuffles of the ratings.
@@ -26,20 +26,23 @@ class OffsetModel:
     movies: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, sweeps: int, damping: float) -> "OffsetModel":
+    def fit(
+        cls, ratings: DataFrame, sweeps: int, damping: float, blocks: UserBlocks | None = None
+    ) -> "OffsetModel":
         """Solve for the movies and the users in turn, given stored rows with one rating each.
 
         Every id is treated as if it had ``damping`` more ratings that call for no offset, which
-        keeps an id with few ratings near zero.
+        keeps an id with few ratings near zero. The rows need not be stored if their ``blocks`` are
+        given.
         """
-        mean = ratings.agg(F.avg("rating")).first()[0]
+        blocks, n, offset = blocks or UserBlocks.of(ratings), F.col("n"), F.col("offset")
+        mean = blocks.movies.agg(F.sum("total") / F.sum(n)).first()[0]
         mean = (LOWEST_STARS + HIGHEST_STARS) / 2 if mean is None else mean
 
         def unexplained(users: np.ndarray, stars: np.ndarray, of_movie: np.ndarray) -> np.ndarray:
             of_user = np.bincount(users, stars - mean - of_movie) / (np.bincount(users) + damping)
             return stars - mean - of_user[users]
 
-        blocks, n, offset = UserBlocks.of(ratings), F.col("n"), F.col("offset")
         first_guess = (F.col("total") - n * mean) / (n + damping)
         movies = stored = blocks.movies.withColumn("offset", first_guess)
         for sweep in range(2, sweeps + 1):
@@ -81,7 +84,8 @@ class OffsetModel:
 
 def debiased_scores(ratings: DataFrame, sweeps: int = 10, damping: float = 5) -> DataFrame:
     """The rating that each movie would get from a user who is neither generous nor harsh."""
-    model = OffsetModel.fit(materialize(highest_ratings(on_scale(ratings))), sweeps, damping)
+    rated = on_scale(ratings)
+    model = OffsetModel.fit(highest_ratings(rated), sweeps, damping, UserBlocks.of_highest(rated))
     return model.movies.select(
         "movie_id", F.col("n").alias("n_raters"), (F.col("offset") + model.mean).alias("score")
     )

@@ -2,8 +2,9 @@
 
 from reeltally import settings
 from reeltally.models.offsets import OffsetModel, debiased_scores
+from reeltally.operators.ratings import highest_ratings
 from reeltally.session import configured
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import AS_IF_HUGE, assert_same_rows, rows_of
 from tests.workload import measured, scattered_ratings
 
 
@@ -13,6 +14,20 @@ def test_ten_sweeps_shuffle_few_rows_per_rating(spark):
     assert work.shuffled_rows < 3 * 40_000
 
 
+def test_ratings_are_never_shuffled_row_by_row(spark):
+    with measured(spark) as work:
+        assert len(rows_of(debiased_scores(scattered_ratings(spark, 10_000, 4, 200), 2))) == 200
+    assert work.shuffled_rows < 40_000 / 10
+
+
+def test_the_highest_rating_counts_however_the_repeats_are_split_over_tasks(spark):
+    ratings = scattered_ratings(spark, 100, 30, 10).repartition(3)
+    model = OffsetModel.fit(highest_ratings(ratings), 2, 5)
+    expected = [(movie, n, model.mean + offset) for movie, n, offset in rows_of(model.movies)]
+    with configured(spark, AS_IF_HUGE | {settings.TASK_ROWS.key: 200}):
+        assert_same_rows(debiased_scores(ratings, 2), expected)
+
+
 def test_a_null_id_is_fitted_like_any_other_in_any_number_of_blocks(spark):
     ratings = scattered_ratings(spark, 50, 4, 10)
     movies = OffsetModel.fit(ratings, 3, 5).movies.selectExpr("nullif(movie_id, 0)", "n", "offset")
