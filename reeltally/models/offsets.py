@@ -13,8 +13,8 @@ from reeltally.operators.ratings import highest_ratings, on_scale
 from reeltally.sources.scratch import supersede
 from reeltally.sources.tables import replace_table, small_table
 
-# Sweeps that run as one plan, in which they share their shuffles of the ratings.
-_SWEEPS_PER_PLAN = 2
+# Sweeps that run as one plan, in which they share one shuffle of the blocks.
+_SWEEPS_PER_PLAN = 10
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,19 @@ class OffsetModel:
         mean = blocks.movies.agg(F.sum("total") / F.sum(n)).first()[0]
         mean = (LOWEST_STARS + HIGHEST_STARS) / 2 if mean is None else mean
 
-        def unexplained(users: np.ndarray, stars: np.ndarray, of_movie: np.ndarray) -> np.ndarray:
-            of_user = np.bincount(users, stars - mean - of_movie) / (np.bincount(users) + damping)
-            return stars - mean - of_user[users]
+        def settle(counts: np.ndarray, totals: np.ndarray, explained: np.ndarray) -> np.ndarray:
+            return (totals - counts * mean - explained) / (counts + damping)
+
+        def of_raters(counts: np.ndarray, totals: np.ndarray, of_movie: np.ndarray) -> np.ndarray:
+            explained = np.add.reduceat(of_movie, np.cumsum(counts) - counts)
+            return np.repeat(settle(counts, totals, explained), counts)
 
         first_guess = (F.col("total") - n * mean) / (n + damping)
-        movies = stored = blocks.movies.withColumn("offset", first_guess)
-        for sweep in range(2, sweeps + 1):
-            sums = blocks.sweep(movies, {"offset": offset}, unexplained)
-            movies = sums.withColumn("offset", offset / (n + damping))
-            if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
-                movies = stored = supersede(stored, movies)
+        movies = blocks.movies.withColumn("offset", first_guess)
+        for n_left in range(sweeps - 1, 0, -_SWEEPS_PER_PLAN):
+            n_now = min(n_left, _SWEEPS_PER_PLAN)
+            swept = blocks.sweep(movies, {"offset": offset}, of_raters, "totals", settle, n_now)
+            movies = supersede(movies, swept)
         movies = movies.select("movie_id", "n", "offset")
 
         left_over = F.sum(F.col("rating") - mean - offset)
@@ -82,10 +84,16 @@ class OffsetModel:
         return cls(mean, spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/movies"))
 
 
-def debiased_scores(ratings: DataFrame, sweeps: int = 10, damping: float = 5) -> DataFrame:
-    """The rating that each movie would get from a user who is neither generous nor harsh."""
+def debiased_scores(
+    ratings: DataFrame, sweeps: int = 10, damping: float = 5, expected_rows: int | None = None
+) -> DataFrame:
+    """The rating that each movie would get from a user who is neither generous nor harsh.
+
+    A rough number of ``expected_rows`` spares a pass to count them. It does not affect the scores.
+    """
     rated = on_scale(ratings)
-    model = OffsetModel.fit(highest_ratings(rated), sweeps, damping, UserBlocks.of_highest(rated))
+    blocks = UserBlocks.of_highest(rated, expected_rows)
+    model = OffsetModel.fit(highest_ratings(rated), sweeps, damping, blocks)
     return model.movies.select(
         "movie_id", F.col("n").alias("n_raters"), (F.col("offset") + model.mean).alias("score")
     )

@@ -1,5 +1,8 @@
 """Offsets are fitted without moving the ratings row by row in every sweep."""
 
+import numpy as np
+import pytest
+
 from reeltally import settings
 from reeltally.models.offsets import OffsetModel, debiased_scores
 from reeltally.operators.ratings import highest_ratings
@@ -20,6 +23,35 @@ def test_ratings_are_never_shuffled_row_by_row(spark):
     assert work.shuffled_rows < 40_000 / 10
 
 
+def test_movies_are_shuffled_row_by_row_only_once_in_ten_sweeps(spark):
+    with measured(spark) as work:
+        n_movies = len(rows_of(debiased_scores(scattered_ratings(spark, 10_000, 4, 5_000))))
+    assert work.shuffled_rows < 2 * n_movies
+
+
+def test_further_sweeps_do_not_shuffle_the_blocks_again(spark):
+    ratings = scattered_ratings(spark, 10_000, 4, 50).coalesce(4)
+    with measured(spark) as two:
+        debiased_scores(ratings, 2)
+    with measured(spark) as ten:
+        debiased_scores(ratings, 10)
+    assert ten.shuffled_bytes < 1.1 * two.shuffled_bytes
+
+
+@pytest.mark.parametrize("sweeps, expected_rows", [(1, 10_000_000), (13, 1)])
+def test_every_sweep_is_made_on_all_rows_however_many_are_expected(spark, sweeps, expected_rows):
+    ratings = scattered_ratings(spark, 60, 3, 40).coalesce(2)
+    user_ids, movie_ids, stars = map(np.array, zip(*rows_of(highest_ratings(ratings))))
+    ids, movies, n = np.unique(movie_ids, return_inverse=True, return_counts=True)
+    left, of_user = stars - stars.mean(), np.zeros(60)
+    for _ in range(sweeps):
+        of_movie = np.bincount(movies, left - of_user[user_ids]) / (n + 0.1)
+        of_user = np.bincount(user_ids, left - of_movie[movies]) / (np.bincount(user_ids) + 0.1)
+    expected = list(zip(ids.tolist(), n.tolist(), (stars.mean() + of_movie).tolist()))
+    with configured(spark, {settings.BLOCK_RATINGS.key: 60}):
+        assert_same_rows(debiased_scores(ratings, sweeps, 0.1, expected_rows), expected)
+
+
 def test_the_highest_rating_counts_however_the_repeats_are_split_over_tasks(spark):
     ratings = scattered_ratings(spark, 100, 30, 10).repartition(3)
     model = OffsetModel.fit(highest_ratings(ratings), 2, 5)
