@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reeltally.functions.titles import or_empty
 from reeltally.operators.catalogue import titled_movies, titles, with_titles
 from reeltally.operators.joins import lookup
-from reeltally.operators.ordered import collect_in_chunks, running
-from reeltally.operators.ratings import count_raters
+from reeltally.operators.ordered import collect_in_chunks, group_for_lists, running
+from reeltally.operators.ratings import count_by, count_raters
+from reeltally.operators.sieve import certainly_not_in, probably_in
 from reeltally.sources.scratch import materialize
 
 CHUNK_SIZE = 5_000
@@ -19,8 +20,24 @@ _SCALE = 2.0**64
 
 
 def collect_ratings(ratings: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Each movie's ``pairs`` of user and rating, sorted, in as many chunks as it takes."""
-    return collect_in_chunks(ratings, "pairs", ["user_id", "rating"], ["movie_id"], chunk_size)
+    """Each movie's ``pairs`` of user and rating, sorted, in as many chunks as it takes.
+
+    Only a movie with several chunks needs its ratings numbered. Those that certainly fit in one
+    are gathered directly, with a single shuffle.
+    """
+    # Adding zero turns -0.0 into 0.0, so that equal ratings look alike in lists of any length.
+    votes = ratings.select("movie_id", "user_id", (F.col("rating") + 0).alias("rating"))
+    sizes = materialize(count_by(votes, "movie_id", "n_ratings"))
+    n_ratings = sizes.agg(F.sum("n_ratings")).first()[0] or 0
+    popular = sizes.where(F.col("n_ratings") > chunk_size)
+    few = certainly_not_in(votes, popular, "movie_id")
+    many = probably_in(votes, popular, "movie_id")
+
+    pair = ["user_id", "rating"]
+    whole = group_for_lists(few, n_ratings, "movie_id").agg(
+        F.lit(0).alias("chunk_no"), F.sort_array(F.collect_list(F.struct(*pair))).alias("pairs")
+    )
+    return whole.unionByName(collect_in_chunks(many, "pairs", pair, ["movie_id"], chunk_size))
 
 
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
