repeat_raters: shuffle times only for frequent pairs

Symptom: The job shuffled more than three times what it read, to return a few thousand rows.
Evidence: On 5 million ratings (61 MB) nearly every row was shuffled three times: to drop copies (78 MB), to count per user and movie (57 MB) and to join the counts back (82 MB). Only 3% of the rows belong to a pair that could qualify.
Fix: Count rows by a digest of the two ids first, and let only the frequent pairs through the Bloom filter of bounded size. Their distinct submissions are counted together with the peak; results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 446 -> 300 s, shuffle 2.31 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 1427 -> 992 s, shuffle 14.25 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 7.58 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 477 -> 406 s, shuffle 2.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.66 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import micros, utc_date
 from reeltally.operators.joins import lookup
 from reeltally.operators.ordered import running
-from reeltally.operators.ratings import dated
+from reeltally.operators.ratings import count_by, dated
+from reeltally.operators.sieve import probably_in
 from reeltally.sources.scratch import materialize
 
 BASELINE_DAYS = 28
@@ -59,26 +60,31 @@ def repeat_raters(ratings: DataFrame, min_peak: int = 5) -> DataFrame:
 
     Each submission enters a running count at its own time and leaves it a day later. That is
     linear work, where a sliding window would recount a day's submissions for every one of them.
+
+    Few users and movies have even ``min_peak`` rows, so rows are first counted by a digest of the
+    two ids, and only the frequent ones are shuffled with their times. Copies and colliding digests
+    can raise that count but never lower it, so nobody is missed.
     """
     pair = ["user_id", "movie_id"]
-    submissions = dated(ratings).select(*pair, F.unix_micros("rated_at").alias("at")).distinct()
-    frequent = (
-        submissions.groupBy(*pair)
-        .agg(F.count("*").alias("n_submissions"))
-        .where(F.col("n_submissions") >= min_peak)
+    sent = dated(ratings).select(
+        *pair, F.xxhash64(*pair).alias("digest"), F.unix_micros("rated_at").alias("at")
     )
+    frequent = materialize(count_by(sent, "digest", "n_rows").where(F.col("n_rows") >= min_peak))
+    submissions = probably_in(sent, frequent, "digest").distinct()
     steps = (
-        materialize(lookup(submissions, frequent, pair, "inner"))
+        materialize(lookup(submissions, frequent, "digest", "left_semi").drop("digest"))
         .withColumn("step", F.explode(F.lit([1, -1])))
         .withColumn("at", F.col("at") + F.when(F.col("step") < 0, _DAY_MICROS).otherwise(0))
     )
     peak = F.max(F.struct("n_recent", (-F.col("at")).alias("negated_at")))
     return (
         running(steps, "n_recent", F.sum, F.col("step"), pair, ["at", "step"])
-        .where((F.col("step") > 0) & (F.col("n_recent") >= min_peak))
-        .groupBy(*pair, "n_submissions")
+        .where(F.col("step") > 0)
+        .groupBy(*pair)
         .agg(
+            F.count("*").alias("n_submissions"),
             peak["n_recent"].alias("peak_24h"),
             F.timestamp_micros(-peak["negated_at"]).alias("peak_at"),
         )
+        .where(F.col("peak_24h") >= min_peak)
     )
