favourite_genre_per_user: count genres after one shuffle by user

Symptom: The job shuffled nearly twice what it read.
Evidence: On 5 million ratings (63 MB with the catalogue), 69 of 118 MB came after the join: 31 MB by user and genre, then 38 MB by user. The join scatters each user's likes, so the partial sums saved little.
Fix: Shuffle the joined likes once by user, before they multiply by genre, and count them in one sorted pass. Accounts with too many likes for one task keep the two-step sum. No broadcast of the catalogue is forced; results are the same.
Effect: at 1 GB of input CPU 362 -> 308 s, shuffle 1.29 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 606 -> 235 MB; at 6 GB of input CPU 1225 -> 1042 s, shuffle 8.02 -> 5.21 GB, spill 0.54 -> 0.00 GB, read 1.70 -> 3.36 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 1390 -> 538 MB; with hot keys, at 1 GB of input CPU 275 -> 362 s, shuffle 1.08 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.79 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 774 -> 201 MB.

@@ -51,11 +51,15 @@ def genre_lists(movies: DataFrame) -> DataFrame:
     )
 
 
-def by_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Repeat each row for every ``genre`` of its movie, numbered from 0 in ``genre_no``."""
-    return lookup(rows, genre_lists(movies), "movie_id", "inner").select(
-        *rows.columns, F.posexplode("genre_list").alias("genre_no", "genre")
-    )
+def by_genre(rows: DataFrame, movies: DataFrame, deal_by: str | None = None) -> DataFrame:
+    """Repeat each row for every ``genre`` of its movie, numbered from 0 in ``genre_no``.
+
+    With ``deal_by`` the rows are shuffled by that column before they multiply.
+    """
+    joined = lookup(rows, genre_lists(movies), "movie_id", "inner")
+    if deal_by:
+        joined = joined.repartition(deal_by)
+    return joined.select(*rows.columns, F.posexplode("genre_list").alias("genre_no", "genre"))
 
 
 def display_fields(movies: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Charts and breakdowns of the favourites by genre, decade, year and audience."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import utc_year
@@ -8,7 +8,7 @@ from reeltally.functions.numbers import billionths
 from reeltally.functions.titles import release_decade
 from reeltally.operators.catalogue import by_genre, genre_lists, titled_movies, with_titles
 from reeltally.operators.favourites import count_fans, pick_favourites
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, separate_hot_keys
 from reeltally.operators.ordered import top_overall, top_per_group
 from reeltally.operators.ratings import count_raters, dated, likes, on_scale, positive
 from reeltally.sources.scratch import materialize
@@ -106,12 +106,32 @@ def weighted_chart(
 
 
 def favourite_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The genre that most of each user's liked movies bear, and the ``share`` that bear it."""
-    per_genre = (
-        by_genre(likes(ratings), movies)
+    """The genre that most of each user's liked movies bear, and the ``share`` that bear it.
+
+    The join scatters a user's few likes over the tasks, where there is little to add up. So they
+    are gathered by one shuffle and counted in one sorted pass. Only an account with too many likes
+    for that is counted before it is shuffled.
+    """
+    ordinary, outsized = separate_hot_keys(likes(ratings), "user_id")
+    counts = {"n_bearing": F.count("*"), "n_first": F.count_if(F.col("genre_no") == 0)}
+    in_genre = Window.partitionBy("user_id", "genre").orderBy("genre_no")
+    whole_genre = in_genre.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = (
+        by_genre(ordinary, movies, deal_by="user_id")
+        .withColumns({name: count.over(whole_genre) for name, count in counts.items()})
+        .withColumn("like_no", F.row_number().over(in_genre))
+        .where(F.col("like_no") == 1)
+    )
+    summed = (
+        by_genre(outsized, movies)
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_bearing"), F.count_if(F.col("genre_no") == 0).alias("n_first"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
     )
+    return _leading_genres(gathered).unionByName(_leading_genres(summed))
+
+
+def _leading_genres(per_genre: DataFrame) -> DataFrame:
+    """Sum up each user's genres. ``n_first`` counts a movie only under its first genre."""
     return per_genre.groupBy("user_id").agg(
         F.min_by("genre", F.struct(-F.col("n_bearing"), "genre")).alias("genre"),
         (F.max("n_bearing") / F.sum("n_first")).alias("share"),

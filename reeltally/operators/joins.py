@@ -14,6 +14,9 @@ from reeltally.sources.scratch import materialize
 
 _LANE, _N_LANES, _N_ROWS = "_lookup_lane", "_lookup_lanes", "_lookup_rows"
 
+# Rows drawn per slice to size a key: enough to tell its size to within about a quarter.
+_DRAWS_PER_SLICE = 16
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | list[str], how: str = "left"
@@ -60,6 +63,29 @@ def in_shares(rows: DataFrame, n_rows: int, *by: Column | str) -> DataFrame:
     return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *by)
 
 
+def separate_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide distinct rows into those of ordinary keys, and those of keys that exceed a slice.
+
+    Keys are sized from rows drawn by hash. The draw only picks a key's side: every row is kept. No
+    more keys than shuffle partitions can outweigh an average partition, which bounds the broadcast.
+    """
+    spark = rows.sparkSession
+    slice_rows = settings.SLICE_ROWS.get(spark)
+    one_in = math.ceil(slice_rows / _DRAWS_PER_SLICE)
+    hot = materialize(
+        rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(one_in)) == 0)
+        .groupBy(key)
+        .agg((F.count("*") * one_in).alias(_N_ROWS))
+        .where(F.col(_N_ROWS) > slice_rows)
+        .orderBy(F.desc(_N_ROWS), key)
+        .limit(int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    )
+    return (
+        _null_safe_join(rows, F.broadcast(hot), [key], "left_anti"),
+        _null_safe_join(rows, F.broadcast(hot), [key], "left_semi"),
+    )
+
+
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack tables with the same columns, naming each row's table in a ``label`` column."""
     labelled = [rows.withColumn(label, F.lit(name)) for name, rows in tables.items()]
